@@ -58,7 +58,8 @@ def add_entity_tags(sentences: DataFrame, key: list[str], gazetteer: DataFrame)
 
     def tag(previous: Column, token: Column, following: Column) -> Column:
         percent = F.when(is_percentage(token, following) | is_percentage(previous, token), "PERCENT")
-        return F.coalesce(token.listed, percent, token.shape, F.lit(OUTSIDE))
+        number = F.when(token.shape != "%", token.shape)
+        return F.coalesce(token.listed, percent, number, F.lit(OUTSIDE))
 
     return add_listed_types(sentences, key, gazetteer).select(
         *sentences.columns, arrays.map_with_neighbours(tokens, tag).alias("ner")
