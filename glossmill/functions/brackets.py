@@ -31,7 +31,7 @@ def node_pieces(parse: Column | str) -> Column:
 
 def closing_count(piece: Column | str) -> Column:
     """How many nodes a piece of a parse closes."""
-    return F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit(")")))
+    return text.occurrences(piece, ")")
 
 
 def is_tree(parse: Column | str) -> Column:

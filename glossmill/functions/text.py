@@ -4,6 +4,9 @@ White space is space, tab, LF, VT, FF and CR, which is exactly `\\s` in Java pat
 space is an ordinary character. Offsets and lengths count code points.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[\p{L}\p{N}]++"
 WORD_GAP = r"[^\p{L}\p{N}]*+"
 
+_ITEM = r"\S++|^(?=\s++\S)"
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 
 # The predefined XML entities; the ampersand goes first so that it is not escaped twice.
@@ -37,9 +41,28 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _is_plain_list(field: Column | str) -> Column:
+    """Whether items are separated by single spaces only, which needs no pattern to split."""
+    column = F.col(field) if isinstance(field, str) else field
+    irregular = map(column.contains, ("  ", *WHITE_SPACE[1:]))
+    return ~reduce(or_, irregular, column.endswith(" ") | (column == ""))
+
+
 def items(field: Column | str) -> Column:
     """The items of a list field. Leading white space adds an empty item, unless all is blank."""
-    return find_all(field, r"\S++|^(?=\s++\S)")
+    return F.when(_is_plain_list(field), F.split(field, " ")).otherwise(find_all(field, _ITEM))
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def item_count(field: Column | str) -> Column:
+    """The number of `items`, without building them."""
+    return F.when(_is_plain_list(field), occurrences(field, " ") + 1).otherwise(
+        F.regexp_count(field, F.lit(_ITEM))
+    )
 
 
 def spaced(values: Column | str) -> Column:

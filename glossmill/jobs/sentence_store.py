@@ -35,6 +35,6 @@ class SentenceStore:
             winners = materialize(self.sentences.newer(delivered, records.VERSION))
             if winners.isEmpty():
                 return
-            tagged = self._tagger.tag_sentences(winners, records.SENTENCE_KEY, lemmas=False)
+            tagged = self._tagger.tag_sentences(winners, records.SENTENCE_KEY, "pos")
             as_fields = {"tokens": text.spaced("words"), "pos": text.spaced("pos")}
             self.sentences.merge(tagged.withColumns(as_fields).drop("words"))

@@ -156,9 +156,5 @@ def link_with_global_inference(
     model_dir = f"{output_dir or scratch_folder(spark)}/model"
     encyclopedia = Encyclopedia.from_corpus(corpus)
     LabelledPassages(corpus.table("gold_sentences"), encyclopedia).train().save(spark, model_dir)
-    choose = JointChooser(
-        LinkModel.load(spark, model_dir),
-        encyclopedia.facts(corpus.table("kb_relations")),
-        corpus.table("gazetteer"),
-    )
+    choose = JointChooser.from_corpus(LinkModel.load(spark, model_dir), corpus, encyclopedia)
     return linker.link_mentions(corpus.texts(), encyclopedia, choose)

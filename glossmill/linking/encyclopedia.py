@@ -1,7 +1,9 @@
 """The indexes that linking needs, built from an encyclopedia's pages."""
 
 from collections.abc import Callable
+from contextvars import Context
 from functools import cached_property, wraps
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from glossmill.functions import text
 from glossmill.linking.redirects import resolve_titles
 from glossmill.operators.phrases import MAX_PHRASE_WORDS
+from glossmill.plans.concurrency import in_parallel
 from glossmill.plans.joins import lookup
 from glossmill.plans.ordering import top_rows
 from glossmill.plans.rules import collect_rules
@@ -26,14 +29,39 @@ def link_surface(link: Column) -> Column:
     return F.substr(link, F.instr(link, "|") + 1)
 
 
-def _index(build: Callable[["Encyclopedia"], DataFrame]) -> cached_property:
+def _index(build: Callable[["Encyclopedia"], DataFrame]) -> property:
     """Turn a method into a table that is built and stored on first use."""
 
     @wraps(build)
     def stored(encyclopedia: "Encyclopedia") -> DataFrame:
-        return encyclopedia.store(build.__name__, lambda: build(encyclopedia))
+        return encyclopedia.indexes.get(build.__name__, lambda: build(encyclopedia))
 
-    return cached_property(stored)
+    return property(stored)
+
+
+class _Indexes:
+    """Named tables that are each built once, also when several threads ask for them."""
+
+    def __init__(self, log: CommitLog | None) -> None:
+        self._log = log
+        self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
+
+    def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._tables:
+                # In a context of its own, so that the table outlives the caller's scratch scope.
+                self._tables[name] = Context().run(self._store, name, build)
+            return self._tables[name]
+
+    def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self._log is None:
+            return materialize(build())
+        if done := self._log.find(name):
+            return self._log.spark.read.parquet(f"{done.folder}/rows")
+        rows = build()
+        with self._log.commit(name) as commit:
+            return write_table(rows, f"{commit.folder}/rows")
 
 
 class Encyclopedia:
@@ -46,26 +74,21 @@ class Encyclopedia:
     def __init__(self, pages: DataFrame, lexicon: DataFrame, index_dir: str | None = None) -> None:
         self.pages = pages
         self.lexicon = lexicon
-        self._log = CommitLog(pages.sparkSession, index_dir) if index_dir else None
+        self.indexes = _Indexes(CommitLog(pages.sparkSession, index_dir) if index_dir else None)
 
     @classmethod
     def from_corpus(cls, corpus: Corpus, index_dir: str | None = None) -> "Encyclopedia":
         """The encyclopedia in a corpus's kb_pages table."""
         return cls(corpus.table("kb_pages"), corpus.table("lexicon"), index_dir)
 
-    def store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table `name`, built now unless an earlier run has completed it."""
-        if self._log is None:
-            return materialize(build())
-        if done := self._log.find(name):
-            return self._log.spark.read.parquet(f"{done.folder}/rows")
-        rows = build()
-        with self._log.commit(name) as commit:
-            return write_table(rows, f"{commit.folder}/rows")
-
-    def load_for_linking(self) -> list[DataFrame]:
+    def load_for_linking(self) -> None:
         """Build the indexes that linking reads, so that a job fails before it writes anything."""
-        return [self.candidates, self.article_terms, self.neighbours]
+        in_parallel(
+            self.pages.sparkSession,
+            lambda: self.candidates,
+            lambda: self.article_terms,
+            lambda: self.neighbours,
+        )
 
     @cached_property
     def _stop_words(self) -> list[str]:

@@ -4,6 +4,8 @@ An article's in-set is the articles that link to it. A few in-sets hold a large
 edges, so none is ever gathered into an array or paired with itself.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from glossmill.plans.ordering import number_rows
 from glossmill.plans.workspace import materialize
 
 _PAIR = ["title_a", "title_b"]
+_STEPS_PER_PLAN = 4
 
 
 def _degrees(edges: DataFrame, end: str, name: str) -> DataFrame:
@@ -104,44 +107,54 @@ def related_articles(
     )
 
 
+def _walks(articles: DataFrame, routes: DataFrame, max_length: int) -> DataFrame:
+    """(title, length, weight): how much arrives at each title if every article sends out 1."""
+    ends = articles.select("title", F.lit(0).alias("length"), F.lit(1.0).alias("weight"))
+    stored, pending = [ends], []
+    for length in range(1, max_length + 1):
+        arriving = F.sum(F.col("weight") * F.col("passed_on"))
+        ends = (
+            ends.join(routes, "title")
+            .groupBy(F.col("to_title").alias("title"))
+            .agg(F.lit(length).alias("length"), arriving.alias("weight"))
+        )
+        pending.append(ends)
+        if len(pending) == _STEPS_PER_PLAN or length == max_length:
+            stored.append(materialize(reduce(DataFrame.union, pending)))
+            ends, pending = stored[-1].where(F.col("length") == length), []
+    return reduce(DataFrame.union, stored)
+
+
 def pagerank(encyclopedia: Encyclopedia, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """title, in_degree, out_degree and pagerank of every article after a fixed number of steps.
 
-    Articles without outgoing edges hand their value to all articles alike.
+    In each step, whatever is not passed along edges (the undamped part, and the value of articles
+    without edges) is dealt evenly to all articles. So the result is a sum over walks of each
+    length, scaled by what was dealt that many steps before. Those amounts follow from the walks'
+    totals afterwards, and no step has to wait for a sum over the whole graph.
     """
-    n_articles = max(encyclopedia.n_articles, 1)
     edges = encyclopedia.edges
     out_degrees = _degrees(edges, "from_title", "out_degree")
-    articles = materialize(
-        encyclopedia.articles.select("title")
+    routes = materialize(
+        lookup(edges, out_degrees, "from_title").select(
+            F.col("from_title").alias("title"),
+            "to_title",
+            (damping / F.col("out_degree")).alias("passed_on"),
+        )
+    )
+    walks = _walks(encyclopedia.articles, routes.where(F.col("to_title").isNotNull()), iterations)
+
+    totals = dict(walks.groupBy("length").sum("weight").collect())
+    dealt: list[float] = []
+    for _ in range(iterations + 1):
+        on_the_way = sum(amount * totals.get(age, 0) for age, amount in enumerate(dealt, start=1))
+        dealt.insert(0, (1 - on_the_way) / totals.get(0, 1))
+
+    return (
+        walks.groupBy("title")
+        .agg(F.sum(F.col("weight") * F.get(F.lit(dealt), F.col("length"))).alias("pagerank"))
         .join(_degrees(edges, "to_title", "in_degree").toDF("title", "in_degree"), "title", "left")
         .join(out_degrees.toDF("title", "out_degree"), "title", "left")
         .fillna(0)
+        .select("title", "in_degree", "out_degree", "pagerank")
     )
-    # A route of weight 0 to itself keeps every article in the table, and knows its out-degree.
-    routes = materialize(
-        lookup(edges, out_degrees, "from_title")
-        .select("from_title", "to_title", (1 / F.col("out_degree")).alias("weight"), F.lit(False))
-        .union(articles.select("title", "title", F.lit(0.0), F.col("out_degree") == 0))
-        .toDF("title", "to_title", "weight", "is_dead_end")
-    )
-    ranks = articles.select(
-        "title",
-        F.lit(1 / n_articles).alias("pagerank"),
-        (F.col("out_degree") == 0).alias("is_dead_end"),
-    )
-    for _ in range(iterations):
-        stranded = ranks.where("is_dead_end").select(F.zeroifnull(F.sum("pagerank"))).scalar()
-        received = (
-            lookup(routes, ranks.select("title", "pagerank"), "title")
-            .groupBy(F.col("to_title").alias("title"))
-            .agg(
-                F.sum(F.col("weight") * F.col("pagerank")).alias("pagerank"),
-                F.max("is_dead_end").alias("is_dead_end"),
-            )
-        )
-        evenly_spread = (1 - damping + damping * stranded) / n_articles
-        ranks = materialize(
-            received.withColumn("pagerank", evenly_spread + damping * F.col("pagerank"))
-        )
-    return articles.join(ranks.select("title", "pagerank"), "title")

@@ -13,7 +13,7 @@ from glossmill.functions import arrays, text
 from glossmill.operators import phrases
 from glossmill.plans.workspace import materialize
 
-BLOCK_WORDS = 512
+BLOCK_WORDS = 2048
 
 _BLOCK_KEY = ["doc_name", "block_no"]
 _NEXT_WORD = f"{text.WORD_GAP}{text.WORD}"
@@ -87,6 +87,10 @@ def _located(matches: Column) -> Column:
     )
 
 
+def _is_long() -> Column:
+    return (F.col("n_blocks") > 1).alias("is_long")
+
+
 class ScannedTexts:
     """Documents after one pass over their text, which yields their words and their mentions."""
 
@@ -105,8 +109,8 @@ class ScannedTexts:
         )
 
     def vocabulary(self) -> DataFrame:
-        """(doc_name, term) for every lower-cased word of a document, once per block that has it."""
-        return self._blocks.select("doc_name", F.explode("words").alias("term"))
+        """Per block, its distinct lower-cased `words`; is_long if the document has more blocks."""
+        return self._blocks.select("doc_name", _is_long(), "words")
 
     def _first_free_tokens(self) -> DataFrame:
         """The blocks whose first words belong to a mention that began in the block before."""
@@ -127,10 +131,10 @@ class ScannedTexts:
         )
 
     def mentions(self) -> DataFrame:
-        """doc_name, char_begin, char_end, surface and name_key of the longest names from the left."""
+        """Longest names from the left: doc_name, is_long, char_begin, char_end, surface, name_key."""
         taken = phrases.take_from_left("matches", F.coalesce("first_free", F.lit(1)))
         return (
             self._blocks.join(self._first_free_tokens(), _BLOCK_KEY, "left")
-            .select("doc_name", F.inline(taken))
+            .select("doc_name", _is_long(), F.inline(taken))
             .drop("first_tok", "last_tok")
         )

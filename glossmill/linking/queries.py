@@ -72,7 +72,8 @@ def namesake_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def detect_mentions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The dictionary names in each document, longest first and without overlap."""
     corpus = Corpus(spark, corpus_dir)
-    return ScannedTexts(corpus.texts(), Encyclopedia.from_corpus(corpus).names).mentions()
+    scanned = ScannedTexts(corpus.texts(), Encyclopedia.from_corpus(corpus).names)
+    return scanned.mentions().drop("is_long")
 
 
 def mention_candidates(spark: SparkSession, corpus_dir: str) -> DataFrame:

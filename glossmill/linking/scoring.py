@@ -39,14 +39,14 @@ def mean_score() -> Column:
 class CandidateEvidence:
     """What speaks for each candidate of each (doc_name, name_key) in `names`.
 
-    `vocabulary` holds the documents' lower-cased words as (doc_name, term), possibly repeated.
+    `vocabulary` holds each document's lower-cased `words` in one row, or in any number of rows if
+    it is_long. `names` carries that flag too.
     """
 
     def __init__(self, names: DataFrame, vocabulary: DataFrame, encyclopedia: Encyclopedia) -> None:
+        distinct_names = names.select(*NAME_KEY, "is_long").distinct()
+        self.candidates = materialize(lookup(distinct_names, encyclopedia.candidates, "name_key"))
         self.encyclopedia = encyclopedia
-        self.candidates = materialize(
-            lookup(names.select(*NAME_KEY).distinct(), encyclopedia.candidates, "name_key")
-        )
         self._vocabulary = vocabulary
 
     @property
@@ -59,17 +59,30 @@ class CandidateEvidence:
         return self.candidates.where(F.col("candidate_rank") == 1)
 
     def lexical(self) -> DataFrame:
-        """Per document and title: n_terms of the article, n_shared with the document, lexical."""
-        terms = lookup(self._titles, self.encyclopedia.article_terms, "title").select(
-            *TITLE_KEY, F.explode_outer("terms").alias("term")
+        """Per document and title: n_terms of the article, n_shared with the document, lexical.
+
+        An ordinary document meets its articles as two arrays. A long one has too many words to be
+        copied to each of its many candidates, so it is joined term by term.
+        """
+        article_terms, is_long = self.encyclopedia.article_terms, F.col("is_long")
+        titles = self.candidates.select(*TITLE_KEY, is_long).distinct()
+
+        with_words = titles.where(~is_long).join(self._vocabulary.where(~is_long), "doc_name")
+        by_arrays = lookup(with_words, article_terms, "title").select(
+            *TITLE_KEY, F.size("terms"), F.size(F.array_intersect("words", "terms"))
         )
-        present = self._vocabulary.distinct().withColumn("present", F.lit(True))
-        return (
-            terms.join(present.hint("shuffle_hash"), ["doc_name", "term"], "left")
+
+        present = self._vocabulary.where(is_long).select(
+            "doc_name", F.explode("words").alias("term"), F.lit(True).alias("present")
+        )
+        by_terms = (
+            lookup(titles.where(is_long), article_terms, "title")
+            .select(*TITLE_KEY, F.explode_outer("terms").alias("term"))
+            .join(present.distinct(), ["doc_name", "term"], "left")
             .groupBy(*TITLE_KEY)
             .agg(F.count("term").alias("n_terms"), F.count("present").alias("n_shared"))
-            .withColumn("lexical", share("n_shared", "n_terms"))
         )
+        return by_terms.union(by_arrays).withColumn("lexical", share("n_shared", "n_terms"))
 
     @cached_property
     def connections(self) -> DataFrame:

@@ -37,13 +37,14 @@ def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFram
 
     def match(tokens: DataFrame) -> DataFrame:
         ahead = F.array(*(F.col("token")[place] for place in places))
-        length = F.col("_length")
+        length, is_first = F.col("_length"), F.zeroifnull("tok_idx") <= 1
         run = F.when(
             F.get(ahead, length - 1).isNotNull(), F.concat_ws(" ", F.slice(ahead, 1, length))
         )
         runs = (
             tokens.withColumn("_slot", _slot(F.col("token")[places[0]]))
             .join(F.broadcast(longest_by_slot), "_slot", "left")
+            .where(F.col("_longest").isNotNull() | is_first)
             .withColumn("_length", F.explode_outer(F.sequence(F.lit(1), "_longest")))
             .withColumn("phrase", run)
             .drop("token", "_slot", "_longest")
@@ -53,8 +54,11 @@ def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFram
             (F.col("tok_idx") + length - 1).alias("last_tok"),
             "label",
         )
-        return lookup(runs, phrases, "phrase", "left").withColumn(
-            "matches", F.when(F.col("label").isNotNull(), found)
+        is_listed = F.col("label").isNotNull()
+        return (
+            lookup(runs, phrases, "phrase", "left")
+            .where(is_listed | is_first)
+            .withColumn("matches", F.when(is_listed, found))
         )
 
     return regroup_tokens(texts, key, with_following, match, "matches")

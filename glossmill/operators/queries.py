@@ -42,15 +42,14 @@ def token_pos_tags(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every token's part-of-speech tag, and the kind of evidence that decided it."""
     corpus = Corpus(spark, corpus_dir)
     words = tokens.word_rows(corpus.sentences(), SENTENCE_KEY)
-    return WordTagger.from_corpus(corpus).add_pos(words)
+    return WordTagger.from_corpus(corpus).tag_tokens(words).drop("lemma")
 
 
 def token_lemmas(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every token's part-of-speech tag and base form."""
     corpus = Corpus(spark, corpus_dir)
-    tagger = WordTagger.from_corpus(corpus)
     words = tokens.word_rows(corpus.sentences(), SENTENCE_KEY)
-    return tagger.add_lemma(tagger.add_pos(words).drop("decided_by"))
+    return WordTagger.from_corpus(corpus).tag_tokens(words).drop("decided_by")
 
 
 def token_entity_tags(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -14,13 +14,15 @@ WITH marks AS (
         (count(*) FILTER (is_leaf) OVER w)::INT AS n_leaves,
         (sum(CASE WHEN opens THEN 1 ELSE -1 END) OVER w + (NOT opens)::INT)::INT AS depth
     FROM flagged WINDOW w AS (PARTITION BY tree_id ORDER BY place)
-), openings AS (SELECT * FROM counted WHERE opens)
+), openings AS (
+    SELECT *, lead(n_leaves) OVER w AS last_tok, lead(place) OVER w AS closed_at
+    FROM counted WINDOW w AS (PARTITION BY tree_id, depth ORDER BY place) QUALIFY opens
+)
 SELECT n.tree_id, n.node_no, p.node_no AS parent_no, n.depth,
     regexp_extract(n.mark, '^\(([^[:space:]]+)', 1) AS label,
-    CASE WHEN n.is_leaf
-        THEN regexp_replace(n.mark, '^[^[:space:]]+[[:space:]]*|[[:space:]]+$', '', 'g') END AS word,
-    n.n_leaves + (NOT n.is_leaf)::INT AS first_tok, c.n_leaves AS last_tok
+    CASE WHEN n.is_leaf THEN regexp_replace(n.mark, '^[^[:space:]]+[[:space:]]*|[[:space:]]+$', '', 'g')
+    END AS word,
+    n.n_leaves + (NOT n.is_leaf)::INT AS first_tok, n.last_tok
 FROM openings n
-ASOF JOIN (SELECT * FROM counted WHERE NOT opens) c
-    ON c.tree_id = n.tree_id AND c.depth = n.depth AND n.place < c.place
-ASOF LEFT JOIN openings p ON p.tree_id = n.tree_id AND p.depth = n.depth - 1 AND n.place > p.place
+LEFT JOIN openings p
+    ON p.tree_id = n.tree_id AND p.depth = n.depth - 1 AND n.place BETWEEN p.place AND p.closed_at

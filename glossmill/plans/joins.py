@@ -1,15 +1,12 @@
 """Joins on keys that may be very frequent: words, names, titles and documents."""
 
 from functools import reduce
-from itertools import accumulate
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.plans.workspace import materialize
-from glossmill.sources.filesystem import FileSystem
+from glossmill.plans.workspace import is_stored_within, materialize
 
 BROADCAST_LIMIT = "spark.glossmill.broadcastLimitBytes"
 ROWS_PER_SALT = "spark.glossmill.rowsPerSalt"
@@ -35,12 +32,9 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else on
-    files = table.inputFiles()
-    if not files:
+    if not table.inputFiles():
         table = materialize(table)
-        files = table.inputFiles()
-    store, limit = FileSystem(table.sparkSession), _setting(table, BROADCAST_LIMIT)
-    if all(total <= limit for total in accumulate(store.size(unquote(file)) for file in files)):
+    if is_stored_within(table, _setting(table, BROADCAST_LIMIT)):
         return facts.join(F.broadcast(table), keys, how)
     return _salted_lookup(materialize(facts), table, keys, how)
 

@@ -19,9 +19,9 @@ def regroup_tokens(
 ) -> DataFrame:
     """Add to each text the array `name` of what `annotate` finds at its tokens.
 
-    `annotate` gets rows with `tok_idx` (from 1) and `token`, keeps every row and column, and adds
-    the struct column `name`. Its non-null values are collected in sorted order.
-    `key` must identify a text.
+    `annotate` gets rows with `tok_idx` (from 1; null for an empty text) and `token`, and adds the
+    struct column `name`, whose non-null values are collected in sorted order. It must pass on the
+    columns it does not know, and may drop only rows after the first. `key` must identify a text.
     """
     others = [column for column in texts.columns if column not in key]
     exploded = texts.select("*", F.posexplode_outer(tokens).alias("_at", "token")).select(
@@ -31,10 +31,12 @@ def regroup_tokens(
         "token",
     )
     found = F.collect_list(F.when(F.col("tok_idx").isNotNull(), F.col(name)))
+    # `first` would copy the text once for each of its tokens.
+    text = F.collect_list("_text")[0]
     return (
         annotate(exploded)
         .groupBy(*key)
-        .agg(F.first("_text", ignorenulls=True).alias("_text"), F.sort_array(found).alias(name))
+        .agg(text.alias("_text"), F.sort_array(found).alias(name))
         .select(*key, "_text.*", name)
     )
 

@@ -1,6 +1,9 @@
 """Rule tables that are compiled into expressions instead of being joined."""
 
-from pyspark.sql import DataFrame, Row
+import json
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 
 def collect_rules(rules: DataFrame, what: str, limit: int = 5_000) -> list[Row]:
@@ -9,3 +12,8 @@ def collect_rules(rules: DataFrame, what: str, limit: int = 5_000) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} {what}, but there are more.")
     return rows
+
+
+def constant(value: dict | list, data_type: str) -> Column:
+    """A nested Python value as a column; the optimizer folds it into one literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

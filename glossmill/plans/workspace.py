@@ -9,11 +9,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.sources.filesystem import FileSystem
 
+_SPLIT_BYTES = 64 * 2**20
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -63,7 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/table")
 
 
+def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether the rows are read from files, and those are no larger than `max_bytes` together."""
+    files = rows.inputFiles()
+    store = FileSystem(rows.sparkSession)
+    running_totals = accumulate(store.size(unquote(file)) for file in files)
+    return bool(files) and all(total <= max_bytes for total in running_totals)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits; large inputs are left alone."""
+    """Deal a small scan out over all cores; a large one has enough splits and is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if is_stored_within(rows, cores * _SPLIT_BYTES) else rows

@@ -42,7 +42,7 @@ def concordance(sentences: DataFrame, tagger: WordTagger, lemma: str, width: int
 
     worded = materialize(sentences.select("sent_id", "doc_name", "words"))
     hits = (
-        tagger.add_lemma(tagger.add_pos(word_rows(worded, ["sent_id"])))
+        tagger.tag_tokens(word_rows(worded, ["sent_id"]))
         .where(F.col("lemma") == lemma)
         .groupBy("sent_id")
         .agg(F.collect_list("tok_idx").alias("hits"))

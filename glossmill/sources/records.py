@@ -50,23 +50,19 @@ def _any_null(*fields: str) -> Column:
     return reduce(or_, (F.col(field).isNull() for field in fields))
 
 
-def _count(field: Column | str) -> Column:
-    return F.size(text.items(field))
-
-
 def _starts_with_empty_item(field: str) -> Column:
     return text.matches(field, r"^\s++\S")
 
 
-def _offset_problem(leading_numbers: str) -> Column:
+def _offset_problem(leading_numbers: str, n_tokens: Column) -> Column:
     """Why not every token has an offset item that starts with `leading_numbers`, or null."""
-    good_items = F.regexp_extract(
-        "token_offsets", rf"^(?:{leading_numbers}(?::\S*+)?+(?:\s++|\z))*+", 0
-    )
-    too_few = _count("token_offsets") < _count("tokens")
-    return F.when(
-        _count(good_items) < _count("tokens"), F.when(too_few, "misaligned").otherwise("bad_offset")
-    )
+    good_item = rf"{leading_numbers}(?::\S*+)?+"
+    n_good = F.when(
+        text.matches("token_offsets", rf"^{good_item}(?: {good_item})*+\z"),
+        text.occurrences("token_offsets", " ") + 1,
+    ).otherwise(F.regexp_count("token_offsets", F.lit(rf"\G{good_item}(?:\s++|\z)")))
+    reason = F.when(text.item_count("token_offsets") < n_tokens, "misaligned").otherwise("bad_offset")
+    return F.when(n_good < n_tokens, reason)
 
 
 def _sentence_problem() -> Column:
@@ -74,16 +70,17 @@ def _sentence_problem() -> Column:
         F.when(_any_null(*SENTENCES.fields) | (F.col("sent_text") == ""), "missing_field")
         .when(~text.matches("sent_span", rf"^{_OFFSET}\s++{_OFFSET}(?!\S)"), "bad_span")
         .when(_starts_with_empty_item("tokens"), "misaligned")
-        .otherwise(_offset_problem(f"{_OFFSET}:{_OFFSET}"))
+        .otherwise(_offset_problem(f"{_OFFSET}:{_OFFSET}", text.item_count("tokens")))
     )
 
 
 def _chunk_input_problem() -> Column:
-    usable_tags = F.when(_starts_with_empty_item("pos_tags"), 0).otherwise(_count("pos_tags"))
+    n_tokens = text.item_count("tokens")
+    n_tags = F.when(_starts_with_empty_item("pos_tags"), 0).otherwise(text.item_count("pos_tags"))
     return (
         F.when(_any_null(*CHUNK_INPUTS.fields), "missing_field")
-        .when(_starts_with_empty_item("tokens") | (usable_tags < _count("tokens")), "misaligned")
-        .otherwise(_offset_problem(_OFFSET))
+        .when(_starts_with_empty_item("tokens") | (n_tags < n_tokens), "misaligned")
+        .otherwise(_offset_problem(_OFFSET, n_tokens))
     )
 
 
@@ -118,7 +115,7 @@ def accepted(records: DataFrame, layout: Layout) -> DataFrame:
 
 def _offset_numbers(pattern: str) -> Column:
     """One number of each token's offset item; items beyond the last token are ignored."""
-    numbers = text.find_all("token_offsets", rf"(?<!\S){pattern}", 1)
+    numbers = text.find_all("token_offsets", rf"\G{pattern}\S*+\s*+", 1)
     return F.slice(numbers, 1, F.size("words")).cast("array<int>")
 
 
