@@ -67,7 +67,7 @@ class CandidateEvidence:
         article_terms, is_long = self.encyclopedia.article_terms, F.col("is_long")
         titles = self.candidates.select(*TITLE_KEY, is_long).distinct()
 
-        with_words = titles.where(~is_long).join(self._vocabulary.where(~is_long), "doc_name")
+        with_words = titles.where(~is_long).join(self._vocabulary, ["doc_name", "is_long"])
         by_arrays = lookup(with_words, article_terms, "title").select(
             *TITLE_KEY, F.size("terms"), F.size(F.array_intersect("words", "terms"))
         )

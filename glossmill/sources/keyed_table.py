@@ -9,6 +9,10 @@ from glossmill.sources.commits import Commit, CommitLog, read_parquet
 _SNAPSHOT = "snapshot"
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
 class KeyedTable:
     """One row per key. Each merge commits a folder of changes, and a key's latest change counts.
 
@@ -49,12 +53,11 @@ class KeyedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal some row of `wanted` in its columns. Only those are shuffled."""
         changes = self._changes()
-        touched = changes.join(wanted, wanted.columns, "left_semi")
+        touched = _among(changes, wanted)
         if set(wanted.columns) <= set(self._key):
             return self._settle(touched)
         # A later change may have given the row other values, so settle its key before comparing.
-        history = changes.join(touched.select(*self._key), self._key, "left_semi")
-        return self._settle(history).join(wanted, wanted.columns, "left_semi")
+        return _among(self._settle(_among(changes, touched.select(*self._key))), wanted)
 
     def newer(self, rows: DataFrame, version: list[str]) -> DataFrame:
         """Those of `rows` whose key is new, or whose `version` exceeds the stored row's."""

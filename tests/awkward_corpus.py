@@ -31,8 +31,8 @@ _SENTENCES = [
     (9004, "ODD_story", "Ada Quill", "0:999999999 7:5", "0 999999999", "Ada Quill"),
     (9005, "ODD_story", "far", "999999999:999999999", "999999999 1", "far"),
     (9006, "ODD_story", "Ada", "0:70000", "2 3", "Ada"),
-    (9007, "*", *sentence_fields("( a|b | ) f(x) </s> null \"q\" \\ 1 1/2 % %")),
-    (9008, "", *sentence_fields("🌦 Élan ǅ ٣ ½ x  1\u0085 2024-01-02 2100 1..2 1,250.5 %")),
+    (9007, "*", *sentence_fields("( a|b | ) f(x) </s> null \"q\" \\ 1\u00a01/2 % %")),
+    (9008, "", *sentence_fields("🌦 Élan ǅ ٣ ½ x\u2028 1\u0085 2024-01-02 2100 1..2 1,250.5 %")),
     (9009, "ODD_long", *sentence_fields(_ROLL_CALL, 1000)),
     (9010, "ODD_long", *sentence_fields("ha " * 400 + "ha", 1020)),
     (9011, "ODD_nowhere", *sentence_fields("ities ing s sings Said says")),
@@ -47,7 +47,7 @@ _SENTENCES = [
     (9031, "ODD_story", "a", "0:1", "0 1", ""),
     (9032, "ODD_story", "a", "0:1", " 0 1", "a"),
     (9033, "ODD_story", "a", "0:1", "0 1234567890", "a"),
-    (9034, "ODD_story", "a", "0:1", "0 1 ", "a"),
+    (9034, "ODD_story", "a", "0:1", "0 1\u2028", "a"),
     (9035, "ODD_story", " a", "0:1 0:1", "0 1", "a"),
     (9036, "ODD_story", "a", " 0:1", "0 1", "a"),
     (9037, "ODD_story", "a b", "0:1 2", "0 3", "a b"),
@@ -94,7 +94,7 @@ _FILES = {
     "odd/_long 100%20:[x].gz": "ha " * 4500 + "🌦 Ada Quill of New Port Town, Harbourr",
     "odd/.empty": "",
     "odd/blank": " \r\n\t",
-    "odd/no words": "﻿... 🌦",
+    "odd/no words": "\ufeff... 🌦",
     "odd/unreadable": None,
 }
 
@@ -153,7 +153,7 @@ _GAZETTEER = [
 ]
 
 _RAW_DOCUMENTS = [
-    (-(2**62), " \n..Hi!?  🌦x\ty\r\n . é 3½"),
+    (-(2**62), " \n..Hi!?  🌦x\ty\r\n\u00a0. é 3½"),
     (2**62, "no end " * 200),
     (-1, None),
     (-2, " \n\x0b"),

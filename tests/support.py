@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glossmill.sources.corpus import SCHEMAS
+from glossmill.sources.filesystem import FileSystem
 
 
 def at_hour(hours: float) -> datetime:
@@ -120,3 +122,17 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def dying_before_commit(part_of_path: str) -> Iterator[None]:
+    """Interrupt a run when it has written a matching folder but not yet marked it complete."""
+    touch = FileSystem.touch
+
+    def dying_touch(store: FileSystem, file: str) -> None:
+        if part_of_path in file:
+            raise InterruptedError
+        touch(store, file)
+
+    with mock.patch.object(FileSystem, "touch", dying_touch):
+        yield
