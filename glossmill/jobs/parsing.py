@@ -80,8 +80,9 @@ class ResumableParse:
         """Parse lines into a folder, which counts only once it is committed."""
         parsed = _parse_lines(lines, self._parser)
         parses = parsed.where(F.col("parse").isNotNull()).select("batch_id", "sent_id", "parse")
-        parses.sortWithinPartitions("batch_id").write.parquet(f"{folder}/parses")
-        _unparsed(parsed).write.parquet(f"{folder}/quarantine")
+        for part, rows in (("parses", parses), ("quarantine", _unparsed(parsed))):
+            by_batch = rows.withColumn("batch", F.col("batch_id")).write.partitionBy("batch")
+            by_batch.parquet(f"{folder}/{part}")
         parsed.select("batch_id").distinct().write.parquet(f"{folder}/batches")
 
     def finished_batches(self) -> DataFrame:

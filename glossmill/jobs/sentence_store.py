@@ -32,7 +32,7 @@ class SentenceStore:
             "sent_id", "doc_name", "words", *records.VERSION
         )
         with scratch_scope(delivery.sparkSession):
-            winners = materialize(self.sentences.newer(delivered, records.VERSION))
+            winners = materialize(self.sentences.newer(materialize(delivered), records.VERSION))
             if winners.isEmpty():
                 return
             tagged = self._tagger.tag_sentences(winners, records.SENTENCE_KEY, "pos")

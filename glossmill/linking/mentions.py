@@ -6,6 +6,8 @@ first words their last mention took. So each block works out its effect for ever
 only these few numbers are chained per document.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +22,14 @@ _NEXT_WORD = f"{text.WORD_GAP}{text.WORD}"
 _LOOKAHEAD_WORDS = phrases.MAX_PHRASE_WORDS - 1
 
 
-def text_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Cut (doc_name, doc_text) rows into blocks of `block_words` words, spread by block.
+@cache
+def _blocks_of_text(block_words: int) -> Column:
+    first_words = rf"^(?:{_NEXT_WORD}){{1,{_LOOKAHEAD_WORDS}}}+"
 
-    A `block_text` runs on for the words that a name starting in the block could still need.
-    `block_begin` is its offset in the document.
-    """
-    if block_words < _LOOKAHEAD_WORDS:
-        raise ValueError(f"block_words must be at least {_LOOKAHEAD_WORDS}.")
+    def with_lookahead(_: Column, block: Column, following: Column) -> Column:
+        return F.concat_ws("", block, F.regexp_extract(following, first_words, 0))
 
     def describe(blocks: Column) -> Column:
-        def with_lookahead(_: Column, block: Column, following: Column) -> Column:
-            first_words = rf"^(?:{_NEXT_WORD}){{1,{_LOOKAHEAD_WORDS}}}+"
-            return F.concat_ws("", block, F.regexp_extract(following, first_words, 0))
-
         return F.zip_with(
             arrays.map_with_neighbours(blocks, with_lookahead),
             F.slice(arrays.piece_boundaries(blocks), 1, F.size(blocks)),
@@ -45,8 +41,19 @@ def text_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         )
 
     blocks = text.find_all("doc_text", rf"\G(?:{_NEXT_WORD}){{1,{block_words}}}+")
+    return arrays.bind(blocks, describe)
+
+
+def text_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Cut (doc_name, doc_text) rows into blocks of `block_words` words, spread by block.
+
+    A `block_text` runs on for the words that a name starting in the block could still need.
+    `block_begin` is its offset in the document.
+    """
+    if block_words < _LOOKAHEAD_WORDS:
+        raise ValueError(f"block_words must be at least {_LOOKAHEAD_WORDS}.")
     return (
-        texts.select("doc_name", F.posexplode(arrays.bind(blocks, describe)).alias("block_no", "b"))
+        texts.select("doc_name", F.posexplode(_blocks_of_text(block_words)).alias("block_no", "b"))
         .select(*_BLOCK_KEY, "b.*")
         .repartition(*_BLOCK_KEY)
     )
@@ -59,8 +66,12 @@ def match_names(blocks: DataFrame, names: DataFrame) -> DataFrame:
     return phrases.find_phrases(with_words, _BLOCK_KEY, "words", listed)
 
 
-def _located(matches: Column) -> Column:
-    """Add to a block's matches their span in the document and their text."""
+@cache
+def _located_matches(block_words: int) -> Column:
+    """The longest match at each of a block's own words, with its document span and its text."""
+    matches = F.filter(
+        phrases.longest_per_start("matches"), lambda match: match.first_tok <= block_words
+    )
 
     def locate(block: Column, match: Column) -> Column:
         first_word = F.regexp_extract(F.element_at(block.pieces, match.first_tok), text.WORD, 0)
@@ -87,6 +98,22 @@ def _located(matches: Column) -> Column:
     )
 
 
+@cache
+def _block_effect(block_words: int) -> Column:
+    """For each first free token that a block could be handed, the one it hands to the next."""
+
+    def handed_on(first_free: Column) -> Column:
+        free = F.aggregate("matches", first_free, phrases.next_free_token)
+        return F.greatest(free - block_words, F.lit(1))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(phrases.MAX_PHRASE_WORDS)), handed_on)
+
+
+@cache
+def _taken_matches() -> Column:
+    return phrases.take_from_left("matches", F.coalesce("first_free", F.lit(1)))
+
+
 def _is_long() -> Column:
     return (F.col("n_blocks") > 1).alias("is_long")
 
@@ -95,16 +122,13 @@ class ScannedTexts:
     """Documents after one pass over their text, which yields their words and their mentions."""
 
     def __init__(self, texts: DataFrame, names: DataFrame, block_words: int = BLOCK_WORDS) -> None:
-        own_matches = F.filter(
-            phrases.longest_per_start("matches"), lambda match: match.first_tok <= block_words
-        )
         self._block_words = block_words
         self._blocks = materialize(
             match_names(text_blocks(texts, block_words), names).select(
                 *_BLOCK_KEY,
                 "n_blocks",
                 F.array_distinct("words").alias("words"),
-                _located(own_matches).alias("matches"),
+                _located_matches(block_words).alias("matches"),
             )
         )
 
@@ -114,13 +138,7 @@ class ScannedTexts:
 
     def _first_free_tokens(self) -> DataFrame:
         """The blocks whose first words belong to a mention that began in the block before."""
-
-        def handed_on(first_free: Column) -> Column:
-            free = F.aggregate("matches", first_free, phrases.next_free_token)
-            return F.greatest(free - self._block_words, F.lit(1))
-
-        cases = F.sequence(F.lit(1), F.lit(phrases.MAX_PHRASE_WORDS))
-        effect = F.struct("block_no", F.transform(cases, handed_on).alias("by_case"))
+        effect = F.struct("block_no", _block_effect(self._block_words).alias("by_case"))
         chained = arrays.scan("effects", F.lit(1), lambda free, by_case: F.element_at(by_case, free))
         return (
             self._blocks.where(F.col("block_no") < F.col("n_blocks") - 1)
@@ -132,9 +150,8 @@ class ScannedTexts:
 
     def mentions(self) -> DataFrame:
         """Longest names from the left: doc_name, is_long, char_begin, char_end, surface, name_key."""
-        taken = phrases.take_from_left("matches", F.coalesce("first_free", F.lit(1)))
         return (
             self._blocks.join(self._first_free_tokens(), _BLOCK_KEY, "left")
-            .select("doc_name", _is_long(), F.inline(taken))
+            .select("doc_name", _is_long(), F.inline(_taken_matches()))
             .drop("first_tok", "last_tok")
         )

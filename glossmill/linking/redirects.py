@@ -9,18 +9,20 @@ from glossmill.plans.workspace import materialize
 _JUMPS_PER_PASS = 3
 
 
-def _jump(pointers: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each unfinished chain by all that is known about the title it has reached."""
-    onward = known.select(
+def _jump_ahead(pointers: DataFrame) -> DataFrame:
+    """Extend each unfinished chain, several times, by what is known about the title it reached."""
+    onward = pointers.select(
         F.col("title").alias("next_title"),
         F.struct("next_title", "article_title", "hops").alias("onward"),
     )
-    return lookup(pointers, onward, "next_title", "left").select(
-        "title",
+    extended = [
         F.col("onward.next_title").alias("next_title"),
         F.coalesce("article_title", "onward.article_title").alias("article_title"),
         (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-    )
+    ]
+    for _ in range(_JUMPS_PER_PASS):
+        pointers = lookup(pointers, onward, "next_title", "left").select("title", *extended)
+    return materialize(pointers)
 
 
 def resolve_titles(pages: DataFrame) -> DataFrame:
@@ -40,10 +42,7 @@ def resolve_titles(pages: DataFrame) -> DataFrame:
     has_ended = F.col("next_title").isNull()
     pages_visited = 1
     while True:
-        known = pointers
-        for _ in range(_JUMPS_PER_PASS):
-            pointers = _jump(pointers, known)
-        pointers = materialize(pointers)
+        pointers = _jump_ahead(pointers)
         pages_visited *= _JUMPS_PER_PASS + 1
         if pointers.where(has_ended & (F.col("hops") >= pages_visited - 1)).isEmpty():
             break

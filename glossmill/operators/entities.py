@@ -1,5 +1,7 @@
 """Entity tags from a gazetteer and number shapes, and the named spans that they form."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,9 @@ NAME_TYPES = ("PERSON", "LOCATION", "ORGANIZATION")
 _YEAR_OR_DAY = r"^(?:19|20)[0-9]{2}(?:-[0-9]{2}-[0-9]{2})?\z"
 
 
-def add_listed_types(sentences: DataFrame, key: list[str], gazetteer: DataFrame) -> DataFrame:
-    """Add `listed_types`: per token, the type of the longest gazetteer match over it, or null."""
-    typed_phrases = (
-        gazetteer.dropna(subset=["phrase", "entity_type"])
-        .groupBy("phrase")
-        .agg(F.min("entity_type").alias("label"))
-    )
+@cache
+def _types_of_matches() -> Column:
+    """Per token of `words`, the label of the match over it that is taken from the left, or null."""
 
     def up_to_end_of(previous: Column, name: Column, _: Column) -> Column:
         gap = name.first_tok - F.zeroifnull(previous.last_tok) - 1
@@ -31,9 +29,18 @@ def add_listed_types(sentences: DataFrame, key: list[str], gazetteer: DataFrame)
 
     names = phrases.take_from_left(phrases.longest_per_start("matches"), F.lit(1))
     up_to_last_name = F.flatten(arrays.map_with_neighbours(names, up_to_end_of))
-    padded = F.zip_with("words", up_to_last_name, lambda _, listed: listed)
+    return F.zip_with("words", up_to_last_name, lambda _, listed: listed)
+
+
+def add_listed_types(sentences: DataFrame, key: list[str], gazetteer: DataFrame) -> DataFrame:
+    """Add `listed_types`: per token, the type of the longest gazetteer match over it, or null."""
+    typed_phrases = (
+        gazetteer.dropna(subset=["phrase", "entity_type"])
+        .groupBy("phrase")
+        .agg(F.min("entity_type").alias("label"))
+    )
     return phrases.find_phrases(sentences, key, "words", typed_phrases).select(
-        *sentences.columns, padded.alias("listed_types")
+        *sentences.columns, _types_of_matches().alias("listed_types")
     )
 
 
@@ -43,8 +50,8 @@ def number_shape(word: Column) -> Column:
     return F.when(word == "%", "%").when(text.is_numeric(word), kind_of_number)
 
 
-def add_entity_tags(sentences: DataFrame, key: list[str], gazetteer: DataFrame) -> DataFrame:
-    """Add the array `ner`: gazetteer types first, then PERCENT, DATE or NUMBER by shape, else O."""
+@cache
+def _entity_tags() -> Column:
     tokens = F.zip_with(
         "words",
         "listed_types",
@@ -53,17 +60,21 @@ def add_entity_tags(sentences: DataFrame, key: list[str], gazetteer: DataFrame)
         ),
     )
 
-    def is_percentage(number: Column, sign: Column) -> Column:
+    def is_percent(number: Column, sign: Column) -> Column:
         return (sign.shape == "%") & (number.shape != "%")
 
     def tag(previous: Column, token: Column, following: Column) -> Column:
-        percent = F.when(is_percentage(token, following) | is_percentage(previous, token), "PERCENT")
+        percent = F.when(is_percent(token, following) | is_percent(previous, token), "PERCENT")
         number = F.when(token.shape != "%", token.shape)
         return F.coalesce(token.listed, percent, number, F.lit(OUTSIDE))
 
-    return add_listed_types(sentences, key, gazetteer).select(
-        *sentences.columns, arrays.map_with_neighbours(tokens, tag).alias("ner")
-    )
+    return arrays.map_with_neighbours(tokens, tag)
+
+
+def add_entity_tags(sentences: DataFrame, key: list[str], gazetteer: DataFrame) -> DataFrame:
+    """Add the array `ner`: gazetteer types first, then PERCENT, DATE or NUMBER by shape, else O."""
+    listed = add_listed_types(sentences, key, gazetteer)
+    return listed.select(*sentences.columns, _entity_tags().alias("ner"))
 
 
 def spans_of(words: Column | str, ner: Column | str) -> Column:

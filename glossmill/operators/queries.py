@@ -1,7 +1,6 @@
 """Sentence-level annotation of a corpus folder. Each function takes (spark, corpus_dir)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glossmill.operators import (
     chunking,

@@ -6,7 +6,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glossmill.plans.workspace import is_stored_within, materialize
+from glossmill.plans.workspace import materialize
+from glossmill.sources.filesystem import FileSystem
 
 BROADCAST_LIMIT = "spark.glossmill.broadcastLimitBytes"
 ROWS_PER_SALT = "spark.glossmill.rowsPerSalt"
@@ -32,9 +33,11 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else on
-    if not table.inputFiles():
+    files = table.inputFiles()
+    if not files:
         table = materialize(table)
-    if is_stored_within(table, _setting(table, BROADCAST_LIMIT)):
+        files = table.inputFiles()
+    if FileSystem(table.sparkSession).fit_within(files, _setting(table, BROADCAST_LIMIT)):
         return facts.join(F.broadcast(table), keys, how)
     return _salted_lookup(materialize(facts), table, keys, how)
 

@@ -9,8 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import accumulate
-from urllib.parse import unquote
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +18,7 @@ from glossmill.sources.filesystem import FileSystem
 _SPLIT_BYTES = 64 * 2**20
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_written_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,23 +59,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table. An existing folder is an error."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _written_tables.add(table)
+    return table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a table in a scratch folder."""
+    """Compute rows once, as a table in a scratch folder, unless they are a written table already."""
+    if rows in _written_tables:
+        return rows
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/table")
 
 
-def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether the rows are read from files, and those are no larger than `max_bytes` together."""
-    files = rows.inputFiles()
-    store = FileSystem(rows.sparkSession)
-    running_totals = accumulate(store.size(unquote(file)) for file in files)
-    return bool(files) and all(total <= max_bytes for total in running_totals)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out over all cores; a large one has enough splits and is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_stored_within(rows, cores * _SPLIT_BYTES) else rows
+    is_small = FileSystem(rows.sparkSession).fit_within(rows.inputFiles(), cores * _SPLIT_BYTES)
+    return rows.repartition(cores) if is_small else rows

@@ -28,8 +28,8 @@ class Commit:
 
 
 def read_parquet(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
-    """The rows of any number of Parquet folders, possibly none."""
-    return spark.read.schema(schema).parquet(*folders)
+    """The rows of the Parquet files below any number of folders, possibly none."""
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions import text
 from glossmill.plans.workspace import materialize
+from glossmill.sources.filesystem import FileSystem
 
 _FILE_SCHEMA = "path STRING, content STRING, n_bytes BIGINT, modified_micros BIGINT"
 _BATCH_BYTES = 32 * 2**20
@@ -23,11 +24,9 @@ _PATHS_PER_TASK = 10_000
 _IRREGULAR_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
 
 
-def open_store(root: str) -> fs.FileSystem:
-    """The files below an absolute path or a URI such as `hdfs://` or `s3://`."""
-    if root.startswith("/"):
-        return fs.SubTreeFileSystem(root, fs.LocalFileSystem())
-    store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def _open_store(root_uri: str) -> fs.FileSystem:
+    """The files below a URI such as `file:`, `hdfs:`, `s3a:` or `gs:`."""
+    store, base = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
     return fs.SubTreeFileSystem(base, store)
 
 
@@ -39,9 +38,10 @@ def _deal_out(paths: DataFrame, n_paths: int) -> DataFrame:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The `path`, relative to `root`, of every file below it; one Spark job per folder level."""
+    root_uri = FileSystem(spark).uri(root)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = open_store(root)
+        store = _open_store(root_uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 entries = [
@@ -69,6 +69,7 @@ def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFra
     A path that names no readable file gives no row. Bytes that are not UTF-8 become U+FFFD.
     Any other failure of the store fails the task, so that Spark tries it again.
     """
+    root_uri = FileSystem(paths.sparkSession).uri(root)
 
     def read(store: fs.FileSystem, path: str) -> dict | None:
         try:
@@ -87,7 +88,7 @@ def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFra
         }
 
     def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = open_store(root)
+        store = _open_store(root_uri)
         if store.get_file_info("").type != fs.FileType.Directory:
             raise FileNotFoundError(f"The document folder {root} does not exist.")
         wanted = (path for batch in batches for path in batch["path"].to_pylist())

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from itertools import accumulate
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +17,21 @@ class FileSystem:
         path = self._path_class(location)
         return path.getFileSystem(self._configuration), path
 
+    def uri(self, location: str) -> str:
+        """The full URI that Spark would take a path to mean."""
+        store, path = self._locate(location)
+        return store.makeQualified(path).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         store, path = self._locate(pattern)
         return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
-    def size(self, file: str) -> int:
-        """The length of a file in bytes."""
-        store, path = self._locate(file)
-        return store.getFileStatus(path).getLen()
+    def fit_within(self, file_uris: list[str], max_bytes: int) -> bool:
+        """Whether the files together are no larger than `max_bytes`; stops measuring once not."""
+        located = (self._locate(unquote(uri)) for uri in file_uris)
+        totals = accumulate(store.getFileStatus(path).getLen() for store, path in located)
+        return all(total <= max_bytes for total in totals)
 
     def touch(self, file: str) -> None:
         """Create an empty file; it must not exist yet."""

@@ -44,15 +44,21 @@ class KeyedTable:
     def _write(self, label: str, changes: DataFrame) -> None:
         with self._log.commit(label) as commit:
             stamped = changes.withColumn("_commit", F.lit(commit.number).cast("long"))
-            stamped.write.parquet(f"{commit.folder}/rows")
+            stamped.sortWithinPartitions(self._key[0]).write.parquet(f"{commit.folder}/rows")
 
     def read(self) -> DataFrame:
         """The table as of now; later merges do not change the returned DataFrame."""
         return self._settle(self._changes())
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal some row of `wanted` in its columns. Only those are shuffled."""
-        changes = self._changes()
+        """The rows that equal some row of `wanted` in its columns.
+
+        Files are sorted by the first key column; if `wanted` has it, only its range is read.
+        """
+        changes, leading = self._changes(), self._key[0]
+        if leading in wanted.columns:
+            lowest, highest = (wanted.select(bound(leading)).scalar() for bound in (F.min, F.max))
+            changes = changes.where(F.col(leading).between(lowest, highest))
         touched = _among(changes, wanted)
         if set(wanted.columns) <= set(self._key):
             return self._settle(touched)
@@ -88,4 +94,5 @@ class KeyedTable:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._write(label or "merge", changes)
         if len(self._live_commits()) > self._snapshot_every:
-            self._write(_SNAPSHOT, self.read().withColumn("_removed", F.lit(False)))
+            by_range = self.read().repartitionByRange(*self._key)
+            self._write(_SNAPSHOT, by_range.withColumn("_removed", F.lit(False)))

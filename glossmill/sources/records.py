@@ -6,7 +6,7 @@ line_no) and written_at, which together decide between versions of one sentence.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +65,7 @@ def _offset_problem(leading_numbers: str, n_tokens: Column) -> Column:
     return F.when(n_good < n_tokens, reason)
 
 
+@cache
 def _sentence_problem() -> Column:
     return (
         F.when(_any_null(*SENTENCES.fields) | (F.col("sent_text") == ""), "missing_field")
@@ -74,6 +75,7 @@ def _sentence_problem() -> Column:
     )
 
 
+@cache
 def _chunk_input_problem() -> Column:
     n_tokens = text.item_count("tokens")
     n_tags = F.when(_starts_with_empty_item("pos_tags"), 0).otherwise(text.item_count("pos_tags"))
@@ -89,6 +91,7 @@ def has_parse() -> Column:
     return F.col("parse").isNotNull() & ~text.is_blank("parse")
 
 
+@cache
 def _parse_problem() -> Column:
     return F.when(has_parse() & ~brackets.is_tree("parse"), "bad_tree")
 
