@@ -1,6 +1,7 @@
-"""The best tree over one sentence's tags, by the CKY algorithm on NumPy arrays."""
+"""The best tree over a sentence's tags, by the CKY algorithm on NumPy arrays."""
 
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,10 @@ import numpy as np
 START = "(start"
 
 _MAX_UNARY_CHAIN = 3
+_MAX_CHART_CELLS = 2**21
+
+Tags = tuple[str, ...]
+Brackets = list[dict[str, str]]
 
 
 class Rule(NamedTuple):
@@ -20,22 +25,23 @@ class Rule(NamedTuple):
     log_probability: float
 
 
-class _RuleArrays:
-    """Rules sorted by their symbol, so that one reduction finds each symbol's best rule."""
+class _Rewrites:
+    """All unary or all binary rules as arrays, sorted so that a symbol's rules lie together."""
 
-    def __init__(self, rules: Iterable[Rule], numbers: dict[str, int]) -> None:
-        ordered = sorted(rules, key=lambda rule: (rule.symbol, rule.left, rule.right or ""))
-        self.symbol = np.array([numbers[rule.symbol] for rule in ordered], dtype=int)
-        self.left = np.array([numbers[rule.left] for rule in ordered], dtype=int)
-        self.right = np.array([numbers.get(rule.right, 0) for rule in ordered], dtype=int)
-        self.score = np.array([rule.log_probability for rule in ordered], dtype=np.float32)
+    def __init__(self, rules: Iterable[Rule], number: dict[str, int]) -> None:
+        rows = sorted((number[s], number[a], number[b or a], score) for s, _, a, b, score in rules)
+        columns = np.array(rows).reshape(-1, 4).T
+        owners, self.left, self.right = columns[:3].astype(int)
+        self.score = columns[3].astype(np.float32)
+        self._symbols, self._starts = np.unique(owners, return_index=True)
+        stretches = map(slice, self._starts, [*self._starts[1:], None])
+        self.of_symbol = dict(zip(self._symbols, stretches))
 
-    def raise_symbols(self, cells: np.ndarray, chosen: np.ndarray, below: np.ndarray) -> None:
-        """Improve cells[symbol, span] by the `chosen` rules, given their children's scores."""
-        if len(chosen):
-            symbols, starts = np.unique(self.symbol[chosen], return_index=True)
-            best = np.maximum.reduceat(below + self.score[chosen, None], starts)
-            cells[symbols] = np.maximum(cells[symbols], best)
+    def improve(self, cells: np.ndarray, below: np.ndarray) -> None:
+        """Raise each symbol's cells to its best rule, given the score below every rule."""
+        if self.of_symbol:
+            best = np.maximum.reduceat(below + self.score[:, None, None], self._starts)
+            cells[self._symbols] = np.maximum(cells[self._symbols], best)
 
 
 class Chart:
@@ -45,55 +51,46 @@ class Chart:
         symbols = {START}.union(*((rule.symbol, rule.left, rule.right or START) for rule in rules))
         self._numbers = {symbol: number for number, symbol in enumerate(sorted(symbols))}
         self._labels = {self._numbers[rule.symbol]: rule.label for rule in rules}
-        self._binary = _RuleArrays((rule for rule in rules if rule.right), self._numbers)
-        self._unary = _RuleArrays((rule for rule in rules if not rule.right), self._numbers)
-
-    def _fill(self, tags: Sequence[str]) -> np.ndarray:
-        """The best score of every symbol over every span, as scores[symbol, begin, end]."""
-        n, binary, unary = len(tags), self._binary, self._unary
-        scores = np.full((len(self._numbers), n, n + 1), -np.inf, dtype=np.float32)
-        scores[[self._numbers[tag] for tag in tags], np.arange(n), np.arange(n) + 1] = 0
-        seen = np.zeros(len(self._numbers), dtype=bool)
+        self._binary = _Rewrites((rule for rule in rules if rule.right), self._numbers)
+        self._unary = _Rewrites((rule for rule in rules if not rule.right), self._numbers)
+
+    def _fill(self, sentences: list[Tags]) -> np.ndarray:
+        """The best scores[symbol, begin, end, sentence] of several sentences of one length."""
+        tags = np.array([[self._numbers[tag] for tag in tags] for tags in sentences])
+        count, n = tags.shape
+        scores = np.full((len(self._numbers), n, n + 1, count), -np.inf, dtype=np.float32)
+        scores[tags, np.arange(n), np.arange(n) + 1, np.arange(count)[:, None]] = 0
         for width in range(1, n + 1):
             begins = np.arange(n - width + 1)
             cells = scores[:, begins, begins + width]
-            usable = np.flatnonzero(seen[binary.left] & seen[binary.right])
-            if len(usable):
-                splits = begins + np.arange(1, width)[:, None]
-                left = scores[:, begins, splits][binary.left[usable]]
-                right = scores[:, splits, begins + width][binary.right[usable]]
-                binary.raise_symbols(cells, usable, (left + right).max(axis=1))
+            splits = begins + np.arange(1, width)[:, None]
+            below = scores[:, begins, splits][self._binary.left]
+            below += scores[:, splits, begins + width][self._binary.right]
+            self._binary.improve(cells, below.max(axis=1, initial=-np.inf))
             for _ in range(_MAX_UNARY_CHAIN):
-                unary.raise_symbols(cells, np.arange(len(unary.left)), cells[unary.left])
+                self._unary.improve(cells, cells[self._unary.left])
             scores[:, begins, begins + width] = cells
-            seen |= np.isfinite(cells).any(axis=1)
         return scores
 
     def _children(self, scores: np.ndarray, symbol: int, begin: int, end: int) -> list[tuple]:
         """The (symbol, begin, end) below a node in its best analysis."""
         binary, unary = self._binary, self._unary
-        options = [
-            (scores[unary.left[rule], begin, end] + unary.score[rule], [(unary.left[rule], begin, end)])
-            for rule in np.flatnonzero(unary.symbol == symbol)
-        ]
-        rules = np.flatnonzero(binary.symbol == symbol)
-        if len(rules) and end - begin > 1:
-            left, right, inner = binary.left[rules], binary.right[rules], slice(begin + 1, end)
-            totals = scores[left, begin, inner] + scores[right, inner, end] + binary.score[rules, None]
-            rule, at = np.unravel_index(totals.argmax(), totals.shape)
-            split = begin + 1 + at
-            options.append((totals[rule, at], [(left[rule], begin, split), (right[rule], split, end)]))
-        return max(options, key=lambda option: option[0])[1]
-
-    def brackets(self, tags: Sequence[str]) -> list[dict[str, str]] | None:
-        """The brackets `before` and `after` each leaf of the best tree, or None without a tree."""
-        if not all(tag in self._numbers for tag in tags):
-            return None
-        scores = self._fill(tags)
-        pending = [(self._numbers[START], 0, len(tags))]
+        if end - begin > 1 and (own := binary.of_symbol.get(symbol)):
+            left, right, inner = binary.left[own], binary.right[own], slice(begin + 1, end)
+            totals = scores[left, begin, inner] + scores[right, inner, end] + binary.score[own, None]
+            rule, at = divmod(totals.argmax(), end - begin - 1)
+            if totals[rule, at] >= scores[symbol, begin, end]:
+                return [(left[rule], begin, begin + 1 + at), (right[rule], begin + 1 + at, end)]
+        own = unary.of_symbol[symbol]
+        rule = (scores[unary.left[own], begin, end] + unary.score[own]).argmax()
+        return [(unary.left[own][rule], begin, end)]
+
+    def _read_off(self, scores: np.ndarray) -> Brackets | None:
+        n = scores.shape[1]
+        pending = [(self._numbers[START], 0, n)]
         if not np.isfinite(scores[pending[0]]):
             return None
-        around = [{"before": "", "after": ""} for _ in tags]
+        around = [{"before": "", "after": ""} for _ in range(n)]
         while pending:
             symbol, begin, end = pending.pop()
             if symbol not in self._labels:
@@ -103,3 +100,15 @@ class Chart:
                 around[end - 1]["after"] += ")"
             pending.extend(self._children(scores, symbol, begin, end))
         return around
+
+    def brackets(self, sentences: Iterable[Tags]) -> dict[Tags, Brackets | None]:
+        """The brackets `before` and `after` each leaf, for the sentences that have a tree."""
+        known = {tags for tags in sentences if tags and self._numbers.keys() >= set(tags)}
+        found = {}
+        for n, equally_long in groupby(sorted(known, key=len), len):
+            pending, step = list(equally_long), _MAX_CHART_CELLS // (len(self._numbers) * n * n) + 1
+            for start in range(0, len(pending), step):
+                together = pending[start : start + step]
+                charts = np.moveaxis(self._fill(together), -1, 0)
+                found.update(zip(together, map(self._read_off, charts)))
+        return found

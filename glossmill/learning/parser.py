@@ -6,7 +6,6 @@ binary steps that remember one sibling (Klein and Manning, 2003), so unseen ones
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,11 +110,11 @@ class LearnedParser:
         @F.arrow_udf("ARRAY<STRUCT<before STRING, after STRING>>")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             chart = Chart([Rule(*rule) for rule in grammar.value])
-            best = lru_cache(maxsize=2**14)(chart.brackets)
             result_type = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
             for batch in batches:
-                found = [best(tuple(tags)) if tags else None for tags in batch.to_pylist()]
-                yield pa.array(found, result_type)
+                tag_lists = [tuple(tags or ()) for tags in batch.to_pylist()]
+                found = chart.brackets(tag_lists)
+                yield pa.array([found.get(tags) for tags in tag_lists], result_type)
 
         leaves = F.zip_with("pos", "words", lambda tag, word: F.format_string("(%s %s)", tag, word))
         nested = F.zip_with(leaves, "_around", lambda leaf, at: F.concat(at.before, leaf, at.after))

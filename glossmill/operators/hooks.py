@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from glossmill.plans.ordering import number_rows
+
 _ROWS_PER_BATCH = 2_000
+_SEGMENT = ("doc_name", "segment_no")
 
 
 class Sentence(NamedTuple):
@@ -33,7 +36,17 @@ SentenceAnnotator = Callable[[list[str]], Sequence[str | None]]
 DocumentAnnotator = Callable[[str, Iterator[Sentence]], Iterable[Mapping[str, Any]]]
 
 
-def map_rows(
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch without nulls as dicts. Lists convert many times faster by way of NumPy."""
+    columns = []
+    for column in batch.columns:
+        values = column.to_numpy(zero_copy_only=False).tolist()
+        columns.append([v.tolist() for v in values] if pa.types.is_list(column.type) else values)
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*columns))
+
+
+def _map_rows(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Stream each task's rows through a generator as dicts; they cross over in Arrow batches."""
@@ -41,7 +54,7 @@ def map_rows(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = transform(row for batch in batches for row in batch.to_pylist())
+        results = transform(row for batch in batches for row in _rows_of(batch))
         while held := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
@@ -70,7 +83,25 @@ def annotate_sentences(
             yield {"sent_id": row["sent_id"], **outcome}
 
     schema = "sent_id BIGINT, tags ARRAY<STRING>, error STRING"
-    return map_rows(sentences.select("sent_id", "words"), annotate_all, schema)
+    return _map_rows(sentences.select("sent_id", "words"), annotate_all, schema)
+
+
+def _annotate_one(annotate: DocumentAnnotator, name: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Hand a document's sentences out as they are asked for, and pair the answers with their ids."""
+    unanswered: deque[int] = deque()
+
+    def hand_out() -> Iterator[Sentence]:
+        for row in rows:
+            unanswered.append(row["sent_id"])
+            yield Sentence(*(row[field] for field in Sentence._fields))
+
+    document = hand_out()
+    for values in annotate(name, document):
+        if not unanswered:
+            raise ValueError(f"The annotator returned more results than sentences of {name}.")
+        yield {**values, "sent_id": unanswered.popleft(), "doc_name": name}
+    if unanswered or next(document, None):
+        raise ValueError(f"The annotator left sentences of {name} without a result.")
 
 
 def annotate_documents(
@@ -78,46 +109,36 @@ def annotate_documents(
     load_annotator: Callable[[], DocumentAnnotator],
     schema: str,
     tasks: int | None = None,
+    segment_size: int | None = None,
 ) -> DataFrame:
     """Annotate whole documents: one row per sentence with sent_id, doc_name and `schema`.
 
     The annotator gets a document's name and an iterator over its sentences by rising sent_id, and
     yields one mapping per sentence in that order. Seeing a whole document means one task per
     document, but Spark sorts it on disk and streams it: memory holds only what the annotator keeps.
+    If the annotator can do with less, `segment_size` hands it long documents in parts of that many
+    sentences, which run in parallel.
     """
 
-    def annotate_one(annotate: DocumentAnnotator, name: str, rows: Iterator[dict]) -> Iterator[dict]:
-        unanswered: deque[int] = deque()
-
-        def hand_out() -> Iterator[Sentence]:
-            for row in rows:
-                unanswered.append(row["sent_id"])
-                yield Sentence(*(row[field] for field in Sentence._fields))
-
-        document = hand_out()
-        for values in annotate(name, document):
-            if not unanswered:
-                raise ValueError(f"The annotator returned more results than sentences of {name}.")
-            yield {**values, "sent_id": unanswered.popleft(), "doc_name": name}
-        if unanswered or next(document, None):
-            raise ValueError(f"The annotator left sentences of {name} without a result.")
-
     def annotate_all(rows: Iterator[dict]) -> Iterator[dict]:
         annotate = load_annotator()
-        for name, document_rows in groupby(rows, itemgetter("doc_name")):
-            yield from annotate_one(annotate, name, document_rows)
-
-    by_document = ["doc_name"] if tasks is None else [tasks, "doc_name"]
-    ordered = (
-        sentences.repartition(*by_document)
-        .sortWithinPartitions("doc_name", "sent_id", "sent_begin", "sent_text")
-        .select(
-            "doc_name",
-            "sent_id",
-            F.col("sent_text").alias("text"),
-            "words",
-            F.transform("begins", lambda offset: offset + F.col("sent_begin")).alias("begins"),
-            F.transform("ends", lambda offset: offset + F.col("sent_begin")).alias("ends"),
-        )
+        for (name, _), segment in groupby(rows, itemgetter(*_SEGMENT)):
+            yield from _annotate_one(annotate, name, segment)
+
+    rows = sentences.select(
+        "doc_name",
+        "sent_id",
+        "sent_begin",
+        F.col("sent_text").alias("text"),
+        "words",
+        F.transform("begins", lambda offset: offset + F.col("sent_begin")).alias("begins"),
+        F.transform("ends", lambda offset: offset + F.col("sent_begin")).alias("ends"),
+        F.lit(1).alias("segment_no"),
     )
-    return map_rows(ordered, annotate_all, f"sent_id BIGINT, doc_name STRING, {schema}")
+    order = ["sent_id", "sent_begin", "text"]
+    if segment_size is not None:
+        numbered = number_rows(rows, ["doc_name"], order, "row_no")
+        rows = numbered.withColumn("segment_no", F.ceil(F.col("row_no") / segment_size))
+    together = rows.repartition(*_SEGMENT) if tasks is None else rows.repartition(tasks, *_SEGMENT)
+    ordered = together.sortWithinPartitions(*_SEGMENT, *order)
+    return _map_rows(ordered, annotate_all, f"sent_id BIGINT, doc_name STRING, {schema}")

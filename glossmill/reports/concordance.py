@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from glossmill.functions import arrays, text
 from glossmill.operators.tokens import word_rows
 from glossmill.operators.word_tags import WordTagger
+from glossmill.plans.joins import lookup
 from glossmill.plans.ordering import number_rows
 from glossmill.plans.workspace import materialize
 
@@ -41,9 +42,12 @@ def concordance(sentences: DataFrame, tagger: WordTagger, lemma: str, width: int
         )
 
     worded = materialize(sentences.select("sent_id", "doc_name", "words"))
+    # A lemma depends only on the word and on whether it is first, so each such form is tagged once.
+    tokens = word_rows(worded, ["sent_id"]).withColumn("is_first", F.col("tok_idx") == 1)
+    forms = tokens.groupBy("word", "is_first").agg(F.min("tok_idx").alias("tok_idx"))
+    searched = materialize(tagger.tag_tokens(forms).where(F.col("lemma") == lemma))
     hits = (
-        tagger.tag_tokens(word_rows(worded, ["sent_id"]))
-        .where(F.col("lemma") == lemma)
+        lookup(tokens, searched, ["word", "is_first"], "left_semi")
         .groupBy("sent_id")
         .agg(F.collect_list("tok_idx").alias("hits"))
     )

@@ -11,6 +11,7 @@ from glossmill.functions import text
 from glossmill.operators.tagging import SentenceTagger, tag_fields
 from glossmill.plans.ordering import min_before, newest_row
 from glossmill.plans.workspace import materialize
+from glossmill.session import changed_settings
 from glossmill.sources import records
 from glossmill.sources.keyed_table import KeyedTable
 from glossmill.sources.quarantine import quarantine_table, rejected_records
@@ -172,7 +173,9 @@ class FeedErrorRates(TableStream):
             .select("feed", F.col("window.start").alias("day_start"), "n_lines", "n_rejected")
             .withColumn("error_rate", F.col("n_rejected") / F.col("n_lines"))
         )
-        return self._start(daily, interval)
+        # A stream keeps the partition count that it starts with, and this state is tiny.
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(len(feeds))}):
+            return self._start(daily, interval)
 
     def apply(self, increment: DataFrame, label: str) -> None:
         self.table.merge(increment, label=label)

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from glossmill.plans import joins
-from glossmill.session import build_session
+from glossmill.session import build_session, changed_settings
 from glossmill.sources.corpus import Corpus
 from tests.awkward_corpus import write_awkward_corpus
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +53,7 @@ def awkward_corpus(spark, data_dir, tmp_path_factory) -> Corpus:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small input take the ways that large input takes: no broadcasts, salts, many slices."""
-    with settings(
+    with changed_settings(
         spark,
         {
             joins.BROADCAST_LIMIT: "0",

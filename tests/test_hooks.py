@@ -58,3 +58,13 @@ def test_a_document_annotator_is_loaded_once_per_task_and_may_look_ahead(sentenc
 def test_a_document_annotator_must_answer_every_sentence(sentences):
     with pytest.raises(PythonException, match="without a result"):
         hooks.annotate_documents(sentences, lambda: lambda *_: [], "x INT", 1).collect()
+
+
+def test_long_documents_can_be_annotated_in_segments(spark):
+    def load():
+        return lambda _, document: ({"place": n} for n, _ in enumerate(document))
+
+    delivered = [sentence_record(n * 10, "d", "a", (1, n)) for n in range(7)]
+    sentences = records.current_sentences(table(spark, "sentence_records", delivered))
+    annotated = hooks.annotate_documents(sentences, load, "place INT", segment_size=3)
+    assert_rows(annotated, [(n * 10, "d", n % 3) for n in range(7)])

@@ -6,8 +6,9 @@ import pytest
 
 import glossmill
 from glossmill.cli import QUERIES
+from glossmill.session import changed_settings
 from glossmill.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, plan_of
 
 DEFINED = sorted({file.stem for file in Path(glossmill.__file__).parent.rglob("*.sql")} & set(QUERIES))
 
@@ -33,5 +34,5 @@ def test_salting_and_slicing_change_no_result(awkward_corpus, as_if_large, name)
 
 
 def test_months_are_utc_in_any_session_time_zone(spark, awkward_corpus):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         check("corpus_profile", awkward_corpus)
