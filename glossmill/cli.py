@@ -43,14 +43,22 @@ def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         tagger = RuleTagger.from_corpus(corpus)
     line_jobs.tag_files(
-        spark, options.input, options.output, tagger, options.read_tasks, options.tasks, options.errors
+        spark,
+        options.input,
+        options.output,
+        tagger,
+        options.read_tasks,
+        options.tasks,
+        options.errors,
     )
 
 
 def _chunk(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn files of tagged sentences into chunk tags."""
     chunker = held_out.load(ChunkModel(), spark, options.models) if options.models else None
-    line_jobs.chunk_files(spark, options.input, options.output, options.tasks, chunker, options.errors)
+    line_jobs.chunk_files(
+        spark, options.input, options.output, options.tasks, chunker, options.errors
+    )
 
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +85,9 @@ def _link(spark: SparkSession, options: argparse.Namespace) -> None:
     encyclopedia = Encyclopedia.from_corpus(corpus, options.indexes)
     choose = choose_by_mean
     if options.models:
-        choose = JointChooser.from_corpus(LinkModel.load(spark, options.models), corpus, encyclopedia)
+        choose = JointChooser.from_corpus(
+            LinkModel.load(spark, options.models), corpus, encyclopedia
+        )
     folders = (options.input, options.documents, options.output)
     linking.link_files(spark, *folders, encyclopedia, options.tasks, choose, options.errors)
 
@@ -132,11 +142,15 @@ def _argument_parser() -> argparse.ArgumentParser:
 
     tag, chunk, link = file_job("tag", _tag), file_job("chunk", _chunk), file_job("link", _link)
     for job in (tag, link):
-        job.add_argument("--corpus", required=True, help="the folder with the lexicon and other tables")
+        job.add_argument(
+            "--corpus", required=True, help="the folder with the lexicon and other tables"
+        )
     for job in (tag, chunk, link):
         job.add_argument("--models", help="the output of `train`, to use instead of rules")
     tag.add_argument("--read-tasks", type=int, help="number of tasks that validate lines")
-    link.add_argument("--documents", required=True, help="the folder that manifest paths start from")
+    link.add_argument(
+        "--documents", required=True, help="the folder that manifest paths start from"
+    )
     link.add_argument("--indexes", help="a folder in which to keep the encyclopedia's indexes")
 
     parse = file_job("parse", _parse)

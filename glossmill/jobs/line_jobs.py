@@ -64,7 +64,9 @@ def chunk_files(
     accepted = screen(lines, records.CHUNK_INPUTS, folders.quarantine, policy)
     tagged = records.typed_chunk_inputs(accepted).select("sent_id", "words", "pos")
     chunked = once_per_distinct_line(tagged, chunker.chunk) if chunker else add_rule_chunks(tagged)
-    write_records(chunked.withColumn("chunks", text.spaced("chunks")), folders.lines, records.CHUNKS)
+    write_records(
+        chunked.withColumn("chunks", text.spaced("chunks")), folders.lines, records.CHUNKS
+    )
     return folders
 
 

@@ -75,6 +75,7 @@ def relink(
     )
     report = write_table(changes, report_dir)
     store.merge(
-        differences.where(new.isNotNull()).select(*_LINK_KEY, "new.*"), differences.where(new.isNull())
+        differences.where(new.isNotNull()).select(*_LINK_KEY, "new.*"),
+        differences.where(new.isNull()),
     )
     return report

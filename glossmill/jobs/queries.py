@@ -56,7 +56,9 @@ def sentence_annotator_hook(
 ) -> DataFrame:
     """Token shapes, as an example of a per-sentence annotator that fails on some sentences."""
     return layers.run_sentence_annotator(
-        Corpus(spark, corpus_dir).sentences(), load_shape_tagger, output_dir or scratch_folder(spark)
+        Corpus(spark, corpus_dir).sentences(),
+        load_shape_tagger,
+        output_dir or scratch_folder(spark),
     )
 
 

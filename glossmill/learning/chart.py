@@ -77,7 +77,8 @@ class Chart:
         binary, unary = self._binary, self._unary
         if end - begin > 1 and (own := binary.of_symbol.get(symbol)):
             left, right, inner = binary.left[own], binary.right[own], slice(begin + 1, end)
-            totals = scores[left, begin, inner] + scores[right, inner, end] + binary.score[own, None]
+            totals = scores[left, begin, inner] + scores[right, inner, end]
+            totals += binary.score[own, None]
             rule, at = divmod(totals.argmax(), end - begin - 1)
             if totals[rule, at] >= scores[symbol, begin, end]:
                 return [(left[rule], begin, begin + 1 + at), (right[rule], begin + 1 + at, end)]

@@ -37,8 +37,10 @@ def _rule_uses(trees: DataFrame) -> DataFrame:
     own_symbol = F.when(is_phrase, _phrase_symbol(F.col("label"), F.col("parent_label"))).otherwise(
         F.col("label")
     )
-    # A phrase joins its own family as well as its parent's; having the lowest number, it sorts first.
-    families = F.array_compact(F.array(F.zeroifnull("parent_no"), F.when(is_phrase, F.col("node_no"))))
+    # A phrase joins its own family as well as its parent's, and its number sorts it first there.
+    families = F.array_compact(
+        F.array(F.zeroifnull("parent_no"), F.when(is_phrase, F.col("node_no")))
+    )
     member = F.struct("node_no", own_symbol.alias("symbol"), "label")
     is_root = F.col("family") == 0
     symbols = F.when(is_root, F.array_prepend("members.symbol", START)).otherwise(
@@ -48,7 +50,9 @@ def _rule_uses(trees: DataFrame) -> DataFrame:
         nodes.select("sent_id", F.explode(families).alias("family"), member.alias("member"))
         .groupBy("sent_id", "family")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .groupBy(symbols.alias("symbols"), F.when(~is_root, F.col("members")[0].label).alias("label"))
+        .groupBy(
+            symbols.alias("symbols"), F.when(~is_root, F.col("members")[0].label).alias("label")
+        )
         .count()
     )
 
@@ -138,7 +142,9 @@ def bracket_scores(parsed: DataFrame) -> DataFrame:
     both = parsed.select(
         "sent_id", F.posexplode(F.array("parse", "predicted_parse")).alias("is_predicted", "parse")
     )
-    nodes = tree_tables.add_last_token(tree_tables.tree_nodes(both.repartition("sent_id"), key), key)
+    nodes = tree_tables.add_last_token(
+        tree_tables.tree_nodes(both.repartition("sent_id"), key), key
+    )
     return (
         nodes.where(F.col("word").isNull())
         .groupBy("sent_id", "label", "first_tok", "last_tok")

@@ -119,7 +119,7 @@ def learned_constituency_parser(
 def parse_with_learned_grammar(
     spark: SparkSession, corpus_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """sent_id and a parse for each tagged sentence that has no fitting tree, learned from the rest."""
+    """A parse for each tagged sentence without a fitting tree, by the delivered trees' grammar."""
     corpus = Corpus(spark, corpus_dir)
     model = _saved_parser(corpus.trees(), output_dir or scratch_folder(spark))
     unparsed = (
@@ -127,7 +127,9 @@ def parse_with_learned_grammar(
         .select("sent_id", "words", "pos")
         .join(corpus.trees().select("sent_id", "parse").hint("merge"), "sent_id", "left")
         .where((F.size("words") > 0) & ~brackets.fits("parse", "words").eqNullSafe(True))
-        .select("sent_id", *(brackets.as_leaf_words(layer).alias(layer) for layer in ("words", "pos")))
+        .select(
+            "sent_id", *(brackets.as_leaf_words(layer).alias(layer) for layer in ("words", "pos"))
+        )
     )
     return model.parse(unparsed).select("sent_id", F.col("predicted_parse").alias("parse"))
 
@@ -151,7 +153,7 @@ def learned_link_ranker(
 def link_with_global_inference(
     spark: SparkSession, corpus_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every mention with the article of its document's joint choice, and the linker's confidence."""
+    """Every mention with the article of its document's joint choice, and a confidence."""
     corpus = Corpus(spark, corpus_dir)
     model_dir = f"{output_dir or scratch_folder(spark)}/model"
     encyclopedia = Encyclopedia.from_corpus(corpus)

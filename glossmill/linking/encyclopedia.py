@@ -122,7 +122,9 @@ class Encyclopedia:
 
     def resolve(self, rows: DataFrame, title: str, article: str) -> DataFrame:
         """Add column `article`: the article that column `title` leads to, or null."""
-        index = self.titles.select(F.col("title").alias(title), F.col("article_title").alias(article))
+        index = self.titles.select(
+            F.col("title").alias(title), F.col("article_title").alias(article)
+        )
         return lookup(rows, index, title, "left")
 
     @_index

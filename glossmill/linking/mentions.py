@@ -91,7 +91,9 @@ def _located_matches(block_words: int) -> Column:
 
     measured = arrays.bind(
         text.find_all("block_text", _NEXT_WORD),
-        lambda pieces: F.struct(pieces.alias("pieces"), arrays.piece_boundaries(pieces).alias("ends")),
+        lambda pieces: F.struct(
+            pieces.alias("pieces"), arrays.piece_boundaries(pieces).alias("ends")
+        ),
     )
     return arrays.bind(
         measured, lambda block: F.transform(matches, lambda match: locate(block, match))
@@ -139,7 +141,9 @@ class ScannedTexts:
     def _first_free_tokens(self) -> DataFrame:
         """The blocks whose first words belong to a mention that began in the block before."""
         effect = F.struct("block_no", _block_effect(self._block_words).alias("by_case"))
-        chained = arrays.scan("effects", F.lit(1), lambda free, by_case: F.element_at(by_case, free))
+        chained = arrays.scan(
+            "effects", F.lit(1), lambda free, by_case: F.element_at(by_case, free)
+        )
         return (
             self._blocks.where(F.col("block_no") < F.col("n_blocks") - 1)
             .groupBy("doc_name")
@@ -149,7 +153,7 @@ class ScannedTexts:
         )
 
     def mentions(self) -> DataFrame:
-        """Longest names from the left: doc_name, is_long, char_begin, char_end, surface, name_key."""
+        """The names taken: doc_name, is_long, char_begin, char_end, surface and name_key."""
         return (
             self._blocks.join(self._first_free_tokens(), _BLOCK_KEY, "left")
             .select("doc_name", _is_long(), F.inline(_taken_matches()))

@@ -38,7 +38,7 @@ def link_probabilities(encyclopedia: Encyclopedia) -> DataFrame:
 
 
 def namesake_clusters(encyclopedia: Encyclopedia) -> DataFrame:
-    """Every article with the cluster_title and cluster_size of all it is tied to by shared names."""
+    """Each article's cluster_title and cluster_size, where shared names tie articles together."""
     uses = encyclopedia.name_uses
     # Tying each title to its name's first title connects the same articles as all pairs would.
     first_titles = uses.groupBy("name_key").agg(F.min("title").alias("first_title"))

@@ -27,7 +27,7 @@ def comparable(score: Column | str) -> Column:
 
 
 def best_candidates(scored: DataFrame) -> DataFrame:
-    """The row with the highest `score` for each name of each document; ties go to the first title."""
+    """Each document's and name's row with the highest `score`; ties go to the smaller title."""
     return first_row(scored, NAME_KEY, [comparable("score").desc(), "title"])
 
 

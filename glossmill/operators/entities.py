@@ -150,7 +150,11 @@ def resolve_short_names(names: DataFrame) -> DataFrame:
         F.col("long_name").isNotNull(), F.struct("sent_id", "first_tok", "long_name", "entity_type")
     )
     resolved = max_before(
-        materialize(uses), ["doc_name", "short_name"], ["sent_id", "first_tok"], introduction, "full"
+        materialize(uses),
+        ["doc_name", "short_name"],
+        ["sent_id", "first_tok"],
+        introduction,
+        "full",
     )
     return resolved.where(F.col("long_name").isNull()).select(
         "sent_id",

@@ -87,7 +87,7 @@ def annotate_sentences(
 
 
 def _annotate_one(annotate: DocumentAnnotator, name: str, rows: Iterator[dict]) -> Iterator[dict]:
-    """Hand a document's sentences out as they are asked for, and pair the answers with their ids."""
+    """Hand a document's sentences out on demand, and pair the answers with their ids."""
     unanswered: deque[int] = deque()
 
     def hand_out() -> Iterator[Sentence]:

@@ -76,7 +76,9 @@ def tree_nodes(trees: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _mark_first_sibling(nodes: DataFrame, key: list[str], order: list[Column], name: str) -> DataFrame:
+def _mark_first_sibling(
+    nodes: DataFrame, key: list[str], order: list[Column], name: str
+) -> DataFrame:
     """Flag the child of each node that comes first in `order`. The root is nobody's child."""
     previous_parent = F.lag("parent_no").over(in_tree(key, "parent_no", *order))
     return nodes.withColumn(name, ~F.col("parent_no").eqNullSafe(previous_parent))
@@ -130,7 +132,7 @@ def add_heads(ranked_nodes: DataFrame, key: list[str]) -> DataFrame:
 
 
 def productions(nodes: DataFrame, key: list[str]) -> DataFrame:
-    """One row per inner node: the key, parent_no, parent_label and the array `children` of labels."""
+    """One row per inner node: the key, parent_no, parent_label and its `children`'s labels."""
     children = F.sort_array(F.collect_list(F.struct("node_no", "label")))
     return (
         nodes.where(F.col("parent_no").isNotNull())

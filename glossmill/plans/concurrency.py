@@ -13,6 +13,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """The results of all steps, in order. Each keeps the caller's job group and scratch scope."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
         return [step.result() for step in running]

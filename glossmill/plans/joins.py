@@ -24,7 +24,9 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join facts, whose keys may be very frequent, to a table with few rows per key.
 
     The table is broadcast if its files are within `BROADCAST_LIMIT`. Beyond that the join is a

@@ -42,7 +42,9 @@ def regroup_tokens(
 
 
 def once_per_distinct_line(
-    lines: DataFrame, annotate: Callable[[DataFrame, list[str]], DataFrame], tasks: int | None = None
+    lines: DataFrame,
+    annotate: Callable[[DataFrame, list[str]], DataFrame],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Run `annotate(lines, key)` on the lines of a file, in which a sent_id may repeat.
 

@@ -65,7 +65,7 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a table in a scratch folder, unless they are a written table already."""
+    """Compute rows once, as a table in a scratch folder, unless they are such a table already."""
     if rows in _written_tables:
         return rows
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/table")

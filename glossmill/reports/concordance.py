@@ -70,7 +70,10 @@ def concordance(sentences: DataFrame, tagger: WordTagger, lemma: str, width: int
         edges.join(uses, "sent_id", "left_semi")
         .withColumn("distance", F.explode(F.sequence(F.lit(-width), F.lit(width))))
         .select(
-            "sent_id", "doc_name", "distance", (F.col("sent_no") + F.col("distance")).alias("sent_no")
+            "sent_id",
+            "doc_name",
+            "distance",
+            (F.col("sent_no") + F.col("distance")).alias("sent_no"),
         )
     )
 

@@ -52,10 +52,10 @@ def unlinked_names(names: DataFrame, texts: DataFrame, links: DataFrame) -> Data
         lookup(names, lengths, "doc_name").where(F.col("char_end") <= F.col("n_chars"))
     )
     span_key = ["sent_id", "first_tok"]
-    linked = alignment.overlapping_links(judged, links).select(*span_key, F.lit(True).alias("linked"))
+    overlapped = alignment.overlapping_links(judged, links).select(*span_key).distinct()
     unlinked_in = F.when(F.col("linked").isNull(), F.col("doc_name"))
     return (
-        judged.join(linked.distinct(), span_key, "left")
+        judged.join(overlapped.withColumn("linked", F.lit(True)), span_key, "left")
         .groupBy("entity_name", "entity_type")
         .agg(
             F.count("*").alias("n_spans"),

@@ -28,8 +28,10 @@ def tag_confusion(chunk_inputs: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def score_tagger(gold_sentences: DataFrame, tagger: SentenceTagger) -> DataFrame:
-    """Counts and F1 per layer (pos, ner, chunk) and label, over the tokens labelled in that layer."""
-    tagged = tagger.tag(gold.with_words(gold_sentences).select("gold_id", "words", "tokens"), gold.KEY)
+    """Counts and F1 per layer (pos, ner, chunk) and label, over the tokens labelled there."""
+    tagged = tagger.tag(
+        gold.with_words(gold_sentences).select("gold_id", "words", "tokens"), gold.KEY
+    )
     tokens = tagged.select(
         F.inline(F.arrays_zip("tokens", "pos", "ner", chunk_tags("pos").alias("chunk")))
     )

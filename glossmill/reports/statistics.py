@@ -135,7 +135,9 @@ def lexicon_proposals(chunk_inputs: DataFrame, lexicon: DataFrame) -> DataFrame:
         )
     )
     reach = unknown.groupBy("word").agg(F.count_distinct("sent_id").alias("n_sentences"))
-    return commonest.join(reach, "word").select("word", "pos", "n_tokens", "n_sentences", "pos_share")
+    return commonest.join(reach, "word").select(
+        "word", "pos", "n_tokens", "n_sentences", "pos_share"
+    )
 
 
 def top_noun_phrases(phrases: DataFrame, sentences: DataFrame, per_source: int = 100) -> DataFrame:
@@ -151,7 +153,9 @@ def top_noun_phrases(phrases: DataFrame, sentences: DataFrame, per_source: int =
         .groupBy(text.source_of("doc_name").alias("source"), "phrase")
         .agg(F.count("*").alias("n_occurrences"), F.count_distinct("doc_name").alias("n_documents"))
     )
-    return top_rows(counts, ["source"], [F.desc("n_occurrences"), "phrase"], per_source, "phrase_rank")
+    return top_rows(
+        counts, ["source"], [F.desc("n_occurrences"), "phrase"], per_source, "phrase_rank"
+    )
 
 
 def production_counts(trees: DataFrame) -> DataFrame:

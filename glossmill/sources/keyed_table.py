@@ -21,7 +21,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: list[str], snapshot_every: int = 64
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: list[str],
+        snapshot_every: int = 64,
     ) -> None:
         self._log = CommitLog(spark, folder)
         self._schema = f"{schema}, _removed BOOLEAN, _commit BIGINT"

@@ -61,8 +61,8 @@ def _offset_problem(leading_numbers: str, n_tokens: Column) -> Column:
         text.matches("token_offsets", rf"^{good_item}(?: {good_item})*+\z"),
         text.occurrences("token_offsets", " ") + 1,
     ).otherwise(F.regexp_count("token_offsets", F.lit(rf"\G{good_item}(?:\s++|\z)")))
-    reason = F.when(text.item_count("token_offsets") < n_tokens, "misaligned").otherwise("bad_offset")
-    return F.when(n_good < n_tokens, reason)
+    too_few = text.item_count("token_offsets") < n_tokens
+    return F.when(n_good < n_tokens, F.when(too_few, "misaligned").otherwise("bad_offset"))
 
 
 @cache

@@ -17,7 +17,7 @@ from glossmill.sources.keyed_table import KeyedTable
 def read_deliveries(
     spark: SparkSession, folder: str, table: str, files_per_increment: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of rows of the corpus table `table`."""
+    """The Parquet files that arrive in a folder, as a stream of the corpus table `table`."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_increment is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)

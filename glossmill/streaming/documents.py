@@ -16,7 +16,9 @@ from glossmill.streaming.base import TableStream
 class LinkedDocuments(TableStream):
     """Each listed document's mention list, replaced whenever a newer file of it arrives."""
 
-    schema = "doc_name STRING, path STRING, mentions STRING, n_mentions BIGINT, modified_at TIMESTAMP"
+    schema = (
+        "doc_name STRING, path STRING, mentions STRING, n_mentions BIGINT, modified_at TIMESTAMP"
+    )
     key = ["doc_name"]
 
     def __init__(
@@ -32,8 +34,10 @@ class LinkedDocuments(TableStream):
         return self._start(doc_files, interval)
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        texts = materialize(self.table.newer(document_texts(self._manifest, increment), FILE_VERSION))
-        lists = linker.mention_lists(texts.drop("doc_text"), linker.links(texts, self._encyclopedia))
+        arrived = document_texts(self._manifest, increment)
+        texts = materialize(self.table.newer(arrived, FILE_VERSION))
+        links = linker.links(texts, self._encyclopedia)
+        lists = linker.mention_lists(texts.drop("doc_text"), links)
         self.table.merge(lists.drop("scored_mentions", "score_sum"), label=label)
 
 

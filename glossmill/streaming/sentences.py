@@ -35,7 +35,9 @@ class TaggedLines(TableStream):
         return self._start(sentence_records, interval)
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        self.quarantine.merge(rejected_records(increment, records.SENTENCES).distinct(), label=label)
+        self.quarantine.merge(
+            rejected_records(increment, records.SENTENCES).distinct(), label=label
+        )
         lines = records.accepted(increment, records.SENTENCES).dropDuplicates(PLACE)
         unseen = lines.join(self.table.matching(increment.select(*PLACE)), PLACE, "left_anti")
         tagged = self._tagger.tag(
@@ -113,7 +115,8 @@ class ParseDeadlines(TableStream):
     def __init__(self, spark: SparkSession, output_dir: str, deadline_hours: int = 48) -> None:
         super().__init__(spark, output_dir)
         events = (
-            "sent_id BIGINT, is_parse BOOLEAN, batch_id BIGINT, line_no BIGINT, written_at TIMESTAMP"
+            "sent_id BIGINT, is_parse BOOLEAN, "
+            "batch_id BIGINT, line_no BIGINT, written_at TIMESTAMP"
         )
         self._events = KeyedTable(
             spark, f"{output_dir}/events", events, ["sent_id", "is_parse", *PLACE]
@@ -150,9 +153,11 @@ class ParseDeadlines(TableStream):
 
 
 class FeedErrorRates(TableStream):
-    """The share of rejected lines per feed and UTC day. Its state is two counts per feed and day."""
+    """The share of rejected lines per feed and UTC day. Its state is two counts for each."""
 
-    schema = "feed STRING, day_start TIMESTAMP, n_lines BIGINT, n_rejected BIGINT, error_rate DOUBLE"
+    schema = (
+        "feed STRING, day_start TIMESTAMP, n_lines BIGINT, n_rejected BIGINT, error_rate DOUBLE"
+    )
     key = ["feed", "day_start"]
     output_mode = "update"
 

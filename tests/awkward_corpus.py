@@ -27,7 +27,14 @@ _SENTENCES = [
     (2**40, "ODD_story", *sentence_fields("Quill said", len(_STORY) + 1)),
     (9001, "ODD_story", "", "", "0 0", "no tokens"),
     (9002, "ODD_story", " \x0c ", " junk", "5 2 surplus", " "),
-    (9003, "ODD_story", "said\x0bit  twice\x0c", "0:4:x 5:7\x0c8:13  surplus ", "0\x0c13", "said it twice"),
+    (
+        9003,
+        "ODD_story",
+        "said\x0bit  twice\x0c",
+        "0:4:x 5:7\x0c8:13  surplus ",
+        "0\x0c13",
+        "said it twice",
+    ),
     (9004, "ODD_story", "Ada Quill", "0:999999999 7:5", "0 999999999", "Ada Quill"),
     (9005, "ODD_story", "far", "999999999:999999999", "999999999 1", "far"),
     (9006, "ODD_story", "Ada", "0:70000", "2 3", "Ada"),
@@ -89,7 +96,9 @@ _PARSES = [
 ]
 
 _FILES = {
-    "odd/story.txt": f"\x1a \r\n{_STORY}\rQuill said\r\nAda\r\nQuill & <Port\t'Town\"> Quillz Abcdefg \x00",
+    "odd/story.txt": (
+        f"\x1a \r\n{_STORY}\rQuill said\r\nAda\r\nQuill & <Port\t'Town\"> Quillz Abcdefg \x00"
+    ),
     "odd/older/story.txt": "An outdated copy about Port Town.",
     "odd/_long 100%20:[x].gz": "ha " * 4500 + "🌦 Ada Quill of New Port Town, Harbourr",
     "odd/.empty": "",
@@ -118,8 +127,16 @@ _MANIFEST = [
 ]
 
 _PAGES = [
-    ("Ada Quill", None, "[[Port Town|New Port]] [[Hop 0|a|b]] [[Ada Quill|Quill]] [[]] [[Ha ha|the]] [[x"),
-    ("Port Town", None, "[[[Ada Quill]]] [[Quill (pen)|QUILL!]] [[Loop 0]] [[Ha ha|]] [[Ha ha|a b c d e f]]"),
+    (
+        "Ada Quill",
+        None,
+        "[[Port Town|New Port]] [[Hop 0|a|b]] [[Ada Quill|Quill]] [[]] [[Ha ha|the]] [[x",
+    ),
+    (
+        "Port Town",
+        None,
+        "[[[Ada Quill]]] [[Quill (pen)|QUILL!]] [[Loop 0]] [[Ha ha|]] [[Ha ha|a b c d e f]]",
+    ),
     ("Quill (pen)", None, None),
     ("Harbour", None, "[[Ha ha|ha ha ha ha ha]] ha ha"),
     ("Ha ha", None, ""),
@@ -172,7 +189,13 @@ def _link(first: int | None, last: int, title: str | None) -> dict:
 _GOLD = [
     (9001, 9001, False, [], [_link(1, 1, "Ada Quill")]),
     (9002, 9001, True, [_token("Ada"), _token("Quill", "X")], [_link(1, 2, "Ada Quill")] * 2),
-    (9003, 9001, False, [_token("Quill")], [_link(0, 1, None), _link(None, 1, None), _link(1, 1, "x")]),
+    (
+        9003,
+        9001,
+        False,
+        [_token("Quill")],
+        [_link(0, 1, None), _link(None, 1, None), _link(1, 1, "x")],
+    ),
     (9004, 9002, True, [_token(""), _token("two words", "NN")], None),
 ]
 

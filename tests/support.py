@@ -63,7 +63,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame has exactly these rows in any order, with floats equal to nine digits."""
     approximate = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
+        )
         for row in _ordered(expected)
     ]
     actual = rows_of(frame)

@@ -20,7 +20,9 @@ def test_one_job_reads_what_the_other_wrote(run, tmp_path):
 
 def test_a_query_is_stored(run, spark, small_corpus, tmp_path):
     run("query", small_corpus.folder, tmp_path, "--name", "quarantine_bad_records")
-    result, quarantine = (spark.read.parquet(str(tmp_path / part)) for part in ("result", "quarantine"))
+    result, quarantine = (
+        spark.read.parquet(str(tmp_path / part)) for part in ("result", "quarantine")
+    )
     assert result.count() == quarantine.count() > 0
 
 

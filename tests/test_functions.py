@@ -55,7 +55,9 @@ def test_scan_gives_every_state_across_its_chunks(spark):
 def test_only_exactly_one_node_is_a_tree(spark):
     deep, wide = "(A " * 5000 + "x" + ")" * 5000, "(A " + "(B x) " * 20_000 + ")"
     trees = ["(A x)", "(A)", " (A(B x y)|(C |))\n", deep, wide]
-    others = ["", "x", "(A x", "(A x))", "(A x)(B y)", "( A x)", "(|A x)", "(A x (B y))", "(A (B y) x)"]
+    others = [
+        "", "x", "(A x", "(A x))", "(A x)(B y)", "( A x)", "(|A x)", "(A x (B y))", "(A (B y) x)"
+    ]
     expected = [True] * len(trees) + [False] * len(others)
     assert evaluate(spark, brackets.is_tree, trees + others) == expected
 
@@ -63,7 +65,9 @@ def test_only_exactly_one_node_is_a_tree(spark):
 def test_a_tree_fits_tokens_with_brackets_and_bars(spark):
     parse = F.lit("(S (-LRB- -LRB-) (SYM a|b) (SYM |))")
     token_lists = [["(", "a|b", "|"], ["(", "a", "b"], ["(", "A|b", "|"]]
-    fitting = evaluate(spark, lambda words: brackets.fits(parse, words), token_lists, "ARRAY<STRING>")
+    fitting = evaluate(
+        spark, lambda words: brackets.fits(parse, words), token_lists, "ARRAY<STRING>"
+    )
     assert fitting == [True, False, False]
 
 

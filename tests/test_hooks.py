@@ -50,7 +50,8 @@ def test_a_document_annotator_is_loaded_once_per_task_and_may_look_ahead(sentenc
 
         return annotate
 
-    rows = hooks.annotate_documents(sentences, load, "instance STRING, ids ARRAY<BIGINT>", 1).collect()
+    schema = "instance STRING, ids ARRAY<BIGINT>"
+    rows = hooks.annotate_documents(sentences, load, schema, tasks=1).collect()
     assert {row.sent_id: row.ids for row in rows} == {2: [2, 10], 10: [2, 10], 3: [3]}
     assert len({row.instance for row in rows}) == 1
 

@@ -21,7 +21,7 @@ from tests.support import assert_rows, rows_of, run_sql, table
 
 
 def labelled_pairs(predictions, corpus, field):
-    """(predicted, expected) of the labelled held-out tokens, after checking that none is missing."""
+    """(predicted, expected) of the labelled held-out tokens; no token may be missing."""
     tokens = {
         (sentence.gold_id, at, token.word): token[field]
         for sentence in corpus.table("gold_sentences").where("is_test").collect()
@@ -68,7 +68,9 @@ def predictions_of(model, gold_sentences, folder):
 
 def with_held_out_values(gold_sentences, column, field, value):
     changed = F.transform(column, lambda element: element.withField(field, F.lit(value)))
-    return gold_sentences.withColumn(column, F.when(F.col("is_test"), changed).otherwise(F.col(column)))
+    return gold_sentences.withColumn(
+        column, F.when(F.col("is_test"), changed).otherwise(F.col(column))
+    )
 
 
 def test_held_out_labels_change_no_prediction(awkward_corpus, tmp_path):
@@ -225,7 +227,9 @@ def test_facts_and_longer_names_outweigh_the_prior(spark):
         encyclopedia.facts(table(spark, "kb_relations", [("Bo", "born_in", "Troy (village)")])),
         table(spark, "gazetteer", [("troy", "LOCATION")]),
     )
-    texts = [("alone", "Quill, Troy"), ("joint", "Ada Quill, Quill, Bo, Troy"), ("lower", "quill troy")]
+    texts = [
+        ("alone", "Quill, Troy"), ("joint", "Ada Quill, Quill, Bo, Troy"), ("lower", "quill troy")
+    ]
     linked = linker.link_mentions(
         table(spark, "doc_name STRING, doc_text STRING", texts), encyclopedia, choose
     )

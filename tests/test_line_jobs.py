@@ -1,4 +1,4 @@
-"""The tagging, chunking and dependency jobs on files. The broken lines are made up for the tests."""
+"""The jobs from folder to folder. The broken lines are made up for the tests."""
 
 from pathlib import Path
 
@@ -69,7 +69,11 @@ def test_an_own_tagger_gets_whole_documents_in_order_with_absolute_offsets(spark
     input_dir = write_lines(
         tmp_path / "in",
         [sentence_line(10, "ten", begin=40), sentence_line(7, "No", "e", 5)],
-        [sentence_line(2_000_000_000, "z"), sentence_line(2, "b"), sentence_line(-2_000_000_000, "a")],
+        [
+            sentence_line(2_000_000_000, "z"),
+            sentence_line(2, "b"),
+            sentence_line(-2_000_000_000, "a"),
+        ],
     )
     folders = line_jobs.tag_files(spark, input_dir, str(tmp_path / "out"), load, tag_tasks=2)
     assert read_lines(folders.lines) == [
@@ -100,11 +104,16 @@ def test_dependency_conversion_keeps_ids_without_a_parse(spark, small_corpus, tm
         "5\t(S1 (NP (NN x))",
     ]
     folders = line_jobs.convert_dependency_files(
-        spark, write_lines(tmp_path / "in", lines), str(tmp_path), small_corpus.table("grammar_rules")
+        spark,
+        write_lines(tmp_path / "in", lines),
+        str(tmp_path),
+        small_corpus.table("grammar_rules"),
     )
     expected = ["1\t0 root 1", "1\t2 det 1|3 nsubj 2|0 root 3|3 prep-on 5", "2\t", "3\t"]
     assert read_lines(folders.lines) == expected
-    assert_rows(spark.read.parquet(folders.quarantine).select("sent_id", "reason"), [(5, "bad_tree")])
+    assert_rows(
+        spark.read.parquet(folders.quarantine).select("sent_id", "reason"), [(5, "bad_tree")]
+    )
 
 
 def test_tag_lines_that_do_not_fit_make_no_chunk_input(spark, tmp_path):

@@ -77,16 +77,22 @@ def test_related_articles_are_exactly_the_similar_ones(spark, threshold):
         for b, y in in_sets.items()
         if a < b and min(len(x), len(y)) >= 3 and len(x & y) / len(x | y) >= threshold
     ]
-    found = graph.related_articles(table(spark, "from_title STRING, to_title STRING", edges), threshold)
+    found = graph.related_articles(
+        table(spark, "from_title STRING, to_title STRING", edges), threshold
+    )
     assert_rows(found, expected)
 
 
 def test_the_job_writes_one_escaped_line_per_document(spark, tmp_path):
     (tmp_path / "a").write_bytes(b" The A &\r\nB met Cy.\n")
     (tmp_path / "empty").write_bytes(b"")
-    manifests = write_lines(tmp_path / "manifests", ["one\ta", "none\tempty"], ["one\ta", "x\tgone"])
+    manifests = write_lines(
+        tmp_path / "manifests", ["one\ta", "none\tempty"], ["one\ta", "x\tgone"]
+    )
     encyclopedia = encyclopedia_of(spark, {"A & B": "met [[Cy]]", "Cy": None})
-    folders = linking.link_files(spark, manifests, str(tmp_path), str(tmp_path), encyclopedia, tasks=3)
+    folders = linking.link_files(
+        spark, manifests, str(tmp_path), str(tmp_path), encyclopedia, tasks=3
+    )
     assert read_lines(folders.lines) == [
         "none\t",
         "one\tA &amp; B 4:9 A & B 1.000000000000\tCy 14:16 Cy 0.666666666667",
@@ -111,7 +117,9 @@ def test_relinking_makes_the_store_equal_to_the_new_links(spark, tmp_path):
     texts = table(spark, TEXTS, [("d", "Ada Bo Cy Di")])
     encyclopedia = encyclopedia_of(spark, {"Ada": "", "Bo (poet)": "", "Cy Di": ""})
     new_links = linker.links(texts, encyclopedia)
-    old_links = [("d", 0, 3, "Ada", "Ada", 0.9), ("d", 4, 6, "Bo", "Bo", 0.9), ("d", 7, 9, "Cy", "Cy", 0.9)]
+    old_links = [
+        ("d", 0, 3, "Ada", "Ada", 0.9), ("d", 4, 6, "Bo", "Bo", 0.9), ("d", 7, 9, "Cy", "Cy", 0.9)
+    ]
     store = linking.link_store(spark, str(tmp_path / "links"))
     store.merge(spark.createDataFrame(old_links, new_links.schema))
     assert_rows(

@@ -40,7 +40,8 @@ def test_sentence_files_are_typed_and_bad_lines_quarantined(spark, sentence_dir,
 
 
 def test_the_drop_policy_keeps_no_quarantine(spark, sentence_dir, tmp_path):
-    assert ingest.load_sentence_files(spark, sentence_dir, str(tmp_path), ErrorPolicy.DROP).count() == 2
+    typed = ingest.load_sentence_files(spark, sentence_dir, str(tmp_path), ErrorPolicy.DROP)
+    assert typed.count() == 2
     assert not (tmp_path / "quarantine").exists()
 
 

@@ -10,7 +10,9 @@ from glossmill.session import changed_settings
 from glossmill.sql_definitions import sql_definition
 from tests.support import assert_matches_sql, plan_of
 
-DEFINED = sorted({file.stem for file in Path(glossmill.__file__).parent.rglob("*.sql")} & set(QUERIES))
+DEFINED = sorted(
+    {file.stem for file in Path(glossmill.__file__).parent.rglob("*.sql")} & set(QUERIES)
+)
 
 
 def check(name, corpus):

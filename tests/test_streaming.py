@@ -42,7 +42,8 @@ def encyclopedia(spark):
 
 def test_a_line_is_tagged_once_however_often_and_late_it_comes(small_corpus, deliver, output_dir):
     job = TaggedLines(small_corpus.spark, output_dir, RuleTagger.from_corpus(small_corpus))
-    line, bad = sentence_record(1, "d", "the", (1, 1), 5000), sentence_record(None, "d", "x", (1, 2))
+    line = sentence_record(1, "d", "the", (1, 1), hour=5000)
+    bad = sentence_record(None, "d", "x", (1, 2))
     for rows in ([line, line, bad], [line, bad, sentence_record(1, "d", "7", (2, 1))]):
         job.start(deliver("sentence_records", rows)).awaitTermination()
     assert_rows(job.table.read(), [(1, 1, 1, "DT", "O", "the"), (2, 1, 1, "CD", "NUMBER", "7")])
@@ -51,7 +52,9 @@ def test_a_line_is_tagged_once_however_often_and_late_it_comes(small_corpus, del
 
 def test_a_correction_moves_a_sentence_even_if_the_stream_fails_midway(spark, deliver, output_dir):
     job = DocumentSummaries(spark, output_dir)
-    first = [sentence_record(1, "wrong", "a b c", (1, 1), 1), sentence_record(2, "d", "a", (1, 2), 9)]
+    first = [
+        sentence_record(1, "wrong", "a b c", (1, 1), 1), sentence_record(2, "d", "a", (1, 2), 9)
+    ]
     job.start(deliver("sentence_records", first)).awaitTermination()
 
     later = [sentence_record(1, "d", "a b", (2, 1), 2), sentence_record(2, "stale", "a", (2, 2), 0)]
@@ -62,7 +65,9 @@ def test_a_correction_moves_a_sentence_even_if_the_stream_fails_midway(spark, de
     assert_rows(job.table.read(), [("d", 2, 3, 1, 2, at_hour(9))])
 
 
-def test_a_parse_counts_from_zero_to_48_hours_whichever_side_comes_first(spark, deliver, output_dir):
+def test_a_parse_counts_from_zero_to_48_hours_whichever_side_comes_first(
+    spark, deliver, output_dir
+):
     sentences = [sentence_record(n, "d", "a", (1, n), hour=10) for n in range(4)]
     parses = [
         (sent_id, parse, 1, line_no, at_hour(hour))
@@ -105,7 +110,9 @@ def test_only_a_newer_readable_copy_replaces_links(spark, encyclopedia, deliver,
     assert_rows(job.table.read().drop("modified_at"), expected)
 
 
-def test_weekly_counts_are_not_doubled_by_a_repeated_increment(spark, encyclopedia, deliver, output_dir):
+def test_weekly_counts_are_not_doubled_by_a_repeated_increment(
+    spark, encyclopedia, deliver, output_dir
+):
     class FailingAfterMerge(WeeklyEntityCounts):
         def apply(self, increment, label):
             super().apply(increment, label)
