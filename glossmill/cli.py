@@ -26,6 +26,8 @@ from glossmill.reports import queries as report_queries
 from glossmill.session import build_session
 from glossmill.sources.corpus import Corpus
 from glossmill.sources.quarantine import ErrorPolicy
+from glossmill.sources.record_files import read_batches
+from glossmill.sources.records import TOKENS
 
 QUERIES = {
     name: function
@@ -61,16 +63,26 @@ def _chunk(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _parser_command(spark: SparkSession, options: argparse.Namespace) -> ParserCommand:
+    if options.parser is None:
+        return ParserCommand.dry_run(spark)
+    arguments = shlex.split(options.parser)
+    return ParserCommand(arguments, options.file, options.archive, options.time_limit)
+
+
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send token files through an external parser."""
-    if options.parser:
-        arguments = shlex.split(options.parser)
-        parser = ParserCommand(arguments, options.file, options.archive, options.time_limit)
-    else:
-        parser = ParserCommand.dry_run(spark)
+    parser = _parser_command(spark, options)
     parsing.parse_files(spark, options.input, options.output, parser, options.tasks, options.errors)
 
 
+def _parse_batches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Parse the batch_id=n subfolders of token files that earlier runs have not finished."""
+    job = parsing.ResumableParse(spark, options.output, _parser_command(spark, options))
+    job.run(read_batches(spark, options.input, TOKENS), options.waves)
+    job.summary().groupBy().sum("n_parsed", "n_failed", "n_rejected").show()
+
+
 def _dependencies(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn parse files into typed dependencies."""
     grammar = Corpus(spark, options.corpus).table("grammar_rules") if options.corpus else None
@@ -153,11 +165,13 @@ def _argument_parser() -> argparse.ArgumentParser:
     )
     link.add_argument("--indexes", help="a folder in which to keep the encyclopedia's indexes")
 
-    parse = file_job("parse", _parse)
-    parse.add_argument("--parser", help="the parser's command line (default: the dry-run parser)")
-    parse.add_argument("--file", action="append", default=[], help="a file to ship to every worker")
-    parse.add_argument("--archive", action="append", default=[], help="path#folder to unpack there")
-    parse.add_argument("--time-limit", type=float, default=3600, help="seconds per parser start")
+    parse, parse_batches = file_job("parse", _parse), command("parse-batches", _parse_batches)
+    for job in (parse, parse_batches):
+        job.add_argument("--parser", help="the parser's command line (default: the dry-run parser)")
+        job.add_argument("--file", action="append", default=[], help="a file for every worker")
+        job.add_argument("--archive", action="append", default=[], help="path#folder to unpack")
+        job.add_argument("--time-limit", type=float, default=3600, help="seconds per parser start")
+    parse_batches.add_argument("--waves", type=int, default=10, help="how often to commit")
 
     file_job("dependencies", _dependencies).add_argument(
         "--corpus", help="the folder with grammar_rules (default: the built-in English grammar)"

@@ -32,7 +32,7 @@ def _blocks_of_text(block_words: int) -> Column:
     def describe(blocks: Column) -> Column:
         return F.zip_with(
             arrays.map_with_neighbours(blocks, with_lookahead),
-            F.slice(arrays.piece_boundaries(blocks), 1, F.size(blocks)),
+            F.slice(arrays.piece_boundaries(blocks), 1, F.array_size(blocks)),
             lambda block, begin: F.struct(
                 block.alias("block_text"),
                 begin.alias("block_begin"),

@@ -48,26 +48,20 @@ def once_per_distinct_line(
 ) -> DataFrame:
     """Run `annotate(lines, key)` on the lines of a file, in which a sent_id may repeat.
 
-    Equal lines are counted, annotated once and repeated afterwards. Different lines of one sent_id
-    are told apart by a hash, which, unlike a generated id, is the same when a lost task runs again.
+    Equal lines of a split are counted, annotated once and repeated afterwards, so a flood of copies
+    stays as spread out as it came. The key is a hash of the line and its split, which, unlike a
+    generated id, is the same when a lost task runs again.
     """
     fields = [column for column in lines.columns if column != "sent_id"]
-    distinct = lines.groupBy("sent_id", F.xxhash64(*fields).alias("_variant")).agg(
-        F.count("*").alias("_copies"), *(F.first(field).alias(field) for field in fields)
+    distinct = (
+        lines.withColumn("_variant", F.xxhash64(F.spark_partition_id(), *fields))
+        .groupBy("sent_id", "_variant")
+        .agg(F.count("*").alias("_copies"), *(F.first(field).alias(field) for field in fields))
     )
     if tasks is not None:
         distinct = distinct.repartition(tasks, "sent_id", "_variant")
-    annotated = annotate(distinct, ["sent_id", "_variant", "_copies"])
-    return _repeat(annotated.drop("_variant"), "_copies")
-
-
-def _repeat(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row `copies` times, in portions, as one array could not hold every count."""
-    portion = 2**16
-    remaining = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-portion)))
-    each = F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(portion))))
     return (
-        rows.withColumn("_remaining", remaining)
-        .withColumn("_each", each)
-        .drop(copies, "_remaining", "_each")
+        annotate(distinct, ["sent_id", "_variant", "_copies"])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .drop("_variant", "_copies", "_copy")
     )

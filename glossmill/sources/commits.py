@@ -2,7 +2,7 @@
 
 Every attempt writes into a folder of its own and marks it when it is complete. Readers ignore
 unmarked folders, so a stopped run leaves nothing to clean up and nothing is ever overwritten.
-One writer at a time may use a log.
+Commits are numbered in order only if they are made one after the other.
 """
 
 import re

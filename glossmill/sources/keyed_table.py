@@ -10,7 +10,7 @@ _SNAPSHOT = "snapshot"
 
 
 def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+    return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
 
 class KeyedTable:

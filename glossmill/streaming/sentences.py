@@ -139,7 +139,7 @@ class ParseDeadlines(TableStream):
         self._events.merge(increment.distinct(), label=label)
         history = self._events.matching(increment.select("sent_id"))
         # Going back in time, the earliest parse seen so far is the first one after the line.
-        backwards = [F.desc("written_at"), F.desc("is_parse")]
+        backwards = [F.desc("written_at"), F.desc("is_parse"), *PLACE]
         parse_time = F.when(F.col("is_parse"), F.col("written_at"))
         deadline = F.col("written_at") + F.make_interval(hours=F.lit(self._deadline_hours))
         parsed_at = F.when(F.col("next_parse") <= deadline, F.col("next_parse"))

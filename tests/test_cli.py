@@ -18,6 +18,13 @@ def test_one_job_reads_what_the_other_wrote(run, tmp_path):
     assert read_lines(tmp_path / "deps" / "lines") == ["1\t0 root 1|1 dep 2"]
 
 
+def test_batches_are_parsed_once(run, tmp_path):
+    write_lines(tmp_path / "in" / "batch_id=7", ["1\tHi !"])
+    for _ in range(2):
+        run("parse-batches", tmp_path / "in", tmp_path / "out")
+    assert len(list(tmp_path.glob("out/*/parses/batch=7"))) == 1
+
+
 def test_a_query_is_stored(run, spark, small_corpus, tmp_path):
     run("query", small_corpus.folder, tmp_path, "--name", "quarantine_bad_records")
     result, quarantine = (

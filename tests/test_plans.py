@@ -105,11 +105,12 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert_rows(components, expected)
 
 
-def test_copies_of_a_line_are_annotated_once_and_all_kept(spark):
-    lines = spark.range(70_001).select(F.lit(7).alias("sent_id"), (F.col("id") > 0).alias("common"))
+def test_copies_of_a_line_are_annotated_once_per_split_and_all_kept(spark):
+    ids = spark.range(70_001, numPartitions=3)
+    lines = ids.select(F.lit(7).alias("sent_id"), (F.col("id") > 0).alias("common"))
 
     def annotate(rows, _key):
-        assert rows.count() == 2
+        assert rows.count() == 3 + 1
         return rows
 
     counts = once_per_distinct_line(lines, annotate).groupBy("sent_id", "common").count()

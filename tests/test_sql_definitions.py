@@ -35,6 +35,8 @@ def test_salting_and_slicing_change_no_result(awkward_corpus, as_if_large, name)
     check(name, awkward_corpus)
 
 
-def test_months_are_utc_in_any_session_time_zone(spark, awkward_corpus):
-    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        check("corpus_profile", awkward_corpus)
+@pytest.mark.parametrize("name", ["corpus_profile", "split_documents_to_sentences"])
+def test_time_zone_and_ansi_mode_change_no_result(spark, awkward_corpus, name):
+    unusual = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.ansi.enabled": "false"}
+    with changed_settings(spark, unusual):
+        check(name, awkward_corpus)
