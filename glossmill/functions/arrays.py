@@ -56,6 +56,46 @@ def true_positions(flags: Column) -> Column:
     return F.array_compact(F.transform(flags, lambda flag, at: F.when(flag, at + 1)))
 
 
+def _stretches(
+    positions: Column, n: Column, describe: Callable[[Column, Column], Column]
+) -> Column:
+    """For k from 1 to `n`, `describe(first, final)` of k's places in the sorted positions."""
+
+    def counts_up_to(bounds: Column) -> Column:
+        def until_next(bound: Column, passed: Column) -> Column:
+            return F.array_repeat(passed, F.zeroifnull(F.get(bounds, passed + 1) - bound))
+
+        return F.flatten(F.transform(bounds, until_next))
+
+    counts = bind(F.concat(F.lit([0]), F.sort_array(positions), F.array(n + 1)), counts_up_to)
+    return bind(
+        counts,
+        lambda upto: F.zip_with(
+            F.slice(upto, 1, n),
+            F.slice(upto, 2, n),
+            lambda below, final: describe(below + 1, final),
+        ),
+    )
+
+
+def flags_at(positions: Column, n: Column) -> Column:
+    """`n` booleans that are true at the given positions; the reverse of `true_positions`."""
+    return _stretches(positions, n, lambda first, final: first <= final)
+
+
+def group_by_position(items: Column, field: str, n: Column) -> Column:
+    """For each position from 1 to `n`, the array of the structs whose `field` is that position."""
+    keyed = F.transform(items, lambda item: F.struct(item[field].alias("at"), item.alias("item")))
+
+    def cut(ordered: Column) -> Column:
+        def group(first: Column, final: Column) -> Column:
+            return F.when(first <= final, between(ordered, first, final)).otherwise(F.array())
+
+        return _stretches(ordered[field], n, group)
+
+    return bind(F.sort_array(keyed)["item"], cut)
+
+
 def scan(values: Column | str, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold an array into an INT state and return all states: `initial`, then one per element.
 

@@ -12,7 +12,7 @@ from glossmill.sources.filesystem import FileSystem
 BROADCAST_LIMIT = "spark.glossmill.broadcastLimitBytes"
 ROWS_PER_SALT = "spark.glossmill.rowsPerSalt"
 
-_DEFAULTS = {BROADCAST_LIMIT: 32 * 2**20, ROWS_PER_SALT: 100_000}
+_DEFAULTS = {BROADCAST_LIMIT: 16 * 2**20, ROWS_PER_SALT: 100_000}
 _MAX_HOT_KEYS = 50_000
 _PAIR_ROWS_PER_SALT = 128
 
@@ -57,6 +57,7 @@ def _salted_lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str
 
 
 def _salt_counts(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+    """The keys that need more than one salt, and how many."""
     salts = F.ceil(F.count("*") / rows_per_salt).cast("int")
     return rows.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
 
@@ -64,6 +65,7 @@ def _salt_counts(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFr
 def _join_salted(
     left: DataFrame, right: DataFrame, keys: list[str], salt_counts: DataFrame, how: str
 ) -> DataFrame:
+    """Deal a key's left rows out over its salts, and copy its right rows to each of them."""
     salts = F.coalesce("_salts", F.lit(1))
     dealt = left.join(salt_counts, keys, "left").select(
         *left.columns, F.pmod(F.hash(*left.columns), salts).alias("_salt")

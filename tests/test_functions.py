@@ -52,6 +52,19 @@ def test_scan_gives_every_state_across_its_chunks(spark):
     assert evaluate(spark, running_sums, lists, "ARRAY<INT>") == expected
 
 
+def test_positions_as_flags_and_groups(spark):
+    lists = [[], [3, 1, 3, 0]]
+    flags = evaluate(spark, lambda at: arrays.flags_at(at, F.lit(3)), lists, "ARRAY<INT>")
+    assert flags == [[False, False, False], [True, False, True]]
+
+    def group_sizes(positions):
+        items = F.transform(positions, lambda at: F.struct(at.alias("owner")))
+        groups = arrays.group_by_position(items, "owner", F.lit(3))
+        return F.transform(groups, lambda group: F.size(group))
+
+    assert evaluate(spark, group_sizes, lists, "ARRAY<INT>") == [[0, 0, 0], [1, 0, 2]]
+
+
 def test_only_exactly_one_node_is_a_tree(spark):
     deep, wide = "(A " * 5000 + "x" + ")" * 5000, "(A " + "(B x) " * 20_000 + ")"
     trees = ["(A x)", "(A)", " (A(B x y)|(C |))\n", deep, wide]
