@@ -6,4 +6,5 @@ SELECT sent_id, CASE WHEN t.leaves = s.leaves THEN t.parse ELSE d.parse END AS p
         WHEN t.parse IS NULL THEN 'inserted'
         ELSE 'replaced'
     END AS action
-FROM current_sentences s JOIN dry_run_parses d USING (tokens) LEFT JOIN current_trees t USING (sent_id)
+FROM current_sentences s JOIN dry_run_parses d USING (tokens)
+LEFT JOIN current_trees t USING (sent_id)

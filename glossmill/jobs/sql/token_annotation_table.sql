@@ -6,7 +6,8 @@ WITH tags AS (
     FROM rule_tagged_sentences JOIN chunked_lists USING (pos)
 ), edges AS (
     SELECT sent_id, dep_tok AS tok_idx, gov_tok, relation FROM basic_dependencies
-    WHERE sent_id IN (SELECT sent_id FROM current_sentences JOIN current_trees USING (sent_id, leaves))
+    WHERE sent_id IN (
+        SELECT sent_id FROM current_sentences JOIN current_trees USING (sent_id, leaves))
 ), titles AS (
     SELECT sent_id, tok_idx, arg_min(title, mention_begin) AS title
     FROM align_mentions_to_tokens GROUP BY ALL

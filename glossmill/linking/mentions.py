@@ -154,8 +154,11 @@ class ScannedTexts:
 
     def mentions(self) -> DataFrame:
         """The names taken: doc_name, is_long, char_begin, char_end, surface and name_key."""
+        is_first = F.col("block_no") == 0
+        later_blocks = self._blocks.where(~is_first)
         return (
-            self._blocks.join(self._first_free_tokens(), _BLOCK_KEY, "left")
+            later_blocks.join(self._first_free_tokens(), _BLOCK_KEY, "left")
+            .unionByName(self._blocks.where(is_first), allowMissingColumns=True)
             .select("doc_name", _is_long(), F.inline(_taken_matches()))
             .drop("first_tok", "last_tok")
         )

@@ -1,7 +1,7 @@
 """Weighing the candidate articles of the names in a document.
 
 Evidence is gathered once per document and distinct article, however often a name is repeated, and
-every shuffle has the article or the term in its key, so a long document never meets in one task.
+a long document's rows are shuffled by article or term, so they never meet in one task.
 """
 
 from functools import cached_property
@@ -67,9 +67,11 @@ class CandidateEvidence:
         article_terms, is_long = self.encyclopedia.article_terms, F.col("is_long")
         titles = self.candidates.select(*TITLE_KEY, is_long).distinct()
 
-        with_words = titles.where(~is_long).join(self._vocabulary, ["doc_name", "is_long"])
-        by_arrays = lookup(with_words, article_terms, "title").select(
-            *TITLE_KEY, F.size("terms"), F.size(F.array_intersect("words", "terms"))
+        # Partitioned first, the titles pick up broadcast terms without those being shuffled.
+        by_arrays = (
+            lookup(titles.where(~is_long).repartition("doc_name"), article_terms, "title")
+            .join(self._vocabulary.where(~is_long).drop("is_long"), "doc_name")
+            .select(*TITLE_KEY, F.size("terms"), F.size(F.array_intersect("words", "terms")))
         )
 
         present = self._vocabulary.where(is_long).select(

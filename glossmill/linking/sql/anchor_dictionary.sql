@@ -2,7 +2,8 @@
 WITH uses AS (
     SELECT name_key, to_title AS title FROM page_links
     UNION ALL
-    SELECT lower(array_to_string(regexp_extract_all(split_part(title, '(', 1), '[\p{L}\p{N}]+'), ' ')),
+    SELECT lower(array_to_string(
+            regexp_extract_all(split_part(title, '(', 1), '[\p{L}\p{N}]+'), ' ')),
         article_title
     FROM resolve_redirects
 ), usable AS (

@@ -8,7 +8,8 @@ WITH RECURSIVE degrees AS MATERIALIZED (
     SELECT 0 AS step, title, out_degree, 1 / n AS pagerank FROM degrees
     UNION ALL
     SELECT s.step + 1, title, d.out_degree,
-        0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(d.out_degree = 0, pagerank, 0)) OVER () / n)
+        0.15 / n
+        + 0.85 * (coalesce(received, 0) + sum(if(d.out_degree = 0, pagerank, 0)) OVER () / n)
     FROM steps s JOIN degrees d USING (title)
     LEFT JOIN (
         SELECT to_title AS title, sum(pagerank / out_degree) AS received

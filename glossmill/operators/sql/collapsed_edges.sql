@@ -2,7 +2,8 @@
 -- uses: tree_edges
 WITH prepositions AS (
     SELECT p.* FROM tree_edges p
-    SEMI JOIN tree_edges o ON o.tree_id = p.tree_id AND o.gov_tok = p.dep_tok AND o.relation = 'pobj'
+    SEMI JOIN tree_edges o
+        ON o.tree_id = p.tree_id AND o.gov_tok = p.dep_tok AND o.relation = 'pobj'
     WHERE p.relation = 'prep'
 )
 SELECT e.tree_id, e.dep_tok, coalesce(p.gov_tok, e.gov_tok) AS gov_tok,

@@ -1,7 +1,8 @@
 -- uses: chunk_units
 WITH written AS (
     SELECT *, array_to_string(list_transform(list_zip(tags, words), lambda t:
-        '(' || replace(replace(t[1] || ' ' || t[2], '(', '-LRB-'), ')', '-RRB-') || ')'), ' ') AS run
+        '(' || replace(replace(t[1] || ' ' || t[2], '(', '-LRB-'), ')', '-RRB-') || ')'
+    ), ' ') AS run
     FROM chunk_units
 )
 SELECT sent_id,

@@ -20,7 +20,8 @@ WITH marks AS (
 )
 SELECT n.tree_id, n.node_no, p.node_no AS parent_no, n.depth,
     regexp_extract(n.mark, '^\(([^[:space:]]+)', 1) AS label,
-    CASE WHEN n.is_leaf THEN regexp_replace(n.mark, '^[^[:space:]]+[[:space:]]*|[[:space:]]+$', '', 'g')
+    CASE WHEN n.is_leaf
+        THEN regexp_replace(n.mark, '^[^[:space:]]+[[:space:]]*|[[:space:]]+$', '', 'g')
     END AS word,
     n.n_leaves + (NOT n.is_leaf)::INT AS first_tok, n.last_tok
 FROM openings n

@@ -5,7 +5,8 @@ WITH described AS (
         sent_id IN (SELECT sent_id FROM current_trees) AS parsed
     FROM current_sentences
 )
-SELECT CASE grouping(source, month) WHEN 0 THEN 'month' WHEN 1 THEN 'source' ELSE 'all' END AS grain,
+SELECT
+    CASE grouping(source, month) WHEN 0 THEN 'month' WHEN 1 THEN 'source' ELSE 'all' END AS grain,
     coalesce(source, '*') AS source, coalesce(month, '*') AS written_month,
     count(DISTINCT doc_name) AS n_documents, count(*) AS n_sentences,
     sum(len(types))::BIGINT AS n_tokens, len(list_distinct(flatten(list(types)))) AS n_types,

@@ -2,7 +2,8 @@
 WITH RECURSIVE climbs AS (
     SELECT sent_id, last_tok AS tok, entity_name, last_tok AS reached, []::VARCHAR[] AS relations
     FROM name_spans
-    WHERE sent_id IN (SELECT sent_id FROM current_sentences JOIN current_trees USING (sent_id, leaves))
+    WHERE sent_id IN (
+        SELECT sent_id FROM current_sentences JOIN current_trees USING (sent_id, leaves))
     UNION ALL
     SELECT c.sent_id, tok, entity_name, gov_tok, list_append(relations, relation)
     FROM climbs c JOIN basic_dependencies e ON e.sent_id = c.sent_id AND e.dep_tok = c.reached

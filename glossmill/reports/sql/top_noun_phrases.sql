@@ -1,7 +1,8 @@
 -- uses: chunk_units, current_sentences
 SELECT source, lower(array_to_string(bare, ' ')) AS phrase, count(*) AS n_occurrences,
     count(DISTINCT doc_name) AS n_documents,
-    (row_number() OVER (PARTITION BY source ORDER BY n_occurrences DESC, phrase))::INT AS phrase_rank
+    (row_number() OVER (PARTITION BY source ORDER BY n_occurrences DESC, phrase))::INT
+        AS phrase_rank
 FROM (
     SELECT sent_id, if(tags[1] = 'DT', words[2:], words) AS bare
     FROM chunk_units WHERE phrase_type = 'NP')
