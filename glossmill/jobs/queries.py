@@ -12,7 +12,7 @@ from glossmill.linking.linker import corpus_links
 from glossmill.operators.example_annotators import load_shape_tagger
 from glossmill.operators.external_parser import ParserCommand
 from glossmill.operators.tagging import RuleTagger, tag_fields
-from glossmill.plans.workspace import scratch_folder, write_table
+from glossmill.plans.workspace import publish, scratch_folder
 from glossmill.sources import records
 from glossmill.sources.corpus import Corpus
 from glossmill.sources.record_files import read_records, write_records
@@ -97,7 +97,7 @@ def join_annotation_layers(
     joined = layers.join_layers(
         corpus.sentences(), corpus.chunk_inputs(), corpus.trees(), corpus.table("grammar_rules")
     )
-    return write_table(joined, JobFolders(output_dir or scratch_folder(spark)).table)
+    return publish(joined, output_dir)
 
 
 def token_annotation_table(
@@ -112,4 +112,4 @@ def token_annotation_table(
         corpus.table("grammar_rules"),
         corpus_links(corpus),
     )
-    return write_table(tokens, JobFolders(output_dir or scratch_folder(spark)).table)
+    return publish(tokens, output_dir)

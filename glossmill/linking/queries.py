@@ -1,4 +1,7 @@
-"""Entity linking over a corpus folder. Each function takes (spark, corpus_dir)."""
+"""Entity linking over a corpus folder. Each function takes (spark, corpus_dir).
+
+Stored results go to `output_dir`, or without one to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from glossmill.linking.mentions import ScannedTexts
 from glossmill.linking.scoring import CandidateEvidence
 from glossmill.operators.tokens import token_rows
 from glossmill.plans.joins import lookup
-from glossmill.plans.workspace import materialize
+from glossmill.plans.workspace import materialize, publish
 from glossmill.sources.corpus import Corpus
 
 
@@ -23,20 +26,26 @@ def _evidence(spark: SparkSession, corpus_dir: str) -> CandidateEvidence:
     return evidence
 
 
-def resolve_redirects(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def resolve_redirects(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored title index: each page's article, or whether its chain loops or breaks off."""
-    return _encyclopedia(spark, corpus_dir).titles
+    return publish(_encyclopedia(spark, corpus_dir).titles, output_dir)
 
 
-def page_link_graph(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def page_link_graph(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored edges between articles, with redirects resolved."""
-    return _encyclopedia(spark, corpus_dir).edges
+    return publish(_encyclopedia(spark, corpus_dir).edges, output_dir)
 
 
-def anchor_dictionary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def anchor_dictionary(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored dictionary from names to all articles they may mean, with prior probabilities."""
     encyclopedia = _encyclopedia(spark, corpus_dir)
-    return materialize(encyclopedia.with_prior(encyclopedia.name_uses))
+    return publish(encyclopedia.with_prior(encyclopedia.name_uses), output_dir)
 
 
 def anchor_link_probability(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -44,9 +53,11 @@ def anchor_link_probability(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return names.link_probabilities(_encyclopedia(spark, corpus_dir))
 
 
-def page_term_index(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def page_term_index(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored index of each article's twenty most telling terms."""
-    return materialize(terms.top_terms(_encyclopedia(spark, corpus_dir)))
+    return publish(terms.top_terms(_encyclopedia(spark, corpus_dir)), output_dir)
 
 
 def title_relatedness(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -96,10 +107,13 @@ def candidate_coherence_scores(spark: SparkSession, corpus_dir: str) -> DataFram
     return _evidence(spark, corpus_dir).coherence()
 
 
-def linked_mentions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def linked_mentions(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored table of all mentions with their best article; weak ones stay unlinked."""
     corpus = Corpus(spark, corpus_dir)
-    return materialize(linker.link_mentions(corpus.texts(), Encyclopedia.from_corpus(corpus)))
+    mentions = linker.link_mentions(corpus.texts(), Encyclopedia.from_corpus(corpus))
+    return publish(mentions, output_dir)
 
 
 def collective_linking(spark: SparkSession, corpus_dir: str) -> DataFrame:

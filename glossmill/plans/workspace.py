@@ -71,6 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/table")
 
 
+def publish(rows: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write a result as `table` in `output_dir`, or without one in a scratch folder."""
+    return write_table(rows, f"{output_dir}/table") if output_dir else materialize(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out over all cores; a large one has enough splits and is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

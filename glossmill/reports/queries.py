@@ -10,7 +10,7 @@ from glossmill.operators.dependencies import basic_edges
 from glossmill.operators.entities import name_spans
 from glossmill.operators.tagging import RuleTagger
 from glossmill.operators.word_tags import WordTagger
-from glossmill.plans.workspace import materialize
+from glossmill.plans.workspace import publish
 from glossmill.reports import audits, concordance, entities, evaluation, patterns, statistics
 from glossmill.sources.corpus import Corpus
 from glossmill.sources.records import SENTENCE_KEY
@@ -107,9 +107,11 @@ def grammar_production_counts(spark: SparkSession, corpus_dir: str) -> DataFrame
     return statistics.production_counts(Corpus(spark, corpus_dir).trees())
 
 
-def entity_document_index(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def entity_document_index(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored inverted index from articles to the documents that mention them, best first."""
-    return materialize(entities.document_index(corpus_links(Corpus(spark, corpus_dir))))
+    return publish(entities.document_index(corpus_links(Corpus(spark, corpus_dir))), output_dir)
 
 
 def entity_cooccurrence(spark: SparkSession, corpus_dir: str) -> DataFrame:
