@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.plans.joins import lookup
-from glossmill.plans.workspace import materialize
+from glossmill.plans.workspace import materialize, release
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -50,5 +50,7 @@ def smallest_connected(pairs: DataFrame, first: str, second: str) -> DataFrame:
         )
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        before, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(before, halfway)
     return edges.toDF("node", "component")

@@ -1,7 +1,7 @@
 """Joins on keys that may be very frequent: words, names, titles and documents."""
 
-from functools import reduce
-from operator import and_
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,52 +24,100 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _names(on: str | list[str]) -> list[str]:
+    return [on] if isinstance(on, str) else on
+
+
+class HotKeys:
+    """The values of the `on` columns that have too many `rows` for one task.
+
+    They are counted once, when a join first needs them, from those columns alone. Any number of
+    joins can share them, also under other column names. They steer only how a join is spread, never
+    its result, so a stored table with about the same frequencies will do. Where rows are counted
+    already, `weight` gives that count.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: str | list[str],
+        weight: Column | str | None = None,
+        rows_per_salt: int | None = None,
+    ) -> None:
+        self._rows = rows
+        self._keys = _names(on)
+        self._weight = weight
+        self._rows_per_salt = rows_per_salt
+
+    @cached_property
+    def salts(self) -> DataFrame | None:
+        """The hot keys, each followed by the number of tasks it needs; None if no key is hot.
+
+        Listing only the hottest bounds the broadcast. A key that is left out is still joined, and
+        holds no more than one in `_MAX_HOT_KEYS` of all rows.
+        """
+        n_rows = F.count("*") if self._weight is None else F.sum(self._weight)
+        rows_per_salt = self._rows_per_salt or _setting(self._rows, ROWS_PER_SALT)
+        hottest = (
+            self._rows.groupBy(*self._keys)
+            .agg(F.ceil(n_rows / rows_per_salt).cast("int").alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        found = hottest.toArrow()
+        return self._rows.sparkSession.createDataFrame(found, hottest.schema) if found else None
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    return table if table.inputFiles() else materialize(table)
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table is read from files, and these are within `BROADCAST_LIMIT`."""
+    files, limit = table.inputFiles(), _setting(table, BROADCAST_LIMIT)
+    return bool(files) and FileSystem(table.sparkSession).fit_within(files, limit)
+
+
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be very frequent, to a table with few rows per key.
 
     The table is broadcast if its files are within `BROADCAST_LIMIT`. Beyond that the join is a
-    shuffle in which the frequent keys are salted. `table` must be no larger than the files it is
-    read from: materialize it first if it comes out of a join or an explode.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    shuffle in which the `hot` keys are salted; by default they are counted in the facts. `table`
+    must be no larger than the files it is read from: materialize it first if it comes out of a join
+    or an explode. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    keys = [on] if isinstance(on, str) else on
-    files = table.inputFiles()
-    if not files:
-        table = materialize(table)
-        files = table.inputFiles()
-    if FileSystem(table.sparkSession).fit_within(files, _setting(table, BROADCAST_LIMIT)):
-        return facts.join(F.broadcast(table), keys, how)
-    return _salted_lookup(materialize(facts), table, keys, how)
-
-
-def _salted_lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    keyed = facts.where(has_key)
-    # No more than _MAX_HOT_KEYS keys can each exceed this share, which bounds the broadcast.
-    share = max(_setting(facts, ROWS_PER_SALT), facts.count() // _MAX_HOT_KEYS)
-    hot_keys = F.broadcast(materialize(_salt_counts(keyed, keys, share)))
-    joined = _join_salted(keyed, table, keys, hot_keys, how)
-    if how in ("left", "left_anti"):
-        return joined.unionByName(facts.where(~has_key), allowMissingColumns=True)
-    return joined
-
-
-def _salt_counts(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """The keys that need more than one salt, and how many."""
-    salts = F.ceil(F.count("*") / rows_per_salt).cast("int")
-    return rows.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+    table = _stored(table)
+    if can_broadcast(table):
+        return facts.join(F.broadcast(table), on, how)
+    return _join_salted(facts, table, _names(on), hot or HotKeys(facts, on), how)
+
+
+def even_lookup(
+    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` for facts that have few rows per key, so that nothing is counted or salted."""
+    return facts.join(F.broadcast(table) if can_broadcast(table) else table, on, how)
 
 
 def _join_salted(
-    left: DataFrame, right: DataFrame, keys: list[str], salt_counts: DataFrame, how: str
+    left: DataFrame, right: DataFrame, keys: list[str], hot: HotKeys, how: str
 ) -> DataFrame:
-    """Deal a key's left rows out over its salts, and copy its right rows to each of them."""
+    """Deal a hot key's left rows out over its salts, and copy its right rows to each of them."""
+    if hot.salts is None:
+        return left.join(right.hint("merge"), keys, how)
+    salt_counts = F.broadcast(hot.salts.toDF(*keys, "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(salt_counts, keys, "left").select(
-        *left.columns, F.pmod(F.hash(*left.columns), salts).alias("_salt")
-    )
+    scattered = F.hash(*(name for name, kind in left.dtypes if "map<" not in kind))
+    matches_nothing = reduce(or_, (F.col(key).isNull() for key in keys))
+    salt = F.when(matches_nothing, scattered).otherwise(F.pmod(scattered, salts))
+    dealt = left.join(salt_counts, keys, "left").select(*left.columns, salt.alias("_salt"))
     copied = right.join(salt_counts, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
@@ -82,7 +130,8 @@ def pair_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     A key with many left rows is cut into strips that go to different tasks, so the pairs of one
     huge sentence are produced all over the cluster. `left` is read twice; pass a stored table.
     """
-    return _join_salted(left, right, on, _salt_counts(left, on, _PAIR_ROWS_PER_SALT), "inner")
+    hot = HotKeys(left, on, rows_per_salt=_PAIR_ROWS_PER_SALT)
+    return _join_salted(left, right, on, hot, "inner")
 
 
 def overlap_join(spans: DataFrame, begin: str, end: str, mentions: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ can be read by column, and has a known size for the choice of join.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ _SPLIT_BYTES = 64 * 2**20
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 _written_tables: WeakSet[DataFrame] = WeakSet()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,11 +65,31 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return table
 
 
+def _write_scratch_table(rows: DataFrame, folder: str) -> DataFrame:
+    table = write_table(rows, f"{folder}/table")
+    _scratch_tables[table] = folder
+    return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a table in a scratch folder, unless they are such a table already."""
     if rows in _written_tables:
         return rows
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/table")
+    return _write_scratch_table(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns as a scratch table, and remove the tables it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write_scratch_table(build(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            FileSystem(table.sparkSession).remove_temporary_folder(folder)
 
 
 def publish(rows: DataFrame, output_dir: str | None) -> DataFrame:

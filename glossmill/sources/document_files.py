@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions import text
 from glossmill.plans.workspace import materialize
-from glossmill.sources.filesystem import FileSystem
+from glossmill.sources.filesystem import FileSystem, open_store
 
 _FILE_SCHEMA = "path STRING, content STRING, n_bytes BIGINT, modified_micros BIGINT"
 _BATCH_BYTES = 32 * 2**20
@@ -24,12 +24,6 @@ _PATHS_PER_TASK = 10_000
 _IRREGULAR_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
 
 
-def _open_store(root_uri: str) -> fs.FileSystem:
-    """The files below a URI such as `file:`, `hdfs:`, `s3a:` or `gs:`."""
-    store, base = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(base, store)
-
-
 def _deal_out(paths: DataFrame, n_paths: int) -> DataFrame:
     """A path is a few bytes but much work, so tasks are sized by the number of paths."""
     cores = paths.sparkSession.sparkContext.defaultParallelism
@@ -41,7 +35,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     root_uri = FileSystem(spark).uri(root)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open_store(root_uri)
+        store = open_store(root_uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 entries = [
@@ -88,7 +82,7 @@ def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFra
         }
 
     def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open_store(root_uri)
+        store = open_store(root_uri)
         if store.get_file_info("").type != fs.FileType.Directory:
             raise FileNotFoundError(f"The document folder {root} does not exist.")
         wanted = (path for batch in batches for path in batch["path"].to_pylist())

@@ -3,9 +3,16 @@
 from itertools import accumulate
 from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(root_uri: str) -> fs.FileSystem:
+    """Inside a task, the files below a URI such as `file:`, `hdfs:`, `s3a:` or `gs:`."""
+    store, base = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    return fs.SubTreeFileSystem(base, store)
+
+
 class FileSystem:
     """Access to any store that the session's Hadoop configuration can reach."""
 
@@ -38,12 +45,17 @@ class FileSystem:
         store, path = self._locate(file)
         store.create(path, False).close()
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def make_folder(self, folder: str) -> None:
+        """Create a folder; it must not exist yet."""
         store, path = self._locate(folder)
         if store.exists(path):
             raise FileExistsError(folder)
         store.mkdirs(path)
+
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self.make_folder(folder)
+        store, path = self._locate(folder)
         store.deleteOnExit(path)
 
     def remove_temporary_folder(self, folder: str) -> None:

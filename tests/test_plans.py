@@ -1,6 +1,7 @@
 """The skew-proof plan shapes give what the plain forms give, and do spread the work."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -35,6 +36,14 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffle_keys(rows):
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(rows))
+
+
+def stored_files(rows):
+    return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+
 def test_lookup_broadcasts_a_small_table(skewed, dimension):
     joined = joins.lookup(skewed, dimension, "key")
     assert "BroadcastHashJoin" in plan_of(joined)
@@ -44,15 +53,30 @@ def test_lookup_broadcasts_a_small_table(skewed, dimension):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_salts_hot_keys_beyond_the_limit(as_if_large, skewed, dimension, how):
     joined = joins.lookup(skewed, dimension, "key", how)
-    assert "SortMergeJoin" in plan_of(joined)
+    assert shuffle_keys(joined) and all("_salt" in keys for keys in shuffle_keys(joined))
     assert_rows(joined, rows_of(skewed.join(dimension, "key", how)))
     assert largest_task_share(joined) < 1 / 3
 
 
+def test_lookup_is_a_plain_join_if_no_key_is_hot(as_if_large, skewed):
+    joined = joins.lookup(skewed, skewed.select("n"), "n")
+    assert "_salt" not in plan_of(joined)
+    assert joined.count() == 600
+
+
+def test_hot_keys_are_shared_and_never_change_a_result(as_if_large, spark, skewed, dimension):
+    counts = table(spark, "word STRING, uses INT", [("a", 500), ("unseen", 70)])
+    hot = joins.HotKeys(counts, "word", weight="uses")
+    assert_rows(hot.salts, [("a", 50), ("unseen", 7)])
+    joined = joins.lookup(skewed, dimension, "key", "left", hot)
+    assert_rows(joined, rows_of(skewed.join(dimension, "key", "left")))
+
+
 def test_pair_join_spreads_one_large_group(as_if_large, spark):
     left = table(spark, "key INT, a INT", ((0, n) for n in range(4000)))
     right = table(spark, "key INT, b INT", [(0, 1), (0, 2), (1, 3)])
     pairs = joins.pair_join(left, right, ["key"])
+    assert shuffle_keys(pairs) and all("_salt" in keys for keys in shuffle_keys(pairs))
     assert_rows(pairs, [(0, a, b) for a in range(4000) for b in (1, 2)])
     assert largest_task_share(pairs) < 1 / 3
 
@@ -135,6 +159,22 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark, tmp_path):
     assert not any(folder.exists() for folder in inside)
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    on_the_way = []
+
+    def build():
+        step = workspace.materialize(spark.range(3))
+        on_the_way.extend(stored_files(step))
+        return step
+
+    result = workspace.materialize_result(spark, build)
+    assert result.count() == 3 and not any(file.exists() for file in on_the_way)
+    output = workspace.write_table(result, str(tmp_path / "output"))
+    workspace.release(result, output)
+    assert not any(file.exists() for file in stored_files(result))
+    assert output.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
