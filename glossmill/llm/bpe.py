@@ -11,7 +11,7 @@ import json
 import math
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -123,7 +123,7 @@ class _Encoder:
             add_prefix_space=False, use_regex=settings["pre_tokenizer"].get("use_regex", True)
         )
         self._cuts = harmless_cuts(settings)
-        self._words = words.WordEncoder(lambda new_words: map(self._encode_word, new_words))
+        self._words = words.EncodedWords()
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []
@@ -136,7 +136,8 @@ class _Encoder:
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids, bounds = self._words.encode(words.split(texts, self._cuts))
+        found = words.split(texts, self._cuts)
+        ids, bounds = self._words.encode(found, partial(map, self._encode_word))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
 
 

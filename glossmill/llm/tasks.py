@@ -1,5 +1,6 @@
 """Running Python on a table in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -106,6 +107,8 @@ def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments) ->
     def built() -> T:
         own_copy = shipped.value
         if "built" not in own_copy:
+            # What this worker built for an earlier stage may still be waiting to be freed.
+            gc.collect()
             own_copy["built"] = build(*own_copy["arguments"])
         return own_copy["built"]
 

@@ -95,7 +95,7 @@ class LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = harmless_cuts(json.loads(definition))
-        self._words = words.WordEncoder(self._encode_words)
+        self._words = words.EncodedWords()
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def _encode_words(self, new_words: list[str]) -> Iterator[list[int]]:
@@ -106,5 +106,5 @@ class LibraryEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each non-null text."""
-        ids, bounds = self._words.encode(words.split(texts, self._cuts))
+        ids, bounds = self._words.encode(words.split(texts, self._cuts), self._encode_words)
         return np.split(ids, bounds[1:])[:-1]

@@ -1,17 +1,18 @@
 """Texts as sequences of distinct words, so that costly work is done once per word."""
 
 from collections.abc import Callable, Iterable
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ANY_BYTE = bytes(range(256))
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+_REMEMBERED_BYTES = 48 * 2**20
+_LONGEST_REMEMBERED_WORD = 64
+_MAX_CHUNKS = 256
 
 
 def cut_rule(*pairs: tuple[bytes, bytes]) -> np.ndarray:
@@ -73,24 +74,38 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-class WordEncoder:
-    """Turns words into token ids through `encode_words`, and remembers a bounded number of them."""
+class EncodedWords:
+    """The token ids of the words met so far, up to a bounded number of bytes."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+    def __init__(self) -> None:
+        self._known = self._table(pa.array([], pa.large_string()), [])
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _table(words: pa.Array, encoded: Iterable[list[int]]) -> pa.Table:
+        ids = pa.array(encoded, pa.large_list(pa.uint32()), size=len(words))
+        offsets = ids.offsets.to_numpy() * TOKEN_ID.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.values.to_numpy())]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)
+        return pa.table({"word": words, "ids": packed})
+
+    def encode(
+        self, words: Words, encode_new: Callable[[list[str]], Iterable[list[int]]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
-        if len(self._known) > _REMEMBERED_WORDS:
+        if not len(words.index):
+            return np.empty(0, TOKEN_ID), words.bounds
+        if self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words are among the first to be met, so the older half is the better half.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        distinct = words.distinct_strings()
-        encoded = list(map(self._known.get, distinct))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode_words([distinct[at] for at in new]), strict=True):
-            encoded[at] = np.array(ids, TOKEN_ID).tobytes()
-            if len(distinct[at]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[distinct[at]] = encoded[at]
-        data, bounds = spell(pa.array(encoded, pa.large_binary()), words.index, words.bounds)
+            self._known = self._known.slice(0, len(self._known) // 2)
+        old = self._known.filter(pc.is_in(self._known["word"], words.distinct))
+        unmet = words.distinct.filter(pc.invert(pc.is_in(words.distinct, old["word"])))
+        new = self._table(unmet, encode_new(unmet.to_numpy(zero_copy_only=False).tolist()))
+        is_short = pc.less_equal(pc.binary_length(unmet), _LONGEST_REMEMBERED_WORD)
+        self._known = pa.concat_tables([self._known, new.filter(is_short)])
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+        here = pa.concat_tables([old, new])
+        index = pc.index_in(words.distinct, here["word"]).to_numpy()[words.index]
+        data, bounds = spell(here["ids"].combine_chunks(), index, words.bounds)
         return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
