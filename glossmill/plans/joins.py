@@ -96,7 +96,7 @@ def lookup(
     table = _stored(table)
     if can_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
-    return _join_salted(facts, table, _names(on), hot or HotKeys(facts, on), how)
+    return spread_join(facts, table, on, how, hot)
 
 
 def even_lookup(
@@ -106,10 +106,18 @@ def even_lookup(
     return facts.join(F.broadcast(table) if can_broadcast(table) else table, on, how)
 
 
-def _join_salted(
-    left: DataFrame, right: DataFrame, keys: list[str], hot: HotKeys, how: str
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Deal a hot key's left rows out over its salts, and copy its right rows to each of them."""
+    """A `lookup` that never broadcasts, for a right side that grows in step with the left.
+
+    A hot key's left rows are dealt out over its salts, and its right rows are copied to each.
+    """
+    keys, hot = _names(on), hot or HotKeys(left, on)
     if hot.salts is None:
         return left.join(right.hint("merge"), keys, how)
     salt_counts = F.broadcast(hot.salts.toDF(*keys, "_salts"))
@@ -130,8 +138,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     A key with many left rows is cut into strips that go to different tasks, so the pairs of one
     huge sentence are produced all over the cluster. `left` is read twice; pass a stored table.
     """
-    hot = HotKeys(left, on, rows_per_salt=_PAIR_ROWS_PER_SALT)
-    return _join_salted(left, right, on, hot, "inner")
+    return spread_join(left, right, on, hot=HotKeys(left, on, rows_per_salt=_PAIR_ROWS_PER_SALT))
 
 
 def overlap_join(spans: DataFrame, begin: str, end: str, mentions: DataFrame) -> DataFrame:
