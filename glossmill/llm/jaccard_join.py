@@ -9,8 +9,9 @@
 4. The links, of which no task emits more than it has sets, are closed into components.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from glossmill.llm import tasks
 from glossmill.llm.keepers import one_per_group, text_digest
-from glossmill.llm.set_trie import spanning_links
+from glossmill.llm.set_trie import SetTrie, Wanted, spanning_links
 from glossmill.llm.shingles import ordered_sets
 from glossmill.plans.components import smallest_connected
 from glossmill.plans.joins import HotKeys, even_lookup, lookup
@@ -29,8 +30,7 @@ from glossmill.plans.ordering import first_row
 from glossmill.plans.workspace import materialize, materialize_result
 
 _TILE = ["leader", "row", "column"]
-_LINK_SCHEMA = "one BIGINT, other BIGINT"
-_LINKS_PER_BATCH = 2**16
+_ROWS_PER_BATCH = 2**16
 _SLICE_SHINGLES = 2**21
 _BYTES_PER_ROW = 64
 
@@ -43,6 +43,29 @@ def _each(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_parts) - 1))
 
 
+def _map_tiles(
+    tiles: DataFrame, columns: list[str], join: Callable[[list[tuple]], Iterable[tuple]], ddl: str
+) -> DataFrame:
+    """What `join` yields for each tile's rows of (elements, size, *columns), in a fixed order."""
+    schema = tasks.arrow_schema(ddl)
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = tasks.tuples_of(tasks.blocks(batches, "shared"))
+        for _, tile in groupby(rows, itemgetter(0, 1, 2)):
+            yield from join([(np.frombuffer(row[3], np.uint64), *row[4:]) for row in tile])
+
+    def join_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in tasks.bundles(results(batches), lambda _: 1, _ROWS_PER_BATCH):
+            yield tasks.batch_of(some, schema)
+
+    return (
+        tiles.select(*_TILE, "shared", "size", *columns)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, columns[0])
+        .mapInArrow(join_all, ddl)
+    )
+
+
 class _Join:
     """The stored steps of one join."""
 
@@ -108,27 +131,8 @@ class _Join:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Pairs of labels that connect the similar sets of each tile."""
-        threshold, schema = self._threshold, tasks.arrow_schema(_LINK_SCHEMA)
-
-        def links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            rows = tasks.tuples_of(tasks.blocks(batches, "shared"))
-            for _, tile in groupby(rows, itemgetter(0, 1, 2)):
-                sets = (
-                    (label, np.frombuffer(shared, np.uint64), size)
-                    for *_, label, size, shared in tile
-                )
-                yield from spanning_links(sets, threshold)
-
-        def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in tasks.bundles(links(batches), lambda _: 1, _LINKS_PER_BATCH):
-                yield tasks.batch_of(some, schema)
-
-        return (
-            tiles.select(*_TILE, "label", "size", "shared")
-            .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE, "label")
-            .mapInArrow(join, _LINK_SCHEMA)
-        )
+        join = partial(spanning_links, threshold=self._threshold)
+        return _map_tiles(tiles, ["label"], join, "one BIGINT, other BIGINT")
 
     def _slices(self) -> DataFrame:
         n_deals = F.least("n_slices", F.lit(2))
@@ -160,8 +164,39 @@ class _Join:
         guests = members.where(is_outside).select("*", _hashed("n_rows"), _each("n_slices"))
         return hosts.union(guests).toDF(*members.columns, "row", "column")
 
+    def link_counts(self) -> DataFrame:
+        """Per linked node, n_similar: the rows that have another text which links with it."""
+        threshold = self._threshold
+
+        def count(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+            trie, hosts = SetTrie(threshold), [row for row in rows if row[-1]]
+            for elements, size, *_ in hosts:
+                trie.insert(elements, size)
+            for elements, size, node, _, circles, leader, is_host in rows:
+                similar = () if is_host else trie.search(elements, size, Wanted())
+                # Two sets may meet in several circles; they count in the first.
+                yield node, sum(
+                    n_rows
+                    for other, n_rows, others_circles in (hosts[at][2:5] for at in similar)
+                    if other != node and min({*circles} & {*others_circles}) == leader
+                )
+
+        copies = self.rows.groupBy("digest").count().join(self._sets, "digest")
+        circles = self._members.groupBy("node").agg(F.collect_list("leader").alias("circles"))
+        described = circles.join(copies.select("node", "count"), "node").join(self._members, "node")
+        members = self._with_sets(materialize(described))
+        own, each = _hashed("n_slices"), _each("n_slices")
+        tiles = (
+            members.select("*", each, own, F.lit(True))
+            .union(members.select("*", own, each, F.lit(False)))
+            .toDF(*members.columns, "row", "column", "is_host")
+        )
+        columns = ["node", "count", "circles", "leader", "is_host"]
+        counts = _map_tiles(tiles, columns, count, "node BIGINT, n BIGINT")
+        return counts.groupBy("node").agg(F.sum("n").alias("n_similar"))
+
     def texts(self) -> DataFrame:
-        """digest and size of every distinct text, and a `label` that its component shares."""
+        """node, digest and size of each distinct text, and the `label` of its component."""
         components = smallest_connected(self._links(self._slices()), "one", "other")
         tiles = self._remaining_tiles(components)
         if tiles is not None:
@@ -175,12 +210,20 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_rows(docs: DataFrame, n_words: int, threshold: float, slice_sets: int) -> DataFrame:
-    """Every row's doc_id, digest, size and component `label`, as a stored table."""
+def _grouped_rows(docs: DataFrame, *settings, count_links: bool = False) -> DataFrame:
+    """Every row's doc_id, digest, size, component `label` and perhaps n_links, as a table."""
 
     def build() -> DataFrame:
-        join = _Join(docs, n_words, threshold, slice_sets)
-        return lookup(join.rows, join.texts(), "digest").select("doc_id", "digest", "size", "label")
+        join = _Join(docs, *settings)
+        texts = join.texts()
+        if count_links:
+            n_links = F.when(F.col("size") > 0, F.col("count") - 1 + F.zeroifnull("n_similar"))
+            texts = (
+                texts.join(join.link_counts(), "node", "left")
+                .join(join.rows.groupBy("digest").count(), "digest")
+                .select(*texts.columns, F.zeroifnull(n_links).alias("n_links"))
+            )
+        return lookup(join.rows.drop("n_bytes"), materialize(texts).drop("node"), "digest")
 
     return materialize_result(docs.sparkSession, build)
 
@@ -196,7 +239,11 @@ def _shared_components(rows: DataFrame) -> DataFrame:
 
 
 def similar_components(
-    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, slice_sets: int = 128
+    docs: DataFrame,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    slice_sets: int = 128,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_shingles, component_id and component_size.
 
@@ -204,12 +251,14 @@ def similar_components(
     of `n_words` words, or all its words as one if it has fewer. Two rows link if their sets have a
     similarity of `threshold` or more, and component_id is the smallest doc_id that links lead to.
     No candidate is sampled or capped; `slice_sets` bounds the sets in one tree, not the result.
+    `count_links` adds n_links, the number of rows that each links with directly. Still no pair is
+    emitted, but each is visited, which takes quadratic time in a crowd of different near copies.
 
     A text that is null or has no words links with nothing, and one of any length counts whole.
     Every row is returned, also with a repeated or null doc_id; a component without any id has a
     null component_id. Other columns are ignored, and no rows give no rows.
     """
-    rows = _grouped_rows(docs, n_words, threshold, slice_sets)
+    rows = _grouped_rows(docs, n_words, threshold, slice_sets, count_links=count_links)
     shared = _shared_components(rows)
     is_alone = F.col("n_members").isNull()
     return lookup(rows, shared, "label", "left", HotKeys(shared, "label", "n_members")).select(
@@ -217,6 +266,7 @@ def similar_components(
         F.col("size").alias("n_shingles"),
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("component_id"),
         F.coalesce("n_members", F.lit(1)).alias("component_size"),
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -226,5 +276,7 @@ def drop_near_copies(
     """Of each of the `similar_components`, one row with the smallest doc_id, unchanged."""
     rows = _grouped_rows(docs, n_words, threshold, slice_sets)
     texts = rows.groupBy("label", "digest").agg(F.count("*").alias("n_rows"))
-    groups = lookup(texts, _shared_components(rows), "label").withColumnRenamed("label", "group_key")
-    return one_per_group(docs, {"digest": text_digest()}, materialize(groups.drop("n_members")))
+    groups = lookup(texts, _shared_components(rows), "label").select(
+        "digest", "n_rows", F.col("label").alias("group_key"), "keep_id"
+    )
+    return one_per_group(docs, {"digest": text_digest()}, materialize(groups))

@@ -92,9 +92,9 @@ class Wanted:
 
 
 def spanning_links(
-    sets: Iterable[tuple[Hashable, np.ndarray, int]], threshold: Fraction
+    sets: Iterable[tuple[np.ndarray, int, Hashable]], threshold: Fraction
 ) -> Iterator[tuple[Hashable, Hashable]]:
-    """Just enough pairs of labels to connect every two similar sets of (label, elements, size).
+    """Just enough pairs of labels to connect every two similar sets of (elements, size, label).
 
     Sets with the same label count as connected already. A search passes over whatever its set is
     connected with by then, so a crowd of near copies costs about one path for each of them.
@@ -106,7 +106,7 @@ def spanning_links(
             label = parent[label]
         return label
 
-    for number, (label, elements, size) in enumerate(sets):
+    for number, (elements, size, label) in enumerate(sets):
         own = root(label)
         members[own] = members.get(own, 0) | 1 << number
         wanted = Wanted(~members[own])

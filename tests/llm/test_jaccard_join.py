@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -28,13 +29,14 @@ def are_similar(one, other, threshold=THRESHOLD):
 
 def components_by_hand(rows, n_words=5, threshold=THRESHOLD):
     sets = [shingles(text, n_words) for _, text in rows]
-    labels = list(range(len(rows)))
+    labels, n_links = list(range(len(rows))), Counter()
     for a, b in combinations(range(len(rows)), 2):
-        if labels[a] != labels[b] and are_similar(sets[a], sets[b], threshold):
+        if are_similar(sets[a], sets[b], threshold):
+            n_links.update((a, b))
             labels = [labels[a] if label == labels[b] else label for label in labels]
-    for (doc_id, _), own, label in zip(rows, sets, labels):
-        ids = [row[0] for row, other in zip(rows, labels) if other == label]
-        yield doc_id, len(own), min(set(ids) - {None}, default=None), len(ids)
+    for at, (doc_id, _) in enumerate(rows):
+        ids = [row[0] for row, label in zip(rows, labels) if label == labels[at]]
+        yield doc_id, len(sets[at]), min(set(ids) - {None}, default=None), len(ids), n_links[at]
 
 
 def edited_copies(seed, n_copies, n_words):
@@ -63,7 +65,7 @@ def test_a_search_finds_exactly_the_similar_sets():
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
     trie = set_trie.SetTrie(THRESHOLD)
     monkeypatch.setattr(set_trie, "SetTrie", lambda _: trie)
-    crowd = [(n, np.array([*range(100), 100 + n]), 101) for n in range(500)]
+    crowd = [(np.array([*range(100), 100 + n]), 101, n) for n in range(500)]
     assert list(set_trie.spanning_links(crowd, THRESHOLD)) == [(n, 0) for n in range(1, 500)]
     assert trie.n_visits <= 2 * 500
 
@@ -72,7 +74,8 @@ def test_awkward_rows_and_similarities_at_the_threshold(spark):
     texts = ["a b c d e f g h i", "a b c d e f g h", "k l m n o p q r", "k l m n o p q"]
     texts += ["Two\x0bWORDS", " two words\r\n", "two\xa0words", "É", "é", "a b c d e", "x " * 50]
     rows = [*AWKWARD_ROWS, *enumerate(texts, 100), (None, "x x x x x"), (None, None)]
-    assert_rows(similar_components(documents(spark, rows)), components_by_hand(rows))
+    found = similar_components(documents(spark, rows), count_links=True)
+    assert_rows(found, components_by_hand(rows))
 
 
 @pytest.mark.parametrize("n_words, threshold", [(5, THRESHOLD), (2, Fraction(9, 10))])
@@ -84,7 +87,8 @@ def test_sliced_circles_lose_no_link(spark, monkeypatch, request, n_words, thres
     texts = [*edited_copies(1, 150, 70), *edited_copies(2, 30, 200)]
     texts += [f"{passage} {prose(n, n)}" for n in range(3, 40)]
     rows = list(enumerate(random.Random(3).sample(texts, len(texts))))
-    found = similar_components(documents(spark, rows), n_words, float(threshold), slice_sets=4)
+    docs = documents(spark, rows)
+    found = similar_components(docs, n_words, float(threshold), slice_sets=4, count_links=True)
     assert_rows(found, components_by_hand(rows, n_words, threshold))
 
 
