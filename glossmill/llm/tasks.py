@@ -39,6 +39,12 @@ def parts_needed(rows: DataFrame, size: Column | str, part_size: int) -> int:
     return -(-total // part_size)
 
 
+def _return_unused_memory() -> None:
+    """Workers outlive their tasks, and Arrow and NumPy would each hold on to their own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_SIZE
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +53,7 @@ def blocks(
     A row is never cut: a block may exceed the size by its last row.
     """
     for batch in filter(len, batches):
+        _return_unused_memory()
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         sizes = measure(batch[column]).fill_null(0).to_numpy()
         numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
@@ -109,6 +116,7 @@ def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments) ->
         if "built" not in own_copy:
             # What this worker built for an earlier stage may still be waiting to be freed.
             gc.collect()
+            _return_unused_memory()
             own_copy["built"] = build(*own_copy["arguments"])
         return own_copy["built"]
 
