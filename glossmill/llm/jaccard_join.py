@@ -25,7 +25,7 @@ from glossmill.llm.keepers import one_per_group, text_digest
 from glossmill.llm.set_trie import SetTrie, Wanted, spanning_links
 from glossmill.llm.shingles import ordered_sets
 from glossmill.plans.components import smallest_connected
-from glossmill.plans.joins import HotKeys, even_lookup, lookup
+from glossmill.plans.joins import HotKeys, even_lookup, lookup, spread_join
 from glossmill.plans.ordering import first_row
 from glossmill.plans.workspace import materialize, materialize_result
 
@@ -115,7 +115,7 @@ class _Join:
             .where(F.col("leader").isNotNull() & (F.col("n_sets") > 1))
         )
         members = materialize(
-            lookup(entries, leaders, "shingle", hot=HotKeys(leaders, "shingle", "n_sets"))
+            spread_join(entries, leaders, "shingle", hot=HotKeys(leaders, "shingle", "n_sets"))
             .where((size >= F.col("least_size")) & suffices_for(F.col("least_size")))
             .select("leader", "node", size)
             .distinct()
@@ -201,7 +201,7 @@ class _Join:
         tiles = self._remaining_tiles(components)
         if tiles is not None:
             components = smallest_connected(self._links(tiles).union(components), "one", "other")
-        return materialize(_labelled(self._sets.select("node", "digest", "size"), components))
+        return _labelled(self._sets.select("node", "digest", "size"), components)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def _grouped_rows(docs: DataFrame, *settings, count_links: bool = False) -> Data
                 .join(join.rows.groupBy("digest").count(), "digest")
                 .select(*texts.columns, F.zeroifnull(n_links).alias("n_links"))
             )
-        return lookup(join.rows.drop("n_bytes"), materialize(texts).drop("node"), "digest")
+        return spread_join(join.rows.drop("n_bytes"), texts.drop("node"), "digest")
 
     return materialize_result(docs.sparkSession, build)
 
