@@ -6,7 +6,6 @@ All chat turns here are made up for the tests.
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from glossmill.llm.chat_template import ChatTemplate
 from glossmill.llm.reply_trees import as_reply_chains, format_reply_trees
