@@ -7,7 +7,7 @@ from glossmill.jobs.folders import JobFolders
 from glossmill.operators.word_tags import WordTagger
 from glossmill.plans.workspace import materialize, scratch_scope
 from glossmill.sources import records
-from glossmill.sources.keyed_table import KeyedTable
+from glossmill.sources.keyed_table import ID_BUCKET_WIDTH, KeyedTable
 from glossmill.sources.quarantine import quarantine_table, rejected_records
 
 _SCHEMA = (
@@ -21,7 +21,9 @@ class SentenceStore:
 
     def __init__(self, spark: SparkSession, folder: str, tagger: WordTagger) -> None:
         folders = JobFolders(folder)
-        self.sentences = KeyedTable(spark, folders.table, _SCHEMA, records.SENTENCE_KEY)
+        self.sentences = KeyedTable(
+            spark, folders.table, _SCHEMA, records.SENTENCE_KEY, ID_BUCKET_WIDTH
+        )
         self.quarantine = quarantine_table(spark, folders.quarantine)
         self._tagger = tagger
 

@@ -1,23 +1,42 @@
 """A Parquet table that takes upserts and removals at the cost of the changed rows alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossmill.plans.ordering import newest_row
-from glossmill.sources.commits import Commit, CommitLog, read_parquet
+from glossmill.sources.commits import CommitLog
+
+ID_BUCKET_WIDTH = 1024
 
 _SNAPSHOT = "snapshot"
+_N_BUCKETS = 2**16
+_MAX_BUCKET_RANGES = 64
 
 
 def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
 
+def _covering(buckets: list[int]) -> str:
+    """A filter that Parquet can check against its statistics: ranges parted at the widest gaps."""
+    widest_first = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])
+    gaps = sorted(widest_first[: _MAX_BUCKET_RANGES - 1])
+    edges = [*buckets[:1], *(edge for gap in gaps for edge in gap), *buckets[-1:]]
+    ranges = map("_bucket >= {} AND _bucket <= {}".format, edges[::2], edges[1::2])
+    return " OR ".join(ranges) or "false"
+
+
 class KeyedTable:
     """One row per key. Each merge commits a folder of changes, and a key's latest change counts.
 
-    After `snapshot_every` merges the table is written out whole, and readers start from there.
-    Folders before the latest snapshot are no longer read and may be removed by their owner.
+    Files are sorted by a bucket of the first key column, so a lookup reads only the pages of its
+    buckets. A bucket is a hash of that column, or for a number `bucket_width` neighbouring values.
+
+    After `snapshot_every` merges the table is written out whole, which opens the next numbered
+    generation. Only the last two generations are ever listed; older ones may be removed by their
+    owner, all but the snapshots' commit markers.
     """
 
     def __init__(
@@ -26,30 +45,47 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: list[str],
+        bucket_width: int | None = None,
         snapshot_every: int = 64,
     ) -> None:
-        self._log = CommitLog(spark, folder)
-        self._schema = f"{schema}, _removed BOOLEAN, _commit BIGINT"
+        self._spark = spark
+        self._folder = folder
+        self._schema = f"{schema}, _removed BOOLEAN, _commit BIGINT, _bucket INT"
         self._key = key
+        self._bucket_width = bucket_width
         self._snapshot_every = snapshot_every
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.label == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        self._generation = 0
+
+    def _log_of(self, generation: int) -> CommitLog:
+        return CommitLog(self._spark, f"{self._folder}/{generation:08d}")
+
+    def _log(self) -> CommitLog:
+        """The latest generation, found by doubling steps from the last one known."""
+        step = 1
+        while step:
+            if self._log_of(self._generation + step).find(_SNAPSHOT):
+                self._generation, step = self._generation + step, 2 * step
+            else:
+                step //= 2
+        return self._log_of(self._generation)
+
+    def _bucket(self) -> Column:
+        leading, width = F.col(self._key[0]), self._bucket_width
+        number = F.floor(leading / width) if width else F.xxhash64(leading)
+        return F.pmod(F.zeroifnull(number), F.lit(_N_BUCKETS)).cast("int")
 
     def _changes(self) -> DataFrame:
-        folders = [f"{commit.folder}/rows" for commit in self._live_commits()]
-        return read_parquet(self._log.spark, folders, self._schema)
+        return self._log().read("rows", self._schema)
 
     def _settle(self, changes: DataFrame) -> DataFrame:
         latest = newest_row(changes, self._key, ["_commit"])
-        return latest.where(~F.col("_removed")).drop("_removed", "_commit")
+        return latest.where(~F.col("_removed")).drop("_removed", "_commit", "_bucket")
 
-    def _write(self, label: str, changes: DataFrame) -> None:
-        with self._log.commit(label) as commit:
-            stamped = changes.withColumn("_commit", F.lit(commit.number).cast("long"))
-            stamped.sortWithinPartitions(self._key[0]).write.parquet(f"{commit.folder}/rows")
+    def _write(self, log: CommitLog, label: str, changes: DataFrame) -> None:
+        with log.commit(label) as commit:
+            stamps = {"_commit": F.lit(commit.number).cast("long"), "_bucket": self._bucket()}
+            in_order = changes.withColumns(stamps).sortWithinPartitions("_bucket", self._key[0])
+            in_order.write.parquet(f"{commit.folder}/rows")
 
     def read(self) -> DataFrame:
         """The table as of now; later merges do not change the returned DataFrame."""
@@ -58,12 +94,12 @@ class KeyedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal some row of `wanted` in its columns.
 
-        Files are sorted by the first key column; if `wanted` has it, only its range is read.
+        If `wanted` has the first key column, only the buckets of its values are read.
         """
-        changes, leading = self._changes(), self._key[0]
-        if leading in wanted.columns:
-            lowest, highest = (wanted.select(bound(leading)).scalar() for bound in (F.min, F.max))
-            changes = changes.where(F.col(leading).between(lowest, highest))
+        changes = self._changes()
+        if self._key[0] in wanted.columns:
+            buckets = wanted.select(self._bucket()).distinct().collect()
+            changes = changes.where(_covering(sorted(bucket for (bucket,) in buckets)))
         touched = _among(changes, wanted)
         if set(wanted.columns) <= set(self._key):
             return self._settle(touched)
@@ -81,15 +117,15 @@ class KeyedTable:
         )
 
     def has_merged(self, label: str) -> bool:
-        """Whether a merge with this label was completed."""
-        return self._log.find(label) is not None
+        """Whether a merge with this label was completed in this generation or the one before."""
+        return bool(self._log().find(label) or self._log_of(self._generation - 1).find(label))
 
     def merge(
         self, upserts: DataFrame, removals: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Apply upserts and remove keys, all or nothing. A key may occur once across both.
 
-        A merge with a `label` happens once: repeating it under the same label does nothing.
+        A merge with a `label` does nothing if it is repeated within `snapshot_every` merges.
         """
         if label is not None and self.has_merged(label):
             return
@@ -97,7 +133,9 @@ class KeyedTable:
         if removals is not None:
             removed = removals.select(*self._key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._write(label or "merge", changes)
-        if len(self._live_commits()) > self._snapshot_every:
-            by_range = self.read().repartitionByRange(*self._key)
-            self._write(_SNAPSHOT, by_range.withColumn("_removed", F.lit(False)))
+        log = self._log()
+        self._write(log, label or "merge", changes)
+        if len(log.commits()) > self._snapshot_every:
+            whole = self.read().withColumn("_removed", F.lit(False))
+            by_bucket = whole.repartitionByRange(self._bucket(), *self._key)
+            self._write(self._log_of(self._generation + 1), _SNAPSHOT, by_bucket)

@@ -59,4 +59,4 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = (
         "feed STRING, batch_id BIGINT, line_no BIGINT, sent_id BIGINT, reason STRING, line STRING"
     )
-    return KeyedTable(spark, folder, schema, ["feed", *PLACE])
+    return KeyedTable(spark, folder, schema, [*PLACE, "feed"])

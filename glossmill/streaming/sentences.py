@@ -13,11 +13,14 @@ from glossmill.plans.ordering import min_before, newest_row
 from glossmill.plans.workspace import materialize
 from glossmill.session import changed_settings
 from glossmill.sources import records
-from glossmill.sources.keyed_table import KeyedTable
+from glossmill.sources.keyed_table import ID_BUCKET_WIDTH, KeyedTable
 from glossmill.sources.quarantine import quarantine_table, rejected_records
 from glossmill.sources.records import PLACE, SENTENCE_KEY, VERSION
 from glossmill.streaming.base import TableStream
 
+_FACT = ["id_range", "sent_id"]
+_PART = ["doc_name", "id_range"]
+
 
 class TaggedLines(TableStream):
     """The tags of every well-formed sentence line, once however often the line arrives."""
@@ -50,7 +53,8 @@ class DocumentSummaries(TableStream):
     """A summary of each document's current sentences.
 
     A correction can shorten a document or move a sentence out of it, which running totals cannot
-    undo. So a few facts per sentence are kept, and the documents they touch are summed up anew.
+    undo. So a few facts per sentence are kept, and a partial summary per document and range of ids.
+    An increment sums up only the ranges that it touches, however long their documents are.
     """
 
     schema = (
@@ -62,10 +66,12 @@ class DocumentSummaries(TableStream):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         facts = (
-            "sent_id BIGINT, doc_name STRING, n_tokens INT, written_at TIMESTAMP, "
+            "id_range BIGINT, sent_id BIGINT, doc_name STRING, n_tokens INT, written_at TIMESTAMP, "
             "batch_id BIGINT, line_no BIGINT, former_doc_name STRING"
         )
-        self._sentences = KeyedTable(spark, f"{output_dir}/sentences", facts, SENTENCE_KEY)
+        self._sentences = KeyedTable(spark, f"{output_dir}/sentences", facts, _FACT, bucket_width=1)
+        parts = f"id_range BIGINT, {self.schema}"
+        self._parts = KeyedTable(spark, f"{output_dir}/parts", parts, _PART)
 
     def start(self, sentence_records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume summarising a stream of sentence records."""
@@ -75,32 +81,44 @@ class DocumentSummaries(TableStream):
         return self._start(facts, interval)
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        ids = increment.select("sent_id")
-        arrived = newest_row(increment, SENTENCE_KEY, VERSION)
+        id_range = F.expr(f"sent_id DIV {ID_BUCKET_WIDTH}")
+        arrived = newest_row(increment, SENTENCE_KEY, VERSION).withColumn("id_range", id_range)
+        ids = increment.select(id_range.alias("id_range"), "sent_id")
         # The former document is stored with the sentence, so it is still known after a failure.
-        former = self._sentences.matching(ids).select(
-            "sent_id", F.col("doc_name").alias("former_doc_name")
+        stored = self._sentences.matching(ids).select(
+            "sent_id", F.col("doc_name").alias("former_doc_name"), F.struct(*VERSION).alias("old")
         )
-        changed = self._sentences.newer(arrived, VERSION).join(former, "sent_id", "left")
+        is_newer = F.col("old").isNull() | (F.struct(*VERSION) > F.col("old"))
+        changed = arrived.join(stored, "sent_id", "left").where(is_newer).drop("old")
         self._sentences.merge(changed, label=label)
 
+        nearby = materialize(self._sentences.matching(ids.select("id_range")))
         both_names = F.explode(F.array_compact(F.array("doc_name", "former_doc_name")))
-        touched = materialize(
-            self._sentences.matching(ids).select(both_names.alias("doc_name")).distinct()
+        own = nearby.join(ids, _FACT, "left_semi")
+        touched = materialize(own.select(both_names.alias("doc_name"), "id_range").distinct())
+        singles = nearby.join(touched, _PART, "left_semi").withColumns(
+            {
+                "n_sentences": F.lit(1),
+                "first_sent_id": F.col("sent_id"),
+                "last_sent_id": F.col("sent_id"),
+                "last_written_at": F.col("written_at"),
+            }
         )
-        summaries = (
-            self._sentences.matching(touched)
-            .groupBy("doc_name")
-            .agg(
-                F.count("*").alias("n_sentences"),
-                F.sum("n_tokens").alias("n_tokens"),
-                F.min("sent_id").alias("first_sent_id"),
-                F.max("sent_id").alias("last_sent_id"),
-                F.max("written_at").alias("last_written_at"),
-            )
+        self._sum_up(self._parts, singles, touched, label)
+        documents = touched.select("doc_name").distinct()
+        self._sum_up(self.table, self._parts.matching(documents), documents, label)
+
+    @staticmethod
+    def _sum_up(table: KeyedTable, parts: DataFrame, touched: DataFrame, label: str) -> None:
+        """Replace the rows of the `touched` keys by the sums of their parts, if any are left."""
+        sums = parts.groupBy(*touched.columns).agg(
+            F.sum("n_sentences").alias("n_sentences"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.min("first_sent_id").alias("first_sent_id"),
+            F.max("last_sent_id").alias("last_sent_id"),
+            F.max("last_written_at").alias("last_written_at"),
         )
-        summaries = materialize(summaries)
-        self.table.merge(summaries, touched.join(summaries, "doc_name", "left_anti"), label)
+        table.merge(sums, touched.join(parts, touched.columns, "left_anti"), label)
 
 
 class ParseDeadlines(TableStream):
@@ -119,7 +137,7 @@ class ParseDeadlines(TableStream):
             "batch_id BIGINT, line_no BIGINT, written_at TIMESTAMP"
         )
         self._events = KeyedTable(
-            spark, f"{output_dir}/events", events, ["sent_id", "is_parse", *PLACE]
+            spark, f"{output_dir}/events", events, ["sent_id", "is_parse", *PLACE], ID_BUCKET_WIDTH
         )
         self._deadline_hours = deadline_hours
 
