@@ -1,5 +1,7 @@
 """Jobs around an external parser: a plain run, a resumable run, and a backfill."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from glossmill.plans.joins import lookup
 from glossmill.plans.workspace import materialize, scratch_scope
 from glossmill.sources import records
 from glossmill.sources.commits import CommitLog
-from glossmill.sources.keyed_table import KeyedTable
+from glossmill.sources.keyed_table import ID_BUCKET_WIDTH, KeyedTable
 from glossmill.sources.quarantine import ErrorPolicy, failed_records, set_aside
 from glossmill.sources.record_files import read_records, write_records
 
@@ -67,14 +69,17 @@ class ResumableParse:
         cuts = pending.agg(
             F.percentile_approx("batch_id", [n / waves for n in range(1, waves + 1)])
         ).first()[0]
-        done = F.lit(False)
-        for last_batch in sorted(set(cuts or []))[:stop_after]:
+        # The cuts are approximate, so the last wave is open-ended and takes whatever is left.
+        ends = [F.col("batch_id") <= cut for cut in sorted(set(cuts or []))]
+        bounds = [F.lit(False), *ends[:-1], F.lit(True)] if ends else []
+        for done, within in list(pairwise(bounds))[:stop_after]:
             # A range of ids lets the scan skip the files of all other waves.
-            in_wave = ~done & (F.col("batch_id") <= last_batch)
             with scratch_scope(self.log.spark), self.log.commit("wave") as commit:
-                wave = lookup(lines.where(in_wave), pending, "batch_id", "left_semi")
+                wave = lookup(lines.where(~done & within), pending, "batch_id", "left_semi")
                 self.write_wave(wave, commit.folder)
-            done = F.col("batch_id") <= last_batch
+        if stop_after is None:
+            if left := pending.join(self.finished_batches(), "batch_id", "left_anti").first():
+                raise RuntimeError(f"The batch {left.batch_id} is unfinished after a full run.")
 
     def write_wave(self, lines: DataFrame, folder: str) -> None:
         """Parse lines into a folder, which counts only once it is committed."""
@@ -112,7 +117,8 @@ class ResumableParse:
 
 def parse_store(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored parse of each sentence."""
-    return KeyedTable(spark, folder, "sent_id BIGINT, parse STRING", records.SENTENCE_KEY)
+    schema = "sent_id BIGINT, parse STRING"
+    return KeyedTable(spark, folder, schema, records.SENTENCE_KEY, ID_BUCKET_WIDTH)
 
 
 def backfill_parses(
