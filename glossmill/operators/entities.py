@@ -19,17 +19,8 @@ _YEAR_OR_DAY = r"^(?:19|20)[0-9]{2}(?:-[0-9]{2}-[0-9]{2})?\z"
 @cache
 def _types_of_matches() -> Column:
     """Per token of `words`, the label of the match over it that is taken from the left, or null."""
-
-    def up_to_end_of(previous: Column, name: Column, _: Column) -> Column:
-        gap = name.first_tok - F.zeroifnull(previous.last_tok) - 1
-        return F.concat(
-            F.array_repeat(F.lit(None).cast("string"), gap),
-            F.array_repeat(name.label, name.last_tok - name.first_tok + 1),
-        )
-
     names = phrases.take_from_left(phrases.longest_per_start("matches"), F.lit(1))
-    up_to_last_name = F.flatten(arrays.map_with_neighbours(names, up_to_end_of))
-    return F.zip_with("words", up_to_last_name, lambda _, listed: listed)
+    return phrases.label_per_token("words", names)
 
 
 def add_listed_types(sentences: DataFrame, key: list[str], gazetteer: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFram
             .withColumn("matches", F.when(is_listed, found))
         )
 
-    return regroup_tokens(texts, key, with_following, match, "matches")
+    return regroup_tokens(texts, key, with_following, match, "matches", phrases)
 
 
 def longest_per_start(matches: Column | str) -> Column:
@@ -89,3 +89,17 @@ def take_from_left(matches: Column | str, first_free: Column) -> Column:
         )
 
     return arrays.bind(matches, take)
+
+
+def label_per_token(words: Column | str, taken: Column) -> Column:
+    """Per token, the label of the match over it, or null. The matches must not overlap."""
+
+    def up_to_end_of(previous: Column, match: Column, _: Column) -> Column:
+        gap = match.first_tok - F.zeroifnull(previous.last_tok) - 1
+        return F.concat(
+            F.array_repeat(F.lit(None).cast("string"), gap),
+            F.array_repeat(match.label, match.last_tok - match.first_tok + 1),
+        )
+
+    up_to_last_match = F.flatten(arrays.map_with_neighbours(taken, up_to_end_of))
+    return F.zip_with(words, up_to_last_match, lambda _, label: label)

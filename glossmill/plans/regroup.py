@@ -9,6 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glossmill.plans.joins import can_broadcast
+from glossmill.plans.workspace import materialize
+
+
+def _collected(name: str) -> Column:
+    found = F.when(F.col("tok_idx").isNotNull(), F.col(name))
+    return F.sort_array(F.collect_list(found)).alias(name)
+
 
 def regroup_tokens(
     texts: DataFrame,
@@ -16,13 +24,22 @@ def regroup_tokens(
     tokens: Column | str,
     annotate: Callable[[DataFrame], DataFrame],
     name: str,
+    looks_up: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each text the array `name` of what `annotate` finds at its tokens.
 
     `annotate` gets rows with `tok_idx` (from 1; null for an empty text) and `token`, and adds the
     struct column `name`, whose non-null values are collected in sorted order. It must pass on the
     columns it does not know, and may drop only rows after the first. `key` must identify a text.
+
+    `looks_up` is a table that `annotate` joins. If it is too large to broadcast, the tokens go
+    through that shuffle alone, and what was found is attached to the stored texts afterwards.
     """
+    if looks_up is not None and not can_broadcast(looks_up):
+        stored = materialize(texts)
+        bare = stored.select(*key, F.posexplode_outer(tokens).alias("tok_idx", "token"))
+        annotated = annotate(bare.withColumn("tok_idx", F.col("tok_idx") + 1))
+        return stored.join(annotated.groupBy(*key).agg(_collected(name)).hint("merge"), key)
     others = [column for column in texts.columns if column not in key]
     exploded = texts.select("*", F.posexplode_outer(tokens).alias("_at", "token")).select(
         *key,
@@ -30,13 +47,12 @@ def regroup_tokens(
         (F.col("_at") + 1).alias("tok_idx"),
         "token",
     )
-    found = F.collect_list(F.when(F.col("tok_idx").isNotNull(), F.col(name)))
     # `first` would copy the text once for each of its tokens.
     text = F.collect_list("_text")[0]
     return (
         annotate(exploded)
         .groupBy(*key)
-        .agg(text.alias("_text"), F.sort_array(found).alias(name))
+        .agg(text.alias("_text"), _collected(name))
         .select(*key, "_text.*", name)
     )
 
