@@ -13,6 +13,7 @@ from glossmill.operators import (
     tokens,
     trees,
 )
+from glossmill.operators.time_expressions import TimePatterns
 from glossmill.operators.word_tags import WordTagger
 from glossmill.sources.corpus import Corpus
 from glossmill.sources.records import SENTENCE_KEY
@@ -116,3 +117,9 @@ def full_typed_dependencies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Dependency edges by the built-in English grammar; a token may have several governors."""
     parses = Corpus(spark, corpus_dir).trees()
     return dependencies.edge_rows(english.typed_edge_lists(parses, SENTENCE_KEY))
+
+
+def time_expressions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The dates, times, durations and recurring times in the news and feature sentences."""
+    corpus = Corpus(spark, corpus_dir)
+    return TimePatterns(corpus.table("time_patterns")).expressions(corpus.pooled_sentences())

@@ -4,7 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glossmill.functions import text
 from glossmill.sources import documents, records
+from glossmill.sources.filesystem import FileSystem
+from glossmill.sources.quarantine import rejected_records
 
 _DELIVERY = "batch_id BIGINT, line_no BIGINT, written_at TIMESTAMP"
 
@@ -17,6 +20,7 @@ SCHEMAS = {
         f"sent_id BIGINT, tokens STRING, token_offsets STRING, pos_tags STRING, {_DELIVERY}"
     ),
     "parse_records": f"sent_id BIGINT, parse STRING, {_DELIVERY}",
+    "feature_sentences": "sent_id BIGINT, doc_name STRING, tokens STRING, parse STRING",
     "documents": "doc_id BIGINT, text STRING",
     "doc_manifest": "doc_name STRING, path STRING, manifest_file STRING",
     "doc_files": "path STRING, content STRING, modified_at TIMESTAMP",
@@ -32,6 +36,7 @@ SCHEMAS = {
     ),
     "lexicon": "word STRING, pos STRING, lemma STRING, freq BIGINT, is_stop BOOLEAN",
     "suffix_rules": "priority BIGINT, suffix STRING, pos STRING, replacement STRING",
+    "time_patterns": "priority BIGINT, pattern STRING, time_type STRING",
     "grammar_rules": (
         "parent_label STRING, child_label STRING, head_rank INT, from_right BOOLEAN, "
         "relation STRING"
@@ -39,6 +44,11 @@ SCHEMAS = {
 }
 
 
+def _pool(preferred: DataFrame, others: DataFrame) -> DataFrame:
+    remaining = others.join(preferred.hint("merge"), "sent_id", "left_anti")
+    return preferred.unionByName(remaining, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """A folder with one `<name>.parquet` per table of `SCHEMAS`; only those used must exist."""
@@ -50,6 +60,11 @@ class Corpus:
         """A table as it was delivered."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def optional_table(self, name: str) -> DataFrame:
+        """A table, or no rows if the folder does not have it."""
+        found = FileSystem(self.spark).glob(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*found)
+
     def sentence_lines(self) -> DataFrame:
         """Every well-formed sentence record, typed; repeats and outdated versions included."""
         delivered = self.table("sentence_records")
@@ -67,6 +82,24 @@ class Corpus:
         """The current parse of every sentence."""
         return records.current_trees(self.table("parse_records"))
 
+    def pooled_sentences(self) -> DataFrame:
+        """The usable feature sentences, which have no span, and the current ones of other ids."""
+        featured = records.accepted(self.optional_table("feature_sentences"), records.FEATURES)
+        current = self.sentences().select("sent_id", "doc_name", "words", "sent_begin", "sent_end")
+        words = text.items("tokens").alias("words")
+        return _pool(featured.select("sent_id", "doc_name", words), current)
+
+    def rejected_pooled_sentences(self) -> DataFrame:
+        """The malformed sentence records and feature sentences, with their reasons."""
+        featured = rejected_records(self.optional_table("feature_sentences"), records.FEATURES)
+        delivered = rejected_records(self.table("sentence_records"), records.SENTENCES)
+        return delivered.unionByName(featured, allowMissingColumns=True)
+
+    def pooled_trees(self) -> DataFrame:
+        """The well-formed parses of the feature sentences, and the current trees of other ids."""
+        featured = records.well_formed_trees(self.optional_table("feature_sentences"))
+        return _pool(featured.select("sent_id", "parse"), self.trees().select("sent_id", "parse"))
+
     def texts(self) -> DataFrame:
         """The doc_name and doc_text of every listed document that has a readable file."""
         return documents.document_texts(self.table("doc_manifest"), self.table("doc_files"))

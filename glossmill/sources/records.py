@@ -96,6 +96,12 @@ def _parse_problem() -> Column:
     return F.when(has_parse() & ~brackets.is_tree("parse"), "bad_tree")
 
 
+def _feature_problem() -> Column:
+    return F.when(_any_null("doc_name", "tokens"), "missing_field").when(
+        _starts_with_empty_item("tokens"), "misaligned"
+    )
+
+
 SENTENCES = Layout(
     "sentence_records",
     ("doc_name", "tokens", "token_offsets", "sent_span", "sent_text"),
@@ -103,6 +109,7 @@ SENTENCES = Layout(
 )
 CHUNK_INPUTS = Layout("chunk_inputs", ("tokens", "token_offsets", "pos_tags"), _chunk_input_problem)
 PARSES = Layout("parse_records", ("parse",), _parse_problem)
+FEATURES = Layout("feature_sentences", ("doc_name", "tokens", "parse"), _feature_problem)
 TOKENS = Layout("tokens", ("tokens",))
 TAGS = Layout("tags", ("pos", "ner", "lemma"))
 CHUNKS = Layout("chunks", ("chunks",))
