@@ -5,17 +5,17 @@ from contextvars import Context
 from functools import cached_property, wraps
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossmill.functions import text
 from glossmill.linking.redirects import resolve_titles
 from glossmill.operators.phrases import MAX_PHRASE_WORDS
 from glossmill.plans.concurrency import in_parallel
-from glossmill.plans.joins import lookup
+from glossmill.plans.joins import HotKeys, lookup
 from glossmill.plans.ordering import top_rows
 from glossmill.plans.rules import collect_rules
-from glossmill.plans.workspace import materialize, write_table
+from glossmill.plans.workspace import materialize, materialize_result, scratch_scope, write_table
 from glossmill.sources.commits import CommitLog
 from glossmill.sources.corpus import Corpus
 
@@ -42,8 +42,9 @@ def _index(build: Callable[["Encyclopedia"], DataFrame]) -> property:
 class _Indexes:
     """Named tables that are each built once, also when several threads ask for them."""
 
-    def __init__(self, log: CommitLog | None) -> None:
-        self._log = log
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        self._spark = spark
+        self._log = CommitLog(spark, folder) if folder else None
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -56,12 +57,11 @@ class _Indexes:
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self._log is None:
-            return materialize(build())
+            return materialize_result(self._spark, build)
         if done := self._log.find(name):
-            return self._log.spark.read.parquet(f"{done.folder}/rows")
-        rows = build()
-        with self._log.commit(name) as commit:
-            return write_table(rows, f"{commit.folder}/rows")
+            return self._spark.read.parquet(f"{done.folder}/rows")
+        with scratch_scope(self._spark), self._log.commit(name) as commit:
+            return write_table(build(), f"{commit.folder}/rows")
 
 
 class Encyclopedia:
@@ -74,7 +74,7 @@ class Encyclopedia:
     def __init__(self, pages: DataFrame, lexicon: DataFrame, index_dir: str | None = None) -> None:
         self.pages = pages
         self.lexicon = lexicon
-        self.indexes = _Indexes(CommitLog(pages.sparkSession, index_dir) if index_dir else None)
+        self.indexes = _Indexes(pages.sparkSession, index_dir)
 
     @classmethod
     def from_corpus(cls, corpus: Corpus, index_dir: str | None = None) -> "Encyclopedia":
@@ -92,7 +92,7 @@ class Encyclopedia:
 
     @cached_property
     def _stop_words(self) -> list[str]:
-        stop_words = self.lexicon.where("is_stop").select("word")
+        stop_words = self.lexicon.where("is_stop").select("word").distinct()
         return sorted({row.word for row in collect_rules(stop_words, "stop words")})
 
     def is_stop_word(self, word: Column) -> Column:
@@ -157,7 +157,8 @@ class Encyclopedia:
         standing = ends.groupBy("title").agg(F.struct(F.count("*"), "title").alias("standing"))
         ranked = self.edges
         for end in ("from", "to"):
-            ranked = lookup(ranked, standing.toDF(f"{end}_title", f"{end}_end"), f"{end}_title")
+            title, hot = f"{end}_title", HotKeys(self.edges, f"{end}_title")
+            ranked = lookup(ranked, standing.toDF(title, f"{end}_end"), title, hot=hot)
         return ranked.select(
             F.least("from_end", "to_end")["title"].alias("title"),
             F.greatest("from_end", "to_end")["title"].alias("neighbour"),

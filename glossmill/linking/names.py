@@ -8,6 +8,7 @@ from glossmill.linking import mentions
 from glossmill.linking.encyclopedia import Encyclopedia
 from glossmill.plans.components import smallest_connected
 from glossmill.plans.joins import lookup
+from glossmill.plans.ordering import first_row
 from glossmill.plans.workspace import materialize
 
 _LINK_AROUND_SURFACE = r"\[\[(?:[^\[\]|]*+\|)?+([^\[\]]*+)\]\]"
@@ -101,3 +102,11 @@ def similar_names(texts: DataFrame, encyclopedia: Encyclopedia, min_length: int
         .select("unknown_word", "name_key", "title", "n_occurrences", "n_documents")
         .distinct()
     )
+
+
+def corrections(texts: DataFrame, encyclopedia: Encyclopedia) -> DataFrame:
+    """Each unknown_word of `similar_names` with the name_key whose first title is used most."""
+    uses = encyclopedia.candidates.select("name_key", "title", "n_uses")
+    similar = similar_names(texts, encyclopedia).join(uses, ["name_key", "title"])
+    best = first_row(similar, ["unknown_word"], [F.desc("n_uses"), "name_key"])
+    return best.select("unknown_word", "name_key")

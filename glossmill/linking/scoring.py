@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions.cases import share
 from glossmill.linking.encyclopedia import Encyclopedia
-from glossmill.plans.joins import lookup
+from glossmill.plans.joins import HotKeys, lookup
 from glossmill.plans.ordering import first_row
 from glossmill.plans.workspace import materialize
 
@@ -48,6 +48,11 @@ class CandidateEvidence:
         self.candidates = materialize(lookup(distinct_names, encyclopedia.candidates, "name_key"))
         self.encyclopedia = encyclopedia
         self._vocabulary = vocabulary
+        self._hot_titles = HotKeys(self.candidates, "title")
+        self._hot_documents = HotKeys(self.candidates, "doc_name")
+
+    def _by_title(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        return lookup(rows, table, "title", hot=self._hot_titles)
 
     @property
     def _titles(self) -> DataFrame:
@@ -69,7 +74,7 @@ class CandidateEvidence:
 
         # Partitioned first, the titles pick up broadcast terms without those being shuffled.
         by_arrays = (
-            lookup(titles.where(~is_long).repartition("doc_name"), article_terms, "title")
+            self._by_title(titles.where(~is_long).repartition("doc_name"), article_terms)
             .join(self._vocabulary.where(~is_long).drop("is_long"), "doc_name")
             .select(*TITLE_KEY, F.size("terms"), F.size(F.array_intersect("words", "terms")))
         )
@@ -78,7 +83,7 @@ class CandidateEvidence:
             "doc_name", F.explode("words").alias("term"), F.lit(True).alias("present")
         )
         by_terms = (
-            lookup(titles.where(is_long), article_terms, "title")
+            self._by_title(titles.where(is_long), article_terms)
             .select(*TITLE_KEY, F.explode_outer("terms").alias("term"))
             .join(present.distinct(), ["doc_name", "term"], "left")
             .groupBy(*TITLE_KEY)
@@ -92,7 +97,7 @@ class CandidateEvidence:
 
         These come from following each candidate's links, never from pairing a document's names.
         """
-        followed = lookup(self._titles, self.encyclopedia.neighbours, "title")
+        followed = self._by_title(self._titles, self.encyclopedia.neighbours)
         proposed = self.candidates.select("doc_name", F.col("title").alias("neighbour"))
         inside = followed.join(proposed, ["doc_name", "neighbour"], "left_semi")
         both_ways = F.stack(F.lit(2), "title", "neighbour", "neighbour", "title")
@@ -118,7 +123,7 @@ class CandidateEvidence:
             )
         )
         return (
-            lookup(rows.join(counts, TITLE_KEY, "left"), sizes, "doc_name")
+            lookup(rows.join(counts, TITLE_KEY, "left"), sizes, "doc_name", hot=self._hot_documents)
             .select(
                 *rows.columns,
                 (F.col("context_size") - F.zeroifnull("in_context")).alias("n_context"),

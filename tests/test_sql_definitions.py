@@ -1,11 +1,13 @@
 """Every query that has a SQL definition returns exactly its rows, awkward input included."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import glossmill
 from glossmill.cli import QUERIES
+from glossmill.plans import workspace
 from glossmill.session import changed_settings
 from glossmill.sql_definitions import sql_definition
 from tests.support import assert_matches_sql, plan_of
@@ -29,12 +31,34 @@ def test_query_matches_its_definition(awkward_corpus, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["assemble_documents", "export_document_shards", "lemma_concordance", "resolve_short_names"],
+    [
+        "assemble_documents",
+        "export_document_shards",
+        "lemma_concordance",
+        "resolve_short_names",
+        "title_relatedness",
+    ],
 )
 def test_salting_and_slicing_change_no_result(awkward_corpus, as_if_large, name):
     check(name, awkward_corpus)
 
 
+def test_linking_without_broadcasts_writes_few_tables_and_removes_them(
+    awkward_corpus, as_if_large, monkeypatch
+):
+    folders, write_table = [], workspace.write_table
+
+    def recording(rows, folder):
+        folders.append(Path(urlparse(folder).path))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_table", recording)
+    check("linked_mentions", awkward_corpus)
+    assert len(folders) <= 20
+    # The encyclopedia's seven indexes and the result.
+    assert sum(folder.exists() for folder in folders) <= 8
+
+
 @pytest.mark.parametrize("name", ["corpus_profile", "split_documents_to_sentences"])
 def test_time_zone_and_ansi_mode_change_no_result(spark, awkward_corpus, name):
     unusual = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.ansi.enabled": "false"}
