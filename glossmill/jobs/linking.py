@@ -24,20 +24,27 @@ def link_files(
     tasks: int | None = None,
     choose: linker.Chooser = linker.choose_by_mean,
     policy: ErrorPolicy = ErrorPolicy.QUARANTINE,
+    misspelt: bool = False,
+    file_times: DataFrame | None = None,
 ) -> JobFolders:
     """Link the documents that the manifests name, with `tasks` tasks reading their files.
 
     Each document gets one line: its name, then tab-separated `surface begin:end title score`
     entries. Surfaces and titles can hold spaces, so the lists are also written as a table.
+    For `misspelt` see `linker.gather_evidence`, and for `file_times` see `load_documents`.
     """
     folders = JobFolders(output_dir)
     encyclopedia.load_for_linking()
     manifest = read_manifests(spark, manifest_dir)
-    texts = load_documents(manifest, document_root, folders.quarantine, policy, tasks)
-    found = linker.links(texts, encyclopedia, choose)
+    texts = load_documents(manifest, document_root, folders.quarantine, policy, tasks, file_times)
+    write_mention_lists(texts, linker.links(texts, encyclopedia, choose, misspelt), folders)
+    return folders
+
+
+def write_mention_lists(texts: DataFrame, found: DataFrame, folders: JobFolders) -> None:
+    """Write each document's links as one line, and the same lists as a table."""
     lists = write_table(linker.mention_lists(texts.select("doc_name"), found), folders.table)
     lists.select(F.concat_ws("\t", "doc_name", "scored_mentions")).write.text(folders.lines)
-    return folders
 
 
 def link_store(spark: SparkSession, folder: str) -> KeyedTable:

@@ -6,6 +6,7 @@ with a dot or an underscore. A store of many millions of documents can afford ne
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 from glossmill.functions import text
 from glossmill.plans.workspace import materialize
+from glossmill.sources.documents import IRREGULAR_STEP
 from glossmill.sources.filesystem import FileSystem, open_store
 
 _FILE_SCHEMA = "path STRING, content STRING, n_bytes BIGINT, modified_micros BIGINT"
 _BATCH_BYTES = 32 * 2**20
 _PATHS_PER_TASK = 10_000
 
-# An empty, `.` or `..` step in a path, which could lead out of the root folder.
-_IRREGULAR_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
-
 
 def _deal_out(paths: DataFrame, n_paths: int) -> DataFrame:
     """A path is a few bytes but much work, so tasks are sized by the number of paths."""
@@ -38,12 +37,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         store = open_store(root_uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                entries = [
-                    {"path": entry.path, "is_folder": entry.type == fs.FileType.Directory}
-                    for entry in store.get_file_info(fs.FileSelector(folder))
-                ]
-                if entries:
-                    yield pa.RecordBatch.from_pylist(entries)
+                entries = iter(store.get_file_info(fs.FileSelector(folder)))
+                while some := list(islice(entries, _PATHS_PER_TASK)):
+                    is_folder = [entry.type == fs.FileType.Directory for entry in some]
+                    yield pa.record_batch({"path": [e.path for e in some], "is_folder": is_folder})
 
     levels = []
     folders, n_folders = spark.range(1).select(F.lit("").alias("path")), 1
@@ -97,7 +94,7 @@ def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFra
             yield pa.RecordBatch.from_pylist(held)
 
     inside = materialize(
-        paths.select("path").where(~text.matches("path", _IRREGULAR_STEP)).distinct()
+        paths.select("path").where(~text.matches("path", IRREGULAR_STEP)).distinct()
     )
     dealt = inside.repartition(tasks, "path") if tasks else _deal_out(inside, inside.count())
     return dealt.mapInArrow(read_all, _FILE_SCHEMA).select(

@@ -1,5 +1,7 @@
 """Documents as manifests define them: which file counts for a name, and what its text is."""
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from glossmill.plans.ordering import newest_row
 
 FILE_VERSION = ["modified_at", "path"]
 
+# An empty, `.` or `..` step in a path, which could lead out of the root folder.
+IRREGULAR_STEP = r"(?:^|/)\.{0,2}(?:/|\z)"
+
+_URI = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*+):(?://([^/]*+))?+(/.*)"
+
 
 def _filled(column: str) -> Column:
     return holds(F.col(column) != "")
@@ -24,6 +31,24 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resolve_paths(manifest: DataFrame, root_uri: str) -> DataFrame:
+    """Rewrite each `path` that lies below the root as relative to it, and add `is_outside`.
+
+    A path may be relative, with or without `./`, absolute, or a URI. Any other stays as written.
+    """
+    root, written = urlparse(root_uri), F.col("path")
+    prefix = f"{unquote(root.path).rstrip('/')}/"
+    scheme, authority, encoded = (F.regexp_extract(written, _URI, part) for part in (1, 2, 3))
+    decoded = F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
+    in_store = (F.lower(scheme) == root.scheme) & authority.isin("", root.netloc)
+    plain = F.regexp_replace(F.when(in_store, decoded).otherwise(written), r"(?<![^/])\./", "")
+    relative = F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1)))
+    placed = manifest.withColumn("_relative", relative.otherwise(plain))
+    is_outside = _filled("path") & text.matches("_relative", IRREGULAR_STEP)
+    path = F.when(is_outside, written).otherwise(F.col("_relative"))
+    return placed.withColumns({"path": path, "is_outside": is_outside}).drop("_relative")
+
+
 def listings(manifest: DataFrame) -> DataFrame:
     """The distinct (doc_name, path) pairs in which neither is missing."""
     usable = manifest.where(_filled("doc_name") & _filled("path"))
@@ -65,4 +90,6 @@ def rejected_listings(manifest: DataFrame, texts: DataFrame) -> DataFrame:
         "reason", F.when(_filled("doc_name"), "no_path").otherwise("no_name")
     )
     unread = manifest.where(complete).join(texts, "doc_name", "left_anti")
-    return broken.unionByName(unread.withColumn("reason", F.lit("missing_file")))
+    is_outside = F.col("is_outside") if "is_outside" in manifest.columns else F.lit(False)
+    reason = F.when(is_outside, "outside_root").otherwise("missing_file")
+    return broken.unionByName(unread.withColumn("reason", reason)).drop("is_outside")

@@ -1,14 +1,17 @@
 """Record files, document files and stored tables. The damaged input is made up for the tests."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
 
 from glossmill.jobs import ingest
+from glossmill.session import changed_settings
 from glossmill.sources import documents, records
 from glossmill.sources.commits import CommitLog
 from glossmill.sources.document_files import read_files, read_folder_tree
+from glossmill.sources.filesystem import FileSystem
 from glossmill.sources.keyed_table import KeyedTable
 from glossmill.sources.quarantine import BadInputError, ErrorPolicy
 from glossmill.sources.record_files import read_records, write_records
@@ -110,7 +113,27 @@ def test_all_manifests_are_read_and_each_document_once(spark, tmp_path, tasks):
     )
     assert_rows(
         spark.read.parquet(str(tmp_path / "quarantine")).select("doc_name", "reason"),
-        [("", "no_name"), ("d2", "missing_file"), ("d3", "no_path"), ("d5", "missing_file")],
+        [("", "no_name"), ("d2", "missing_file"), ("d3", "no_path"), ("d5", "outside_root")],
+    )
+
+
+def test_every_form_of_a_path_below_the_root_is_read(spark, tmp_path):
+    root = tmp_path / "my documents"
+    file, sibling = root / "a+b é%41.txt", tmp_path / "my documents 2"
+    root.mkdir()
+    for path in (file, sibling, root / "unlisted"):
+        path.write_text("text")
+    inside = [file.name, f"./{file.name}", str(file), file.as_uri(), f"{root}/./{file.name}"]
+    outside = [str(sibling), sibling.as_uri(), f"{root}/../{sibling.name}", f"hdfs://host{file}"]
+    manifest = table(spark, "doc_manifest", [(path, path, "m") for path in inside + outside])
+    texts = ingest.load_documents(manifest, str(root), str(tmp_path / "quarantine"))
+    assert_rows(texts.drop("modified_at"), [(path, file.name, "text") for path in inside])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("path", "reason")
+    assert_rows(quarantine, [(path, "outside_root") for path in outside])
+    assert_rows(
+        ingest.reconcile_manifests(manifest, str(root)),
+        [(file.name, "ok", 5, 5, 4), ("unlisted", "unlisted", 0, 0, None)]
+        + [(path, "outside_root", 1, 1, None) for path in outside],
     )
 
 
@@ -142,6 +165,31 @@ def test_a_keyed_table_through_merges_replays_and_snapshots(spark, tmp_path):
     assert_rows(stored.newer(offered, ["value"]), [(1, "b"), (3, "a")])
 
     stored.merge(table(spark, schema, [(4, "c")]))
-    assert list(tmp_path.glob("*.snapshot.*"))
+    assert list(tmp_path.glob("*/*.snapshot.*"))
     stored.merge(table(spark, schema, [(2, "replayed")]), label="first")
     assert_rows(stored.read(), [(1, "a"), (2, "b"), (4, "c")])
+
+
+def test_a_late_row_reads_only_its_own_bucket(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"], bucket_width=1000)
+    settings = {"parquet.page.row.count.limit": "1000", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, settings):
+        stored.merge(spark.range(200_000))
+        found = stored.matching(table(spark, "id BIGINT", [(3,), (199_998,), (199_999,)]))
+        assert sorted(found.collect()) == [(3,), (199_998,), (199_999,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2 * 1000
+
+
+def test_listing_commits_does_not_grow_with_history(spark, tmp_path):
+    # Made-up markers stand for a thousand earlier generations.
+    for generation in range(1, 1001):
+        folder = tmp_path / f"{generation:08d}" / "0000000001.snapshot.attempt"
+        (folder / "rows").mkdir(parents=True)
+        (folder / "_COMMITTED").touch()
+    stored = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    with mock.patch.object(FileSystem, "glob", autospec=True, side_effect=FileSystem.glob) as glob:
+        stored.merge(spark.range(1), label="first")
+    assert glob.call_count < 50
+    assert_rows(stored.read(), [(0,)])
+    assert list(tmp_path.glob("00001000/*.first.*"))
