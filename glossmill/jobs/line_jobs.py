@@ -11,8 +11,9 @@ from glossmill.operators import dependencies, english, hooks
 from glossmill.operators.chunking import Chunker, add_rule_chunks
 from glossmill.operators.tagging import SentenceTagger, tag_fields
 from glossmill.plans.regroup import once_per_distinct_line
+from glossmill.plans.workspace import materialize, release
 from glossmill.sources import records
-from glossmill.sources.quarantine import ErrorPolicy, screen
+from glossmill.sources.quarantine import ErrorPolicy, failed_records, screen, set_aside
 from glossmill.sources.record_files import read_records, write_records
 
 _TAG_ARRAYS = "pos ARRAY<STRING>, ner ARRAY<STRING>, lemma ARRAY<STRING>"
@@ -26,18 +27,20 @@ def tag_files(
     read_tasks: int | None = None,
     tag_tasks: int | None = None,
     policy: ErrorPolicy = ErrorPolicy.QUARANTINE,
+    segment_size: int | None = None,
 ) -> JobFolders:
     """Turn sentence files into lines of `sent_id, pos, ner, lemma`.
 
     `tagger` is a built-in tagger, or a function that loads your own document annotator, which
     must yield the lists pos, ner and lemma for each sentence (see `hooks.annotate_documents`).
+    With `segment_size` it gets long documents in parts of that many sentences, in parallel.
     """
     folders = JobFolders(output_dir)
     lines = read_records(spark, input_dir, records.SENTENCES, read_tasks)
     sentences = screen(lines, records.SENTENCES, folders.quarantine, policy)
     if callable(tagger):
         typed = records.typed_sentences(sentences)
-        tagged = hooks.annotate_documents(typed, tagger, _TAG_ARRAYS, tag_tasks)
+        tagged = hooks.annotate_documents(typed, tagger, _TAG_ARRAYS, tag_tasks, segment_size)
     else:
         tagged = once_per_distinct_line(
             sentences.select("sent_id", "doc_name", "tokens"),
@@ -91,12 +94,18 @@ def convert_dependency_files(
         return lists.select(*key, dependencies.render_edges("edges").alias("deps"))
 
     folders = JobFolders(output_dir)
-    lines = read_records(spark, input_dir, records.PARSES)
-    accepted = screen(lines, records.PARSES, folders.quarantine, policy)
-    trees = accepted.where(records.has_parse()).select("sent_id", "parse")
-    unparsed = lines.where(F.col("sent_id").isNotNull() & ~records.has_parse())
-    converted = once_per_distinct_line(trees, convert, tasks).union(
-        unparsed.select("sent_id", F.lit(""))
+    # Checking a tree is costly, so each line is read and checked once and stored in one column.
+    is_sound, parse = F.col("reason").isNull(), F.col("parse")
+    checked = materialize(
+        read_records(spark, input_dir, records.PARSES)
+        .withColumn("reason", records.PARSES.problem())
+        .withColumn("line", F.when(~is_sound, F.col("line")))
+        .withColumn("parse", F.when(is_sound & records.has_parse(), parse))
     )
+    set_aside(failed_records(checked, records.PARSES, F.col("reason")), folders.quarantine, policy)
+    trees = checked.where(parse.isNotNull()).select("sent_id", "parse")
+    unparsed = checked.where(is_sound & parse.isNull()).select("sent_id", F.lit(""))
+    converted = once_per_distinct_line(trees, convert, tasks).union(unparsed)
     write_records(converted, folders.lines, records.DEPENDENCIES)
+    release(checked)
     return folders

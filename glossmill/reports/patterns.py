@@ -1,5 +1,7 @@
 """Syntactic patterns that relation extraction reads: paths, triples and appositions."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from glossmill.functions import arrays, brackets, text
 from glossmill.operators import dependencies, entities
 from glossmill.operators import trees as tree_tables
 from glossmill.plans.joins import pair_join
-from glossmill.plans.totals import add_share
 from glossmill.plans.workspace import materialize
 from glossmill.sources.records import SENTENCE_KEY
 
+_SKETCH_MERGERS = 256
+
 
 def _way_to_root(edges: Column, token: Column) -> Column:
     """The edges from a token up to the root. There are no more than its phrase has levels above."""
@@ -103,17 +106,30 @@ def subject_verb_object_counts(edges: DataFrame) -> DataFrame:
 def frequent_dependencies(edges: DataFrame, min_share: float = 0.0002) -> DataFrame:
     """The (gov_word, relation, dep_word) that make up at least `min_share` of all word pairs.
 
-    Frequent triples collapse within each task before the shuffle, so exact counts are affordable.
+    One pass fills a frequent-items sketch of fixed size per task, and only the sketches are
+    shuffled. No frequent triple is missed. An approx_count is never too low, and is too high by
+    less than half of `min_share` of all pairs; it is exact while the triples fit the sketch.
     """
-    counts = (
+    n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(8 / min_share)
+    # No word of a tree holds a bracket.
+    triple = F.concat_ws("(", F.lower("gov_word"), F.lower("dep_word"), "relation")
+    found = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {n_reported})")
+    parts = F.split("item", r"\(", 3)
+    return (
         edges.where(~F.col("relation").isin(dependencies.ROOT, "punct"))
-        .groupBy(
-            F.lower("gov_word").alias("gov_word"), "relation", F.lower("dep_word").alias("dep_word")
+        .select(triple.alias("triple"), (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(triple, {n_tracked})").alias("sketch"),
+            F.count("*").alias("n_pairs"),
         )
-        .agg(F.count("*").alias("approx_count"))
+        .groupBy(F.lit("all"))
+        .agg(found.alias("found"), F.sum("n_pairs").alias("n_pairs"))
+        .select(F.inline("found"), "n_pairs")
+        .where(F.col("count") / F.col("n_pairs") >= min_share)
+        .select(parts[0], parts[2], parts[1], "count")
+        .toDF("gov_word", "relation", "dep_word", "approx_count")
     )
-    with_share = add_share(counts, "approx_count", [], "share")
-    return with_share.where(F.col("share") >= min_share).drop("share")
 
 
 def appositions(trees: DataFrame) -> DataFrame:
