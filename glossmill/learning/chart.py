@@ -1,15 +1,24 @@
 """The best tree over a sentence's tags, by the CKY algorithm on NumPy arrays."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
 START = "(start"
+MAX_CHART_TOKENS = 40
 
-_MAX_UNARY_CHAIN = 3
+# Every unary step costs at least this much, so that no cycle of them can ever pay.
+_LEAST_UNARY_COST = 1e-3
 _MAX_CHART_CELLS = 2**21
+# In a cover by fragments, a leaf outside any phrase counts for more than a phrase does.
+_BARE_LEAF_PARTS = 1.5
+_ROOT_LABEL = "S1"
+_UNKNOWN_TAG = "(unknown"
+
+# The tags of punctuation, after which a long sentence is best cut.
+_PAUSES = (".", ",", ":")
 
 Tags = tuple[str, ...]
 Brackets = list[dict[str, str]]
@@ -25,6 +34,28 @@ class Rule(NamedTuple):
     log_probability: float
 
 
+class Analysis(NamedTuple):
+    """The brackets `before` and `after` each leaf, and how they came about.
+
+    `made_by` is `grammar` for a derivation of the whole sentence. Otherwise phrases are joined
+    under a root: `fragments` if there is no derivation, `pieces` if it was decoded in parts.
+    """
+
+    around: Brackets
+    made_by: str
+
+
+def _pieces(tags: Tags) -> Iterator[Tags]:
+    """Parts of at most `MAX_CHART_TOKENS`, as the chart takes cubic time."""
+    begin = 0
+    while len(tags) - begin > MAX_CHART_TOKENS:
+        ends = range(begin + MAX_CHART_TOKENS, begin + MAX_CHART_TOKENS // 4, -1)
+        end = next((end for end in ends if tags[end - 1] in _PAUSES), ends[0])
+        yield tags[begin:end]
+        begin = end
+    yield tags[begin:]
+
+
 class _Rewrites:
     """All unary or all binary rules as arrays, sorted so that a symbol's rules lie together."""
 
@@ -37,26 +68,34 @@ class _Rewrites:
         stretches = map(slice, self._starts, [*self._starts[1:], None])
         self.of_symbol = dict(zip(self._symbols, stretches))
 
-    def improve(self, cells: np.ndarray, below: np.ndarray) -> None:
-        """Raise each symbol's cells to its best rule, given the score below every rule."""
-        if self.of_symbol:
-            best = np.maximum.reduceat(below + self.score[:, None, None], self._starts)
-            cells[self._symbols] = np.maximum(cells[self._symbols], best)
+    def improve(self, cells: np.ndarray, below: np.ndarray) -> bool:
+        """Raise each symbol's cells to its best rule, given the scores below; True if any rose."""
+        if not self.of_symbol:
+            return False
+        before = cells[self._symbols]
+        best = np.maximum.reduceat(below + self.score[:, None, None], self._starts)
+        cells[self._symbols] = np.maximum(before, best)
+        return bool((best > before).any())
 
 
 class Chart:
     """A decoder for one grammar."""
 
     def __init__(self, rules: Sequence[Rule]) -> None:
-        symbols = {START}.union(*((rule.symbol, rule.left, rule.right or START) for rule in rules))
+        used = ((rule.symbol, rule.left, rule.right or START) for rule in rules)
+        symbols = {START, _UNKNOWN_TAG}.union(*used)
         self._numbers = {symbol: number for number, symbol in enumerate(sorted(symbols))}
         self._labels = {self._numbers[rule.symbol]: rule.label for rule in rules}
         self._binary = _Rewrites((rule for rule in rules if rule.right), self._numbers)
         self._unary = _Rewrites((rule for rule in rules if not rule.right), self._numbers)
+        self._unary.score = self._unary.score.clip(max=-_LEAST_UNARY_COST)
+        roots = {self._numbers[rule.left] for rule in rules if rule.symbol == START}
+        self._phrases = sorted({symbol for symbol, label in self._labels.items() if label} - roots)
 
     def _fill(self, sentences: list[Tags]) -> np.ndarray:
         """The best scores[symbol, begin, end, sentence] of several sentences of one length."""
-        tags = np.array([[self._numbers[tag] for tag in tags] for tags in sentences])
+        unknown = self._numbers[_UNKNOWN_TAG]
+        tags = np.array([[self._numbers.get(tag, unknown) for tag in tags] for tags in sentences])
         count, n = tags.shape
         scores = np.full((len(self._numbers), n, n + 1, count), -np.inf, dtype=np.float32)
         scores[tags, np.arange(n), np.arange(n) + 1, np.arange(count)[:, None]] = 0
@@ -67,8 +106,8 @@ class Chart:
             below = scores[:, begins, splits][self._binary.left]
             below += scores[:, splits, begins + width][self._binary.right]
             self._binary.improve(cells, below.max(axis=1, initial=-np.inf))
-            for _ in range(_MAX_UNARY_CHAIN):
-                self._unary.improve(cells, cells[self._unary.left])
+            while self._unary.improve(cells, cells[self._unary.left]):
+                pass
             scores[:, begins, begins + width] = cells
         return scores
 
@@ -86,12 +125,25 @@ class Chart:
         rule = (scores[unary.left[own], begin, end] + unary.score[own]).argmax()
         return [(unary.left[own][rule], begin, end)]
 
-    def _read_off(self, scores: np.ndarray) -> Brackets | None:
-        n = scores.shape[1]
-        pending = [(self._numbers[START], 0, n)]
-        if not np.isfinite(scores[pending[0]]):
-            return None
-        around = [{"before": "", "after": ""} for _ in range(n)]
+    def _fragments(self, scores: np.ndarray) -> list[tuple]:
+        """The (symbol, begin, end) of the likeliest among the fewest phrases and bare leaves."""
+        if not self._phrases:
+            return []
+        by_phrase = scores[self._phrases]
+        best, phrase = by_phrase.max(axis=0), np.take(self._phrases, by_phrase.argmax(axis=0))
+        covers = [(0, 0.0, [])]
+        for end in range(1, scores.shape[1] + 1):
+            options = [
+                (parts + 1, cost - best[begin, end], [*nodes, (phrase[begin, end], begin, end)])
+                for begin, (parts, cost, nodes) in enumerate(covers)
+                if np.isfinite(best[begin, end])
+            ]
+            parts, cost, nodes = covers[-1]
+            covers.append(min([*options, (parts + _BARE_LEAF_PARTS, cost, nodes)]))
+        return covers[-1][2]
+
+    def _read_off(self, scores: np.ndarray, pending: list[tuple]) -> Brackets:
+        around = [{"before": "", "after": ""} for _ in range(scores.shape[1])]
         while pending:
             symbol, begin, end = pending.pop()
             if symbol not in self._labels:
@@ -102,14 +154,27 @@ class Chart:
             pending.extend(self._children(scores, symbol, begin, end))
         return around
 
-    def brackets(self, sentences: Iterable[Tags]) -> dict[Tags, Brackets | None]:
-        """The brackets `before` and `after` each leaf, for the sentences that have a tree."""
-        known = {tags for tags in sentences if tags and self._numbers.keys() >= set(tags)}
-        found = {}
-        for n, equally_long in groupby(sorted(known, key=len), len):
+    def _charts(self, sentences: set[Tags]) -> Iterator[tuple[Tags, np.ndarray]]:
+        for n, equally_long in groupby(sorted(sentences, key=len), len):
             pending, step = list(equally_long), _MAX_CHART_CELLS // (len(self._numbers) * n * n) + 1
             for start in range(0, len(pending), step):
                 together = pending[start : start + step]
-                charts = np.moveaxis(self._fill(together), -1, 0)
-                found.update(zip(together, map(self._read_off, charts)))
+                yield from zip(together, np.moveaxis(self._fill(together), -1, 0))
+
+    def analyse(self, sentences: Iterable[Tags]) -> dict[Tags, Analysis]:
+        """A tree for every sentence that has a token."""
+        cut = {tags: list(_pieces(tags)) for tags in sentences if tags}
+        of_long = {piece for pieces in cut.values() if len(pieces) > 1 for piece in pieces}
+        found, partial = {}, {}
+        for piece, scores in self._charts({piece for pieces in cut.values() for piece in pieces}):
+            root = (self._numbers[START], 0, len(piece))
+            if piece in cut and np.isfinite(scores[root]):
+                found[piece] = Analysis(self._read_off(scores, [root]), "grammar")
+            if piece in of_long or piece not in found:
+                partial[piece] = self._read_off(scores, self._fragments(scores))
+        for tags in cut.keys() - found.keys():
+            around = [dict(leaf) for piece in cut[tags] for leaf in partial[piece]]
+            around[0]["before"] = f"({_ROOT_LABEL} {around[0]['before']}"
+            around[-1]["after"] += ")"
+            found[tags] = Analysis(around, "pieces" if len(cut[tags]) > 1 else "fragments")
         return found

@@ -18,11 +18,8 @@ from glossmill.plans.rules import collect_rules
 from glossmill.plans.totals import add_share
 from glossmill.sources.records import SENTENCE_KEY
 
-MAX_CHART_TOKENS = 40
-
-# Rules rarer than one use in this many are treated as parser noise. This also bounds the grammar.
-_MAX_RULES = 50_000
-_FLAT_LABEL = "S1"
+# The grammar is sent to every task; a larger one is an error and is never cut down.
+_MAX_RULES = 200_000
 
 
 def _phrase_symbol(label: Column, parent_label: Column) -> Column:
@@ -86,10 +83,8 @@ class LearnedParser:
 
     @classmethod
     def train(cls, trees: DataFrame) -> "LearnedParser":
-        """Read the grammar off rows with sent_id and a well-formed parse."""
-        uses = add_share(_rule_uses(trees), "count", [], "share")
-        common = uses.where(F.col("share") * _MAX_RULES >= 1)
-        with_probability = add_share(common, "count", ["symbol"], "probability")
+        """Read every rule, however rare, off rows with sent_id and a well-formed parse."""
+        with_probability = add_share(_rule_uses(trees), "count", ["symbol"], "probability")
         scored = with_probability.withColumn("log_probability", F.log("probability"))
         return cls(scored.select(*Rule._fields))
 
@@ -105,27 +100,27 @@ class LearnedParser:
     def parse(self, sentences: DataFrame) -> DataFrame:
         """Add `predicted_parse` to rows whose `words` and `pos` are spelled as leaves are.
 
-        A sentence that is too long for the chart, or that the grammar cannot derive, gets a flat
-        tree.
+        Every sentence with a token gets a tree; `made_by` says how (see `chart.Analysis`).
         """
         rows = collect_rules(self.rules, "grammar rules", _MAX_RULES)
         grammar = sentences.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
 
-        @F.arrow_udf("ARRAY<STRUCT<before STRING, after STRING>>")
+        @F.arrow_udf("around ARRAY<STRUCT<before STRING, after STRING>>, made_by STRING")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             chart = Chart([Rule(*rule) for rule in grammar.value])
-            result_type = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
+            around = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
+            result_type = pa.struct({"around": around, "made_by": pa.string()})
             for batch in batches:
                 tag_lists = [tuple(tags or ()) for tags in batch.to_pylist()]
-                found = chart.brackets(tag_lists)
+                found = chart.analyse(tag_lists)
                 yield pa.array([found.get(tags) for tags in tag_lists], result_type)
 
         leaves = F.zip_with("pos", "words", lambda tag, word: F.format_string("(%s %s)", tag, word))
-        nested = F.zip_with(leaves, "_around", lambda leaf, at: F.concat(at.before, leaf, at.after))
-        flat = F.format_string(f"({_FLAT_LABEL} %s)", F.array_join(leaves, " "))
-        within_reach = F.when(F.size("pos") <= MAX_CHART_TOKENS, F.col("pos"))
-        return sentences.withColumn("_around", decode(within_reach)).select(
-            *sentences.columns, F.coalesce(F.array_join(nested, " "), flat).alias("predicted_parse")
+        nested = F.zip_with(
+            leaves, "_found.around", lambda leaf, at: F.concat(at.before, leaf, at.after)
+        )
+        return sentences.withColumn("_found", decode("pos")).select(
+            *sentences.columns, F.array_join(nested, " ").alias("predicted_parse"), "_found.made_by"
         )
 
 
