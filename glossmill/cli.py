@@ -13,8 +13,7 @@ from glossmill.jobs import queries as job_queries
 from glossmill.jobs.annotate import CorpusAnnotation
 from glossmill.learning import held_out
 from glossmill.learning import queries as learning_queries
-from glossmill.learning.joint_linking import JointChooser
-from glossmill.learning.link_ranker import LabelledPassages, LinkModel
+from glossmill.learning.saved_models import SavedModels
 from glossmill.learning.token_models import ChunkModel
 from glossmill.linking import queries as linking_queries
 from glossmill.linking.encyclopedia import Encyclopedia
@@ -41,7 +40,7 @@ def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn sentence files into part-of-speech tags, entity tags and lemmas."""
     corpus = Corpus(spark, options.corpus)
     if options.models:
-        tagger = held_out.StatisticalTagger.load(spark, corpus.table("gazetteer"), options.models)
+        tagger = SavedModels(corpus, options.models).tagger()
     else:
         tagger = RuleTagger.from_corpus(corpus)
     line_jobs.tag_files(
@@ -67,7 +66,9 @@ def _parser_command(spark: SparkSession, options: argparse.Namespace) -> ParserC
     if options.parser is None:
         return ParserCommand.dry_run(spark)
     arguments = shlex.split(options.parser)
-    return ParserCommand(arguments, options.file, options.archive, options.time_limit)
+    return ParserCommand(
+        arguments, options.file, options.archive, options.time_limit, folder=options.parser_folder
+    )
 
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,16 +98,18 @@ def _link(spark: SparkSession, options: argparse.Namespace) -> None:
     encyclopedia = Encyclopedia.from_corpus(corpus, options.indexes)
     choose = choose_by_mean
     if options.models:
-        choose = JointChooser.from_corpus(
-            LinkModel.load(spark, options.models), corpus, encyclopedia
-        )
+        choose = SavedModels(corpus, options.models).chooser(encyclopedia)
     folders = (options.input, options.documents, options.output)
-    linking.link_files(spark, *folders, encyclopedia, options.tasks, choose, options.errors)
+    settings = (options.tasks, choose, options.errors)
+    linking.link_files(spark, *folders, encyclopedia, *settings, misspelt=bool(options.models))
 
 
 def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run or resume all stages over a corpus folder, and show their row counts."""
-    annotation = CorpusAnnotation(Corpus(spark, options.input), options.output)
+    corpus = Corpus(spark, options.input)
+    models = SavedModels(corpus, options.models) if options.models else None
+    parser = _parser_command(spark, options) if options.parser else None
+    annotation = CorpusAnnotation(corpus, options.output, models, parser)
     annotation.run()
     annotation.report().show()
     print(f"The annotated sentences are in {annotation.folders('annotated').table}")
@@ -114,12 +117,7 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the models for tag, chunk and link on a corpus folder's hand-labelled sentences."""
-    corpus = Corpus(spark, options.input)
-    gold_sentences = corpus.table("gold_sentences")
-    held_out.StatisticalTagger.train(gold_sentences, corpus.table("gazetteer"), options.output)
-    held_out.train_and_save(ChunkModel(), gold_sentences, options.output)
-    passages = LabelledPassages(gold_sentences, Encyclopedia.from_corpus(corpus))
-    passages.train().save(spark, options.output)
+    SavedModels(Corpus(spark, options.input), options.output).train_all()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,7 +155,8 @@ def _argument_parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--corpus", required=True, help="the folder with the lexicon and other tables"
         )
-    for job in (tag, chunk, link):
+    annotate = command("annotate", _annotate)
+    for job in (tag, chunk, link, annotate):
         job.add_argument("--models", help="the output of `train`, to use instead of rules")
     tag.add_argument("--read-tasks", type=int, help="number of tasks that validate lines")
     link.add_argument(
@@ -166,17 +165,17 @@ def _argument_parser() -> argparse.ArgumentParser:
     link.add_argument("--indexes", help="a folder in which to keep the encyclopedia's indexes")
 
     parse, parse_batches = file_job("parse", _parse), command("parse-batches", _parse_batches)
-    for job in (parse, parse_batches):
-        job.add_argument("--parser", help="the parser's command line (default: the dry-run parser)")
+    for job in (parse, parse_batches, annotate):
+        job.add_argument("--parser", help="the external parser's command line")
         job.add_argument("--file", action="append", default=[], help="a file for every worker")
         job.add_argument("--archive", action="append", default=[], help="path#folder to unpack")
-        job.add_argument("--time-limit", type=float, default=3600, help="seconds per parser start")
+        job.add_argument("--time-limit", type=float, default=600, help="seconds without a parse")
+        job.add_argument("--parser-folder", default=".", help="the unpacked folder to start it in")
     parse_batches.add_argument("--waves", type=int, default=10, help="how often to commit")
 
     file_job("dependencies", _dependencies).add_argument(
         "--corpus", help="the folder with grammar_rules (default: the built-in English grammar)"
     )
-    command("annotate", _annotate)
     command("train", _train)
     command("query", _query).add_argument("--name", required=True, choices=sorted(QUERIES))
     return parser

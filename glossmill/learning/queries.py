@@ -1,25 +1,37 @@
 """Models trained on a corpus folder and then applied. Each function takes (spark, corpus_dir).
 
 Every model is saved and used as reloaded. Models and held-out scores go to `output_dir`, or
-without one to a scratch folder that lasts for the application.
+without one to a scratch folder that lasts for the application. A job that is given a `model_dir`
+loads its models from there and trains nothing.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossmill.functions import brackets, text
+from glossmill.jobs.annotate import CorpusAnnotation
+from glossmill.jobs.folders import JobFolders
+from glossmill.jobs.linking import write_mention_lists
 from glossmill.learning import held_out, parser
-from glossmill.learning.joint_linking import JointChooser
+from glossmill.learning.chart import MAX_CHART_TOKENS
 from glossmill.learning.lemmatizer import Lemmatizer
 from glossmill.learning.link_ranker import LabelledPassages, LinkModel, link_scores
+from glossmill.learning.saved_models import SavedModels
 from glossmill.learning.token_models import ChunkModel, EntityModel, PosModel
 from glossmill.linking import linker
 from glossmill.linking.encyclopedia import Encyclopedia
+from glossmill.operators.external_parser import ParserCommand, archived_dry_run
 from glossmill.operators.tagging import tag_fields
-from glossmill.plans.workspace import scratch_folder, write_table
+from glossmill.plans.concurrency import in_parallel
+from glossmill.plans.workspace import materialize, scratch_folder, scratch_scope, write_table
+from glossmill.sources import records
+from glossmill.sources.commits import CommitLog
 from glossmill.sources.corpus import Corpus
+from glossmill.sources.quarantine import rejected_records
+from glossmill.sources.record_files import write_records
 from glossmill.sources.records import SENTENCE_KEY
 
 HELD_OUT_FROM = datetime(2024, 3, 15, tzinfo=UTC)
@@ -66,29 +78,66 @@ def learned_chunker(
     return _held_out_labels(Corpus(spark, corpus_dir), ChunkModel(), "predicted_chunk", output_dir)
 
 
+def _job(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None, model_dir: str | None
+) -> tuple[Corpus, JobFolders, SavedModels]:
+    corpus, folders = Corpus(spark, corpus_dir), JobFolders(output_dir or scratch_folder(spark))
+    return corpus, folders, SavedModels(corpus, model_dir or f"{folders.root}/model")
+
+
 def tag_with_statistical_models(
-    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """sent_id, pos, ner and lemma of every current sentence, by models of the gold sentences."""
-    corpus = Corpus(spark, corpus_dir)
-    tagger = held_out.StatisticalTagger.train(
-        corpus.table("gold_sentences"),
-        corpus.table("gazetteer"),
-        f"{output_dir or scratch_folder(spark)}/model",
-    )
-    sentences = corpus.sentences().select("sent_id", "doc_name", "words")
-    return tagger.tag(sentences, SENTENCE_KEY).select("sent_id", *tag_fields())
+    """sent_id, pos, ner and lemma of every news and feature sentence, by trained models.
+
+    Time expressions take their type as entity tag. The tags are also written as lines, beside the
+    quarantine and the held-out scores.
+    """
+    corpus, folders, models = _job(spark, corpus_dir, output_dir, model_dir)
+    if model_dir is None:
+        models.train_tagger()
+    tagger = models.tagger()
+
+    def tag() -> DataFrame:
+        corpus.rejected_pooled_sentences().write.parquet(folders.quarantine)
+        sentences = corpus.pooled_sentences().select("sent_id", "doc_name", "words")
+        tagged = tagger.tag(sentences, SENTENCE_KEY).select("sent_id", *tag_fields())
+        return write_table(tagged, folders.table)
+
+    def score() -> None:
+        held_out.report(tagger.scores(corpus.table("gold_sentences")), folders.root)
+
+    with scratch_scope(spark):
+        tags, _ = in_parallel(spark, tag, score)
+    write_records(tags, folders.lines, records.TAGS)
+    return tags
 
 
 def chunk_with_pretrained_model(
-    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """sent_id and chunks of every current chunk input, by a model of the gold sentences."""
-    corpus = Corpus(spark, corpus_dir)
-    model_dir = f"{output_dir or scratch_folder(spark)}/model"
-    chunker = held_out.train_and_save(ChunkModel(), corpus.table("gold_sentences"), model_dir)
-    chunked = chunker.predict(corpus.chunk_inputs().select("sent_id", "words", "pos"), SENTENCE_KEY)
-    return chunked.select("sent_id", text.spaced("chunks").alias("chunks"))
+    """sent_id and chunks of every current chunk input, by a trained model.
+
+    The chunks are also written as lines, beside the quarantine and the held-out scores.
+    """
+    corpus, folders, models = _job(spark, corpus_dir, output_dir, model_dir)
+    if model_dir is None:
+        models.train_chunker()
+    chunker = models.chunker()
+    held_out.evaluate(chunker, corpus.table("gold_sentences"), folders.root)
+    rejected = rejected_records(corpus.table("chunk_inputs"), records.CHUNK_INPUTS)
+    rejected.write.parquet(folders.quarantine)
+    chunked = chunker.chunk(corpus.chunk_inputs().select("sent_id", "words", "pos"), SENTENCE_KEY)
+    fields = chunked.select("sent_id", text.spaced("chunks").alias("chunks"))
+    chunks = write_table(fields, folders.table)
+    write_records(chunks, folders.lines, records.CHUNKS)
+    return chunks
 
 
 def _saved_parser(trees: DataFrame, output_dir: str) -> parser.LearnedParser:
@@ -111,7 +160,7 @@ def learned_constituency_parser(
         "sent_id", F.size("words").alias("n_tokens"), "predicted_parse", "parse"
     )
     predictions = write_table(parsed, f"{output_dir}/predictions")
-    charted = predictions.where(F.col("n_tokens") <= parser.MAX_CHART_TOKENS)
+    charted = predictions.where(F.col("n_tokens") <= MAX_CHART_TOKENS)
     held_out.report(parser.bracket_scores(charted), output_dir)
     return predictions.drop("parse")
 
@@ -119,7 +168,10 @@ def learned_constituency_parser(
 def parse_with_learned_grammar(
     spark: SparkSession, corpus_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A parse for each tagged sentence without a fitting tree, by the delivered trees' grammar."""
+    """A parse for each tagged sentence without a fitting tree, by the delivered trees' grammar.
+
+    `made_by` is `grammar` for a whole derivation, and else `fragments` or `pieces`.
+    """
     corpus = Corpus(spark, corpus_dir)
     model = _saved_parser(corpus.trees(), output_dir or scratch_folder(spark))
     unparsed = (
@@ -131,7 +183,8 @@ def parse_with_learned_grammar(
             "sent_id", *(brackets.as_leaf_words(layer).alias(layer) for layer in ("words", "pos"))
         )
     )
-    return model.parse(unparsed).select("sent_id", F.col("predicted_parse").alias("parse"))
+    parsed = model.parse(unparsed).withColumnRenamed("predicted_parse", "parse")
+    return parsed.select("sent_id", "parse", "made_by")
 
 
 def learned_link_ranker(
@@ -151,12 +204,51 @@ def learned_link_ranker(
 
 
 def link_with_global_inference(
-    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Every mention with the article of its document's joint choice, and a confidence."""
-    corpus = Corpus(spark, corpus_dir)
-    model_dir = f"{output_dir or scratch_folder(spark)}/model"
-    encyclopedia = Encyclopedia.from_corpus(corpus)
-    LabelledPassages(corpus.table("gold_sentences"), encyclopedia).train().save(spark, model_dir)
-    choose = JointChooser.from_corpus(LinkModel.load(spark, model_dir), corpus, encyclopedia)
-    return linker.link_mentions(corpus.texts(), encyclopedia, choose)
+    """Every mention, also a misspelt one, with its document's joint choice and a confidence.
+
+    The links are also written as mention lists, beside the held-out accuracy of this linker and of
+    the plain one.
+    """
+    corpus, folders, models = _job(spark, corpus_dir, output_dir, model_dir)
+    encyclopedia, texts = Encyclopedia.from_corpus(corpus), materialize(corpus.texts())
+    if model_dir is None:
+        models.train_linker(encyclopedia)
+    plainly = partial(linker.link_mentions, encyclopedia=encyclopedia)
+    jointly = partial(plainly, choose=models.chooser(encyclopedia), misspelt=True)
+
+    def score() -> None:
+        gold_sentences = corpus.table("gold_sentences")
+        scores = held_out.linking_scores(gold_sentences, accuracy=jointly, plain_accuracy=plainly)
+        held_out.report(scores, folders.root)
+
+    mentions, _ = in_parallel(spark, partial(jointly, texts), score)
+    write_mention_lists(texts, mentions.where(F.col("title").isNotNull()), folders)
+    return mentions
+
+
+def annotate_corpus_with_models(
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    parser_command: ParserCommand | None = None,
+) -> DataFrame:
+    """Every news and feature sentence with all layers, by models and an external parser.
+
+    Without a `parser_command` the dry-run parser is shipped as an archive. Called again with the
+    same `output_dir`, it skips the training and the stages that were finished.
+    """
+    corpus, output_dir = Corpus(spark, corpus_dir), output_dir or scratch_folder(spark)
+    if model_dir is None:
+        log = CommitLog(spark, f"{output_dir}/model")
+        if log.find("trained") is None:
+            with log.commit("trained") as commit:
+                SavedModels(corpus, commit.folder).train_all()
+        model_dir = log.find("trained").folder
+    command = parser_command or archived_dry_run(spark)
+    return CorpusAnnotation(corpus, output_dir, SavedModels(corpus, model_dir), command).run()

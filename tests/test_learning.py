@@ -1,23 +1,29 @@
 """Trained models: held-out quality, no use of held-out labels, and degenerate training sets."""
 
 import re
+from math import exp
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from glossmill.functions import brackets
+from glossmill.functions import brackets, text
 from glossmill.learning import held_out, queries
+from glossmill.learning.classifier import N_FEATURES, Classifier
 from glossmill.learning.joint_linking import JointChooser
 from glossmill.learning.lemmatizer import Lemmatizer
 from glossmill.learning.link_ranker import LabelledPassages, LinkModel
 from glossmill.learning.parser import LearnedParser, leaves_of
+from glossmill.learning.saved_models import SavedModels
 from glossmill.learning.token_models import ChunkModel, EntityModel, PosModel
 from glossmill.linking import linker
 from glossmill.linking.encyclopedia import Encyclopedia
-from glossmill.operators.chunking import add_rule_chunks
-from glossmill.operators.tagging import RuleTagger
+from glossmill.plans.workspace import materialize
 from glossmill.sql_definitions import sql_definition
-from tests.support import assert_rows, rows_of, run_sql, table
+from tests.support import assert_rows, dying_before_commit, read_lines, rows_of, run_sql, table
+
+LEAF = r"\([^()]*\)"
+PARSES = "sent_id BIGINT, parse STRING"
 
 
 def labelled_pairs(predictions, corpus, field):
@@ -94,30 +100,66 @@ def test_training_with_one_label_or_none(spark, tmp_path, model, expected):
     assert predictions_of(model(), gold_sentences, tmp_path) == [(2, 1, "Cats", expected)]
 
 
-def agreement(by_model, by_rule, field):
-    """The share of tokens on which both agree; they must have the same sentences and lengths."""
-    rule_labels = {row.sent_id: " ".join(row[field]) for row in by_rule}
-    assert sorted(row.sent_id for row in by_model) == sorted(rule_labels)
-    pairs = [
-        pair
-        for row in by_model
-        for pair in zip(row[field].split(" "), rule_labels[row.sent_id].split(" "), strict=True)
-    ]
-    return sum(ours == theirs for ours, theirs in pairs) / len(pairs)
+@pytest.fixture(scope="module")
+def model_dir(medium_corpus, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("trained") / "models")
+    SavedModels(medium_corpus, folder).train_all()
+    return folder
+
+
+@pytest.fixture
+def without_training(monkeypatch):
+    for name in ("train_tagger", "train_chunker", "train_linker"):
+        monkeypatch.delattr(SavedModels, name)
+
 
+def fitting_trees(corpus, sentences, results):
+    """The results' rows whose sentence has a fitting tree, with that tree and its leaf `labels`."""
+    trees = corpus.trees().join(sentences.select("sent_id", "words"), "sent_id")
+    fitting = trees.where(brackets.fits("parse", "words")).join(results, "sent_id")
+    return fitting.withColumn("labels", brackets.leaf_labels("parse")).collect()
 
-def test_trained_models_tag_the_whole_corpus(spark, medium_corpus):
-    by_model = queries.tag_with_statistical_models(spark, medium_corpus.folder).collect()
-    sentences = medium_corpus.sentences().select("sent_id", "words")
-    by_rule = RuleTagger.from_corpus(medium_corpus).tag(sentences, ["sent_id"]).collect()
-    for field in ("pos", "ner", "lemma"):
-        assert agreement(by_model, by_rule, field) > 0.85
 
+def test_saved_models_tag_the_corpus(spark, medium_corpus, tmp_path, model_dir, without_training):
+    corpus = medium_corpus
+    tags = queries.tag_with_statistical_models(spark, corpus.folder, str(tmp_path), model_dir)
+    lengths = [text.item_count(layer) for layer in ("pos", "ner", "lemma")]
+    expected = corpus.pooled_sentences().select("sent_id", *[F.size("words")] * 3).collect()
+    assert sorted(tags.select("sent_id", *lengths).collect()) == sorted(expected)
+    assert len(read_lines(tmp_path / "lines")) == len(expected)
+    assert not tags.where(F.col("ner").contains("DURATION")).isEmpty()
 
-def test_a_trained_model_chunks_the_whole_corpus(spark, medium_corpus):
-    by_model = queries.chunk_with_pretrained_model(spark, medium_corpus.folder).collect()
-    by_rule = add_rule_chunks(medium_corpus.chunk_inputs()).collect()
-    assert agreement(by_model, by_rule, "chunks") > 0.85
+    scores = reported(spark, tmp_path)
+    assert scores.pos_accuracy >= 0.92 and scores.lemma_accuracy >= 0.96 and scores.ner_f1 >= 0.82
+    rows = fitting_trees(corpus, corpus.sentences(), tags)
+    assert mean(a == b for row in rows for a, b in zip(row.pos.split(), row.labels)) >= 0.92
+
+
+def test_a_saved_model_chunks_the_corpus(
+    spark, medium_corpus, tmp_path, model_dir, without_training
+):
+    corpus = medium_corpus
+    chunks = queries.chunk_with_pretrained_model(spark, corpus.folder, str(tmp_path), model_dir)
+    assert chunks.count() == corpus.chunk_inputs().count()
+    assert reported(spark, tmp_path).accuracy >= 0.95
+
+    noun_phrases, subordinators = [], []
+    for row in fitting_trees(corpus, corpus.chunk_inputs(), chunks):
+        for node in re.finditer(r"\(NP((?: \([^()]*\))+)\)|\(SBAR \(IN ", row.parse):
+            tags = [*row.chunks.split(), "O"][len(re.findall(LEAF, row.parse[: node.start()])) :]
+            if not node[1]:
+                subordinators.append(tags[0] == "B-SBAR")
+            elif "(POS " not in node[1]:
+                n = node[1].count("(")
+                noun_phrases.append(tags[:n] == ["B-NP", *["I-NP"] * (n - 1)] and tags[n] != "I-NP")
+    assert mean(noun_phrases) >= 0.85 and mean(subordinators) >= 0.75
+
+
+def test_the_number_of_features_does_not_depend_on_the_rows(spark):
+    for n_rows in (10, 5000):
+        label = (F.col("id") % 2).cast("string")
+        trained = Classifier.train(spark.range(n_rows), F.array(F.hash(label)), label)
+        assert trained.weights.numFeatures == N_FEATURES
 
 
 def phrase_brackets(parse):
@@ -154,30 +196,41 @@ def test_held_out_bracket_f1(spark, medium_corpus, tmp_path):
     assert reported(spark, tmp_path).f1 == pytest.approx(f1)
 
 
-def test_the_parser_generalises_and_falls_back_to_a_flat_tree(spark):
-    schema = "sent_id BIGINT, parse STRING"
-    seen = "(S1 (S (NP (JJ a) (JJ b) (JJ c) (JJ d) (NN e)) (VP (VB f))))"
-    wanted = [
-        "(S1 (S (NP (JJ a) (JJ b) (JJ c) (JJ d) (JJ x) (NN )) (VP (VB 4 2))))",
-        "(S1 (VB wrong) (NN order))",
-        "(S1 (NEW tag))",
-        f"(S1 {'(JJ a) ' * 39}(NN e) (VB f))",
-    ]
-    sentences = leaves_of(table(spark, schema, enumerate(wanted)))
-    parsed = LearnedParser.train(table(spark, schema, [(1, seen)])).parse(sentences)
-    assert_rows(parsed.select("sent_id", "predicted_parse"), enumerate(wanted))
-    untrained = LearnedParser.train(table(spark, schema, [])).parse(sentences.where("sent_id > 0"))
-    assert_rows(untrained.select("predicted_parse"), zip(wanted[1:]))
+def parsed_by(trees, wanted):
+    """(predicted_parse, made_by) for the leaves of the wanted parses, in order."""
+    sentences = leaves_of(table(trees.sparkSession, PARSES, enumerate(wanted)))
+    parsed = LearnedParser.train(trees).parse(sentences).orderBy("sent_id")
+    return [(row.predicted_parse, row.made_by) for row in parsed.collect()]
+
+
+def test_the_parser_generalises_and_keeps_phrases_where_it_finds_no_derivation(spark):
+    noun_phrase = "(NP (JJ a) (JJ b) (JJ c) (NN e))"
+    clause = f"(S {noun_phrase} (VP (VB f)) (. .))"
+    wanted = {
+        "(S1 (S (NP (JJ a) (JJ b) (JJ c) (JJ x) (NN )) (VP (VB 4 2)) (. .)))": "grammar",
+        f"(S1 (VP (VB wrong)) (NEW tag) {noun_phrase})": "fragments",
+        f"(S1 {' '.join([clause] * 10)})": "pieces",
+    }
+    assert parsed_by(table(spark, PARSES, [(1, f"(S1 {clause})")]), wanted) == [*wanted.items()]
+    assert parsed_by(table(spark, PARSES, []), ["(X (A a))"]) == [("(S1 (A a))", "fragments")]
+
+
+def test_a_rare_rule_and_a_long_unary_chain_survive(spark):
+    rare = "(S1 (A (B (C (D (E (UH oh)))))))"
+    parse = F.when(F.col("id") == 0, rare).otherwise("(S1 (S (NP (NN a)) (VP (VB b))))")
+    trees = spark.range(12_000).select(F.col("id").alias("sent_id"), parse.alias("parse"))
+    assert parsed_by(trees, [rare]) == [(rare, "grammar")]
 
 
 def test_the_learned_grammar_fills_every_gap_with_a_fitting_tree(spark, awkward_corpus):
-    filled = queries.parse_with_learned_grammar(spark, awkward_corpus.folder)
-    all_trees = filled.union(awkward_corpus.trees().select("sent_id", "parse"))
+    filled = materialize(queries.parse_with_learned_grammar(spark, awkward_corpus.folder))
+    all_trees = filled.drop("made_by").union(awkward_corpus.trees().select("sent_id", "parse"))
     tagged = awkward_corpus.chunk_inputs().where(F.size("words") > 0)
     fitting = tagged.join(all_trees, "sent_id").where(
         brackets.is_tree("parse") & brackets.fits("parse", "words")
     )
     assert_rows(fitting.select("sent_id"), rows_of(tagged.select("sent_id")))
+    assert mean(len(phrase_brackets(row.parse)) > 1 for row in filled.collect()) > 0.9
 
 
 def test_the_link_ranker_beats_the_first_candidate(spark, medium_corpus, tmp_path):
@@ -240,11 +293,65 @@ def test_facts_and_longer_names_outweigh_the_prior(spark):
     ]
 
 
+def test_joint_choices_settle_on_supported_pairs_without_a_stale_bonus(spark):
+    titles = [f"{name} ({n})" for name in ("Bo", "Troy", "Ada", "Quillan") for n in "ab"]
+    pages = [(n, title, None, "", None) for n, title in enumerate(titles)]
+    encyclopedia = Encyclopedia(table(spark, "kb_pages", pages), table(spark, "lexicon", []))
+    pairs = [("Bo (a)", "Troy (b)"), ("Bo (b)", "Troy (a)"), ("Ada (b)", "Quillan (b)")]
+    facts = encyclopedia.facts(table(spark, "kb_relations", [(a, "near", b) for a, b in pairs]))
+    choose = JointChooser(LinkModel([0.0, 1.0], [-1.0]), facts, table(spark, "gazetteer", []))
+    texts = [("1", "Bo, Troy"), ("2", "Ada, Quillen quillen"), ("3", "Ada, Troy")]
+    documents = table(spark, "doc_name STRING, doc_text STRING", texts)
+    linked = linker.link_mentions(documents, encyclopedia, choose, misspelt=True)
+    rows = linked.orderBy("doc_name", "char_begin").collect()
+    assert (rows[0].title, rows[1].title) in pairs
+    assert [row.title for row in rows[2:]] == [*pairs[2], None, None]
+    supported, alone = 1 / (1 + exp(-1)), 1 / (1 + exp(1))
+    assert [row.score for row in rows] == pytest.approx([supported] * 4 + [alone] * 2)
+
+
+def test_joint_linking_beats_the_plain_linker_on_held_out_passages(
+    spark, medium_corpus, tmp_path, model_dir, without_training
+):
+    queries.link_with_global_inference(spark, medium_corpus.folder, str(tmp_path), model_dir)
+    scores = reported(spark, tmp_path)
+    assert scores.accuracy >= scores.plain_accuracy + 0.01
+    assert len(read_lines(tmp_path / "lines")) == medium_corpus.texts().count()
+
+
 def test_joint_linking_gives_every_mention_one_of_its_candidates_or_none(spark, awkward_corpus):
     rows = queries.link_with_global_inference(spark, awkward_corpus.folder).collect()
     _, candidates = run_sql(sql_definition("mention_candidates"), awkward_corpus.folder)
+    _, similar = run_sql(sql_definition("similar_name_candidates"), awkward_corpus.folder)
     allowed = {(doc_name, begin, title) for doc_name, begin, _, _, title, _ in candidates}
-    assert sorted(row[:2] for row in rows) == sorted({candidate[:2] for candidate in allowed})
-    linked = [row for row in rows if row.title is not None]
+    misspelt = {word for word, *_ in similar}
+    exact = [row for row in rows if row.surface.lower() not in misspelt]
+    assert len(exact) < len(rows)
+    assert sorted(row[:2] for row in exact) == sorted({candidate[:2] for candidate in allowed})
+    linked = [row for row in exact if row.title is not None]
     assert len(linked) > len(rows) / 10
     assert all((*row[:2], row.title) in allowed and 0.5 <= row.score <= 1 for row in linked)
+
+
+def test_annotation_with_models_and_a_parser_resumes_and_covers_every_sentence(
+    spark, awkward_corpus, tmp_path, model_dir, without_training
+):
+    arguments = (spark, awkward_corpus.folder, str(tmp_path), model_dir)
+    with dying_before_commit(".dependencies."), pytest.raises(InterruptedError):
+        queries.annotate_corpus_with_models(*arguments)
+    annotated = queries.annotate_corpus_with_models(*arguments)
+    assert len(list(tmp_path.glob("*.parses.*"))) == 1
+
+    sentences = awkward_corpus.pooled_sentences()
+    tokens = sentences.select("sent_id", text.spaced("words"))
+    assert_rows(annotated.select("sent_id", "tokens"), rows_of(tokens))
+    source = (
+        F.when(F.size("words") == 0, None)
+        .when(brackets.fits("parse", "words"), "delivered")
+        .when(F.size("words") <= 100, "external")
+        .otherwise("fallback")
+    )
+    sources = sentences.join(awkward_corpus.pooled_trees(), "sent_id", "left")
+    assert_rows(annotated["sent_id", "parse_source"], rows_of(sources.select("sent_id", source)))
+    is_sound = brackets.is_tree("parse") & brackets.fits("parse", text.items("tokens"))
+    assert annotated.where((F.col("tokens") != "") & ~(is_sound & (F.col("deps") != ""))).isEmpty()
