@@ -5,6 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from glossmill.plans.workspace import materialize
 from glossmill.sources.filesystem import FileSystem
@@ -65,8 +66,10 @@ class HotKeys:
             .orderBy(F.desc("_salts"))
             .limit(_MAX_HOT_KEYS)
         )
-        found = hottest.toArrow()
-        return self._rows.sparkSession.createDataFrame(found, hottest.schema) if found else None
+        # As a constant of the plan, both sides of a join and every retry see the same salts.
+        found = ",".join(row for (row,) in hottest.select(F.to_json(F.struct("*"))).collect())
+        rows = F.inline(F.from_json(F.lit(f"[{found}]"), ArrayType(hottest.schema)))
+        return self._rows.sparkSession.range(1, numPartitions=1).select(rows) if found else None
 
 
 def _stored(table: DataFrame) -> DataFrame:
