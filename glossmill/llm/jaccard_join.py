@@ -33,6 +33,8 @@ _TILE = ["leader", "row", "column"]
 _ROWS_PER_BATCH = 2**16
 _SLICE_SHINGLES = 2**21
 _BYTES_PER_ROW = 64
+_FLOOD_ROWS = 32
+_MAX_FLOODS = 100_000
 
 
 def _hashed(n_parts: str, *seed: Column | str) -> Column:
@@ -78,13 +80,33 @@ class _Join:
         self.rows = materialize(
             docs.select(tasks.doc_id(), digest, F.octet_length(text).alias("n_bytes"))
         )
-        weight = F.col("n_bytes") + _BYTES_PER_ROW
-        n_blocks = tasks.parts_needed(self.rows, weight, tasks.BLOCK_SIZE)
-        self._sets = materialize(
-            ordered_sets(docs.select(digest, text), n_blocks, n_words, self._threshold)
+        self.copies = materialize(
+            self.rows.groupBy("digest", "n_bytes").agg(
+                F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")
+            )
         )
+        weight = F.col("n_bytes") + _BYTES_PER_ROW
+        n_blocks = tasks.parts_needed(self.copies, weight, tasks.BLOCK_SIZE)
+        texts = self._without_floods(docs.select(tasks.doc_id(), digest, text))
+        self._sets = materialize(ordered_sets(texts, n_blocks, n_words, self._threshold))
         self._members = materialize_result(docs.sparkSession, self._circles)
 
+    def _without_floods(self, texts: DataFrame) -> DataFrame:
+        """digest and text, with one row standing for each of the most copied texts.
+
+        The other copies are removed where their block is read, which a flood would overfill.
+        """
+        floods = materialize(
+            self.copies.where(F.col("n_rows") > _FLOOD_ROWS)
+            .orderBy(F.desc(F.col("n_rows") * F.col("n_bytes")), "digest")
+            .limit(_MAX_FLOODS)
+        )
+        return (
+            texts.join(F.broadcast(floods), "digest", "left")
+            .where(F.col("n_rows").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
+            .select("digest", "text")
+        )
+
     def _n_slices(self) -> Column:
         load = F.greatest("size", F.lit(_SLICE_SHINGLES // self._slice_sets))
         return F.ceil(F.sum(load) / _SLICE_SHINGLES)
@@ -181,9 +203,9 @@ class _Join:
                     if other != node and min({*circles} & {*others_circles}) == leader
                 )
 
-        copies = self.rows.groupBy("digest").count().join(self._sets, "digest")
+        copies = self.copies.join(self._sets, "digest").select("node", "n_rows")
         circles = self._members.groupBy("node").agg(F.collect_list("leader").alias("circles"))
-        described = circles.join(copies.select("node", "count"), "node").join(self._members, "node")
+        described = circles.join(copies, "node").join(self._members, "node")
         members = self._with_sets(materialize(described))
         own, each = _hashed("n_slices"), _each("n_slices")
         tiles = (
@@ -191,7 +213,7 @@ class _Join:
             .union(members.select("*", own, each, F.lit(False)))
             .toDF(*members.columns, "row", "column", "is_host")
         )
-        columns = ["node", "count", "circles", "leader", "is_host"]
+        columns = ["node", "n_rows", "circles", "leader", "is_host"]
         counts = _map_tiles(tiles, columns, count, "node BIGINT, n BIGINT")
         return counts.groupBy("node").agg(F.sum("n").alias("n_similar"))
 
@@ -217,13 +239,14 @@ def _grouped_rows(docs: DataFrame, *settings, count_links: bool = False) -> Data
         join = _Join(docs, *settings)
         texts = join.texts()
         if count_links:
-            n_links = F.when(F.col("size") > 0, F.col("count") - 1 + F.zeroifnull("n_similar"))
+            n_links = F.when(F.col("size") > 0, F.col("n_rows") - 1 + F.zeroifnull("n_similar"))
             texts = (
                 texts.join(join.link_counts(), "node", "left")
-                .join(join.rows.groupBy("digest").count(), "digest")
+                .join(join.copies, "digest")
                 .select(*texts.columns, F.zeroifnull(n_links).alias("n_links"))
             )
-        return spread_join(join.rows.drop("n_bytes"), texts.drop("node"), "digest")
+        hot = HotKeys(join.copies, "digest", "n_rows")
+        return spread_join(join.rows.drop("n_bytes"), texts.drop("node"), "digest", hot=hot)
 
     return materialize_result(docs.sparkSession, build)
 

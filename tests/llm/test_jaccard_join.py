@@ -73,6 +73,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
 def test_awkward_rows_and_similarities_at_the_threshold(spark):
     texts = ["a b c d e f g h i", "a b c d e f g h", "k l m n o p q r", "k l m n o p q"]
     texts += ["Two\x0bWORDS", " two words\r\n", "two\xa0words", "É", "é", "a b c d e", "x " * 50]
+    texts += texts[:1] * 40
     rows = [*AWKWARD_ROWS, *enumerate(texts, 100), (None, "x x x x x"), (None, None)]
     found = similar_components(documents(spark, rows), count_links=True)
     assert_rows(found, components_by_hand(rows))
