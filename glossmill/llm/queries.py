@@ -20,7 +20,7 @@ from glossmill.llm import (
 )
 from glossmill.llm.chat_template import ChatTemplate
 from glossmill.llm.tokenizer_files import tokenizer_path
-from glossmill.plans.workspace import scratch_folder
+from glossmill.plans.workspace import scratch_folder, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -33,10 +33,16 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def _documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents for an operator without a shuffle, which a single file would leave serial."""
+    documents = read_table(spark, corpus_dir, "documents")
+    return spread(documents) if len(documents.inputFiles()) == 1 else documents
+
+
 def unigram_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: its pre-tokens, and the length and score of its best unigram segmentation."""
     piece_scores = token_counts.read_piece_scores(tokenizer_path(PIECE_TOKENIZER))
-    return token_counts.count_tokens(read_table(spark, corpus_dir, "documents"), piece_scores)
+    return token_counts.count_tokens(_documents(spark, corpus_dir), piece_scores)
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -114,7 +120,7 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = read_table(spark, corpus_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = language_id.train_language_model(documents.where(~held_out))
-    return language_id.identify_languages(documents, model).select(
+    return language_id.identify_languages(_documents(spark, corpus_dir), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
     )
 
@@ -122,7 +128,7 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: the number and digest of its BPE ids, and the digest of their decoded text."""
     file = tokenizer_path(BYTE_TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, corpus_dir, "documents"), file)
+    encoded = bpe.encode_texts(_documents(spark, corpus_dir), file)
     return bpe.decode_ids(encoded, file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -45,9 +45,10 @@ def test_a_full_trie_changes_no_count(piece_scores, monkeypatch):
     assert list(map(ScoredTrie(piece_scores).insert, words)) == expected
 
 
-def test_awkward_rows_count_as_in_the_library(spark, piece_scores, unigram):
+def test_awkward_rows_count_as_in_the_library_without_a_shuffle(spark, piece_scores, unigram):
     rows = [*AWKWARD_ROWS, *enumerate(odd_texts(2000), 100)]
     counts = count_tokens(documents(spark, rows).coalesce(2), piece_scores)
+    assert "Exchange" not in plan_of(counts)
     expected = [(doc_id, len(library_ids(unigram, text))) for doc_id, text in rows]
     assert_rows(counts.select("doc_id", "n_tokens"), expected)
 
@@ -57,9 +58,8 @@ def test_nothing_to_count(spark):
     assert_rows(count_tokens(documents(spark, [(1, None)]), {"a": -1.0}), [(1, 0, 0, 0.0)])
 
 
-def test_the_query_counts_all_documents_without_a_shuffle(spark, tables_dir, unigram):
+def test_the_query_counts_all_documents(spark, tables_dir, unigram):
     counts = unigram_token_counts(spark, tables_dir)
     rows = rows_of(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    assert "Exchange" not in plan_of(counts)
     expected = [(doc_id, len(library_ids(unigram, text))) for doc_id, text in rows]
     assert_rows(counts.select("doc_id", "n_tokens"), expected)
