@@ -5,11 +5,14 @@ the last return rows of `docs` unchanged, extra columns included. Texts that are
 letter go in the first stage, repeated rows in the second, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.llm import exact_dedup, jaccard_join, language_id
 from glossmill.llm.queries import packed_pieces, read_table
 from glossmill.plans.workspace import materialize_result, release
+from glossmill.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +51,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    command = argparse.ArgumentParser(description=__doc__)
+    command.add_argument("tables", help="the folder with documents.parquet")
+    command.add_argument("output", help="the new folder to write")
+    options = command.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
