@@ -182,9 +182,9 @@ def pack_sequences(
         for some in tasks.bundles(sequences(batches), lambda row: len(row[1]), tasks.BLOCK_SIZE):
             yield tasks.batch_of(some, schema)
 
+    pooled = rows.withColumn("pool", tasks.hashed_part(n_pools, *rows.columns))
     return (
-        rows.withColumn("pool", F.pmod(F.xxhash64(*rows.columns), F.lit(n_pools)))
-        .repartition("pool")
+        tasks.deal(pooled, "pool", n_pools)
         .sortWithinPartitions("pool", *rows.columns)
         .mapInArrow(pack, _SEQUENCE_SCHEMA)
     )

@@ -39,6 +39,17 @@ def parts_needed(rows: DataFrame, size: Column | str, part_size: int) -> int:
     return -(-total // part_size)
 
 
+def hashed_part(n_parts: int, *columns: str) -> Column:
+    """A row's part, numbered from 0."""
+    return F.pmod(F.xxhash64(*columns), F.lit(n_parts)).cast("int")
+
+
+def deal(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """Shuffle numbered parts to the tasks in turn; a hash would load them unevenly."""
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(n_parts, most_tasks), part)
+
+
 def _return_unused_memory() -> None:
     """Workers outlive their tasks, and Arrow and NumPy would each hold on to their own peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
