@@ -141,13 +141,15 @@ def top_inner_products(
         for some in tasks.bundles(hits(batches), lambda _: 1, _HITS_PER_BATCH):
             yield tasks.batch_of(some, schema)
 
-    own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
+    own_shard = tasks.hashed_part(n_shards, "vec_id")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-    found = (
+    sharded = (
         _one_per_id(candidates)
         .select("*", own_shard.alias("shard"), F.lit(False).alias("is_query"))
         .union(_one_per_id(_usable(queries)).select("*", every_shard, F.lit(True)))
-        .repartition(n_shards, "shard")
+    )
+    found = (
+        tasks.deal(sharded, "shard", n_shards)
         .sortWithinPartitions("shard", "is_query")
         .mapInArrow(search, _HIT_SCHEMA)
     )
