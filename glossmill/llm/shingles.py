@@ -15,8 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from glossmill.llm import tasks
 
@@ -26,8 +25,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _RAREST = np.uint64(63)
 _BLOCKS_PER_BUCKET = 2
 
-_COUNT_SCHEMA = "bucket BIGINT, sender BIGINT, tags BINARY, counts BINARY"
-_REPLY_SCHEMA = "receiver BIGINT, from_bucket BIGINT, magnitudes BINARY"
+_COUNT_SCHEMA = "bucket INT, sender INT, tags BINARY, counts BINARY"
+_REPLY_SCHEMA = "receiver INT, from_bucket INT, magnitudes BINARY"
 _SET_SCHEMA = "node BIGINT, digest BINARY, size BIGINT, signature ARRAY<BIGINT>, shared BINARY"
 
 
@@ -140,12 +139,14 @@ def ordered_sets(texts: DataFrame, n_blocks: int, n_words: int, threshold: Fract
         sets = _Block(block, n_words, n_buckets).ordered_sets(replies, threshold)
         return pa.table(tasks.batch_of(sets, set_schema))
 
+    def grouped(rows: DataFrame, part: str, n_parts: int) -> GroupedData:
+        return tasks.deal(rows, part, n_parts).groupBy(part)
+
+    fewer = texts.mapInArrow(drop_local_copies, texts.schema)
     # Both passes over the blocks read the same shuffle.
-    blocks = (
-        texts.mapInArrow(drop_local_copies, texts.schema)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
-        .groupBy("block")
+    blocks = grouped(
+        fewer.withColumn("block", tasks.hashed_part(n_blocks, "digest")), "block", n_blocks
     )
     counts = blocks.applyInArrow(count, _COUNT_SCHEMA)
-    replies = counts.groupBy("bucket").applyInArrow(reply, _REPLY_SCHEMA)
-    return blocks.cogroup(replies.groupBy("receiver")).applyInArrow(order, _SET_SCHEMA)
+    replies = grouped(counts, "bucket", n_buckets).applyInArrow(reply, _REPLY_SCHEMA)
+    return blocks.cogroup(grouped(replies, "receiver", n_blocks)).applyInArrow(order, _SET_SCHEMA)
