@@ -2,13 +2,15 @@
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glossmill.functions.arrays import bind
+from glossmill.functions.arrays import between, bind
+from glossmill.functions.text import find_all
+
+_PAGE_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class ChatTemplate:
                 for role, opening, end in self.roles
             )
             spelt_out = F.split(inside(turn, named, other_closing), re.escape(divider))
-            return reduce(F.coalesce, [*known, spelt_out])
+            return F.coalesce(*known, spelt_out)
 
         def restored(pair: Column) -> Column:
             role, text = self.unescape(pair[0]), self.unescape(pair[1])
@@ -111,8 +113,15 @@ class ChatTemplate:
     def learned_text(self, formatted: Column | str, loss_spans: Column | str) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
 
-        def cut(text: Column, span: Column) -> Column:
-            return self.unescape(F.substring(text, span.begin + 1, span.end - span.begin))
+        def cut(pages: Column, span: Column) -> Column:
+            first, final = (F.floor(at / _PAGE_CHARS).cast("int") for at in (span.begin, span.end))
+            around = F.array_join(between(pages, first + 1, final + 1), "")
+            own = F.substring(around, span.begin % _PAGE_CHARS + 1, span.end - span.begin)
+            return self.unescape(own)
 
-        masked = bind(formatted, lambda text: F.transform(loss_spans, lambda span: cut(text, span)))
+        # Finding an offset scans all text before it, so each span is sought in its own pages.
+        masked = bind(
+            find_all(formatted, f"(?s).{{1,{_PAGE_CHARS}}}+"),
+            lambda pages: F.transform(loss_spans, lambda span: cut(pages, span)),
+        )
         return F.array_join(masked, "")

@@ -88,6 +88,14 @@ def test_any_turns_are_read_back_exactly(spark):
     assert_rows(read_back, zip(range(len(chats)), chats, learned))
 
 
+def test_one_very_long_conversation(spark):
+    texts = [f"😀 {n} " * (n % 40) for n in range(20_000)]
+    turns = table(spark, TURNS, [(1, n, "assistant", text) for n, text in enumerate(texts)])
+    formatted = format_reply_trees(as_reply_chains(turns))
+    read_back = formatted.select("n_turns", TEMPLATE.learned_text("text", "loss_spans"))
+    assert_rows(read_back, [(len(texts), "".join(texts))])
+
+
 def test_every_row_of_a_chain_is_a_turn(spark):
     rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 0, None, None)]
     rows += [(1, 5, "user", "a")] * 2
