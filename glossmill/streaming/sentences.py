@@ -11,7 +11,6 @@ from glossmill.functions import text
 from glossmill.operators.tagging import SentenceTagger, tag_fields
 from glossmill.plans.ordering import min_before, newest_row
 from glossmill.plans.workspace import materialize
-from glossmill.session import changed_settings
 from glossmill.sources import records
 from glossmill.sources.keyed_table import ID_BUCKET_WIDTH, KeyedTable
 from glossmill.sources.quarantine import quarantine_table, rejected_records
@@ -182,7 +181,11 @@ class FeedErrorRates(TableStream):
     def start(
         self, feeds: Mapping[records.Layout, DataFrame], interval: str | None = None
     ) -> StreamingQuery:
-        """Start or resume counting; `feeds` gives the stream of each layout."""
+        """Start or resume counting; `feeds` gives the stream of each layout.
+
+        A stream keeps the partition count that it starts with, and this state is tiny. On a large
+        cluster, read the feeds in a `newSession()` with few `spark.sql.shuffle.partitions`.
+        """
         lines = (
             stream.select(
                 F.lit(layout.name).alias("feed"), "written_at", layout.problem().alias("reason")
@@ -196,9 +199,7 @@ class FeedErrorRates(TableStream):
             .select("feed", F.col("window.start").alias("day_start"), "n_lines", "n_rejected")
             .withColumn("error_rate", F.col("n_rejected") / F.col("n_lines"))
         )
-        # A stream keeps the partition count that it starts with, and this state is tiny.
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(len(feeds))}):
-            return self._start(daily, interval)
+        return self._start(daily, interval)
 
     def apply(self, increment: DataFrame, label: str) -> None:
         self.table.merge(increment, label=label)
