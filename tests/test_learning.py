@@ -18,6 +18,7 @@ from glossmill.learning.saved_models import SavedModels
 from glossmill.learning.token_models import ChunkModel, EntityModel, PosModel
 from glossmill.linking import linker
 from glossmill.linking.encyclopedia import Encyclopedia
+from glossmill.operators.tagging import RuleTagger
 from glossmill.plans.workspace import materialize
 from glossmill.sql_definitions import sql_definition
 from tests.support import assert_rows, dying_before_commit, read_lines, rows_of, run_sql, table
@@ -135,6 +136,19 @@ def test_saved_models_tag_the_corpus(spark, medium_corpus, tmp_path, model_dir,
     assert mean(a == b for row in rows for a, b in zip(row.pos.split(), row.labels)) >= 0.92
 
 
+def test_tagging_without_broadcasts_gives_the_same_tags(small_corpus, model_dir, request):
+    taggers = (SavedModels(small_corpus, model_dir).tagger(), RuleTagger.from_corpus(small_corpus))
+    sentences = small_corpus.sentences().select("sent_id", "doc_name", "words")
+
+    def tags():
+        tagged = (tagger.tag(sentences, ["sent_id"]) for tagger in taggers)
+        return [rows_of(rows.select("sent_id", "pos", "ner", "lemma")) for rows in tagged]
+
+    with_broadcasts = tags()
+    request.getfixturevalue("as_if_large")
+    assert tags() == with_broadcasts
+
+
 def test_a_saved_model_chunks_the_corpus(
     spark, medium_corpus, tmp_path, model_dir, without_training
 ):
