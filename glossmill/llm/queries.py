@@ -51,7 +51,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     Columns: conv_id, n_turns, turns_sha256 (of each turn's role and text, a line feed after both),
     loss_chars and loss_sha256 (of the text under the loss mask) and formatted_chars.
     """
-    formatted = reply_trees.format_reply_trees(reply_trees.as_reply_chains(turns), 1, template)
+    formatted = reply_trees.format_reply_chains(turns, template)
     read_back = formatted.select(
         "conv_id",
         template.turns("text").alias("turns"),

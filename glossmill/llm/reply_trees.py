@@ -3,46 +3,24 @@
 Self-joins double the reach of every message's pointer to an ancestor, so a depth of n takes log2(n)
 rounds, and each round holds only the messages that have not reached their root. That gives every
 leaf its path's length and score. The paths of the best leaves are then enumerated by joining with
-the same pointers again. No path is built before it is chosen, and the texts are joined last.
+the same pointers again. No path is built before it is chosen, and all of this works on ids alone.
+The texts are shuffled once, straight to the task that writes their conversation.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glossmill.llm.chat_template import ChatTemplate
 from glossmill.llm.tasks import whole_text
-from glossmill.plans.joins import even_lookup, lookup
-from glossmill.plans.ordering import first_row, top_rows
+from glossmill.plans.joins import HotKeys, even_lookup, lookup
+from glossmill.plans.ordering import Order, first_row, max_before, top_rows
 from glossmill.plans.workspace import materialize, materialize_result
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
-
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of (conv_id, turn, role, text) as messages in which each replies to the one before.
-
-    Every row becomes a message. Rows without a turn come last, and rows with the same turn are
-    ordered by role and text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.col("message_id")
-    return (
-        turns.select("conv_id", "turn", whole_text("role"), whole_text())
-        .where(F.col("conv_id").isNotNull())
-        .withColumn("message_id", F.row_number().over(in_order))
-        .withColumns({"parent_id": F.when(number > 1, number - 1), "score": F.lit(0.0)})
-        .drop("turn")
-    )
-
-
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
-    rows = messages.select(*_MESSAGE, "parent_id", whole_text("role"), whole_text(), score)
-    preferred = [F.desc("score"), "parent_id", "role", "text"]
-    return first_row(rows.dropna(subset=_MESSAGE), _MESSAGE, preferred)
+_NO_TURN = 2**63 - 1
 
 
 def _unfinished(hops: DataFrame) -> DataFrame:
@@ -53,12 +31,12 @@ def _finished(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (hops.where(F.col("above").isNull()) for hops in levels))
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
+def _climb(links: DataFrame) -> list[DataFrame]:
     """Level k: per message the one 2**k steps `above`, and the number and total score on the way.
 
     `above` is null once the way has passed the root, and that message is in no later level.
     """
-    first_hops = messages.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score")
+    first_hops = links.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score")
     levels = [materialize(first_hops.toDF(*_MESSAGE, "above", "n_turns", "total"))]
     before, n_unfinished = None, _unfinished(levels[-1]).count()
     # A round in which no message reaches a root leaves only those that lead into a loop.
@@ -76,9 +54,9 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _best_paths(messages: DataFrame, n_branches: int) -> DataFrame:
+def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
     """Per chosen branch and `position` on it, from 1 at the root, the message_id."""
-    levels = _climb(messages)
+    levels = _climb(links)
     answered = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = even_lookup(_finished(levels), answered, _MESSAGE, "left_anti").withColumns(
         {"leaf_id": F.col("message_id"), "branch_score": F.col("total") / F.col("n_turns")}
@@ -100,6 +78,63 @@ def _best_paths(messages: DataFrame, n_branches: int) -> DataFrame:
     return steps
 
 
+def _so_far(value: Column, group: list[str], order: Order) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return value.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _on_paths(texts: DataFrame, steps: DataFrame, order: Order) -> DataFrame:
+    """Each row of `texts` once per step on its message, with its `row_no` within that message.
+
+    A join would shuffle the texts by message, and their conversations would shuffle them again.
+    Here each message's steps are sorted in front of its rows, and a window hands them on.
+    """
+    places = steps.select(*_MESSAGE, F.struct(*_BRANCH[1:], "position").alias("place"))
+    steps_first = [F.isnull("place"), *order]
+    return (
+        texts.unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .select(
+            *texts.columns,
+            _so_far(F.count("text"), _MESSAGE, steps_first).alias("row_no"),
+            _so_far(F.collect_list("place"), _MESSAGE, steps_first).alias("places"),
+        )
+        .where(F.col("row_no") > 0)
+        .select("conv_id", "role", "text", "row_no", F.inline("places"))
+    )
+
+
+def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The rows of `_on_paths` as one conversation per branch, without another shuffle."""
+    role, turn, order = F.col("role"), F.col("turn"), ["position", "row_no"]
+    turn_end = _so_far(F.sum(F.length(turn)), _BRANCH[:2], order) + len(template.begin)
+    in_order = F.sort_array(F.collect_list(F.struct(*order, turn, "span")))
+    return (
+        turns.select(*_BRANCH, *order, template.render(role, F.col("text")).alias("turn"), role)
+        .withColumn("span", template.loss_span(role, turn_end - F.length(turn), turn_end))
+        .groupBy(*_BRANCH)
+        .agg(F.count("*").alias("n_turns"), in_order.alias("turns"))
+        .select(
+            *_BRANCH,
+            "n_turns",
+            F.concat_ws("", F.lit(template.begin), "turns.turn").alias("text"),
+            F.array_compact("turns.span").alias("loss_spans"),
+        )
+    )
+
+
+def _with_large_trees_pruned(rows: DataFrame, steps: DataFrame, preferred: Order) -> DataFrame:
+    """Of a tree that is too large for one task, only one row per message of its chosen paths."""
+    large = HotKeys(rows, "conv_id").salts
+    if large is None:
+        return rows
+    in_large, in_small = (
+        rows.join(F.broadcast(large), "conv_id", how) for how in ("left_semi", "left_anti")
+    )
+    chosen = even_lookup(first_row(in_large, _MESSAGE, preferred), steps, _MESSAGE, "left_semi")
+    return in_small.unionByName(chosen)
+
+
 def format_reply_trees(
     messages: DataFrame, n_branches: int = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
@@ -108,7 +143,7 @@ def format_reply_trees(
     `messages` has conv_id, message_id, parent_id, role, text and score. Branches rank by their
     messages' mean score; ties go to the longer one, then to the smaller leaf. Returns conv_id,
     branch_rank (from 1), leaf_id, branch_score, n_turns, text and loss_spans, whose offsets count
-    code points. A tree may be of any width; only a single path, which is one row, meets in a task.
+    code points. A tree may be of any width: of a large one, only the chosen paths meet in a task.
 
     A null role or text reads as empty, a null or NaN score as 0, and texts are never cut. A message
     whose parent is null or missing is a root. One without conv_id or message_id, or whose parents
@@ -117,22 +152,33 @@ def format_reply_trees(
     """
     if n_branches < 1:
         raise ValueError("n_branches must be at least 1.")
-    messages = materialize(_distinct_messages(messages))
-    steps = materialize_result(messages.sparkSession, lambda: _best_paths(messages, n_branches))
-    role, turn = F.col("role"), F.col("turn")
-    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("position")
-    turn_end = F.sum(F.length(turn)).over(so_far) + len(template.begin)
-    in_order = F.sort_array(F.collect_list(F.struct("position", turn, "span")))
-    return (
-        steps.join(messages, _MESSAGE)
-        .select(*_BRANCH, "position", template.render(role, F.col("text")).alias("turn"), role)
-        .withColumn("span", template.loss_span(role, turn_end - F.length(turn), turn_end))
-        .groupBy(*_BRANCH)
-        .agg(F.count("*").alias("n_turns"), in_order.alias("turns"))
-        .select(
-            *_BRANCH,
-            "n_turns",
-            F.concat_ws("", F.lit(template.begin), "turns.turn").alias("text"),
-            F.array_compact("turns.span").alias("loss_spans"),
-        )
-    )
+    score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
+    rows = messages.select(*_MESSAGE, "parent_id", score, whole_text("role"), whole_text())
+    rows = rows.dropna(subset=_MESSAGE)
+    preferred = [F.desc("score"), "parent_id", "role", "text"]
+    links = first_row(rows.drop("role", "text"), _MESSAGE, preferred[:2])
+    steps = materialize_result(rows.sparkSession, lambda: _best_paths(links, n_branches))
+    turns = _on_paths(_with_large_trees_pruned(rows, steps, preferred), steps, preferred)
+    return _formatted(turns.where(F.col("row_no") == 1), template)
+
+
+def format_reply_chains(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format rows of (conv_id, turn, role, text) as trees in which each turn answers the last.
+
+    The columns are those of `format_reply_trees`. Every row with a conv_id is a turn, also a
+    repeated one. `turn` is an integer and may have gaps; rows without one come last, and rows with
+    the same one are ordered by role and text. A null role or text reads as empty, texts are never
+    cut, other columns are ignored, and no rows give no rows.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_NO_TURN)).alias("message_id")
+    rows = turns.select("conv_id", number, whole_text("role"), whole_text())
+    rows = rows.dropna(subset=_MESSAGE)
+
+    def paths() -> DataFrame:
+        own = F.col("message_id")
+        linked = max_before(rows.select(*_MESSAGE), ["conv_id"], [own], own, "parent_id")
+        links = linked.where(~own.eqNullSafe(F.col("parent_id")))
+        return _best_paths(links.withColumn("score", F.lit(0.0)), 1)
+
+    steps = materialize_result(rows.sparkSession, paths)
+    return _formatted(_on_paths(rows, steps, ["role", "text"]), template)

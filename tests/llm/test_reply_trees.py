@@ -8,7 +8,7 @@ import random
 import pytest
 
 from glossmill.llm.chat_template import ChatTemplate
-from glossmill.llm.reply_trees import as_reply_chains, format_reply_trees
+from glossmill.llm.reply_trees import format_reply_chains, format_reply_trees
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, plan_of, table
 
@@ -81,7 +81,7 @@ def test_any_turns_are_read_back_exactly(spark):
     chats = [[turn() for _ in range(draw.randint(1, 4))] for _ in range(1500)]
     chats.append([{"role": "assistant", "text": "<" + "\\" * 500_000 + "s> word" * 100_000}])
     rows = [(n, at, *t.values()) for n, chat in enumerate(chats) for at, t in enumerate(chat)]
-    read_back = format_reply_trees(as_reply_chains(table(spark, TURNS, rows))).select(
+    read_back = format_reply_chains(table(spark, TURNS, rows)).select(
         "conv_id", TEMPLATE.turns("text"), TEMPLATE.learned_text("text", "loss_spans")
     )
     learned = ("".join(t["text"] for t in chat if t["role"] == "assistant") for chat in chats)
@@ -91,21 +91,28 @@ def test_any_turns_are_read_back_exactly(spark):
 def test_one_very_long_conversation(spark):
     texts = [f"😀 {n} " * (n % 40) for n in range(20_000)]
     turns = table(spark, TURNS, [(1, n, "assistant", text) for n, text in enumerate(texts)])
-    formatted = format_reply_trees(as_reply_chains(turns))
+    formatted = format_reply_chains(turns)
     read_back = formatted.select("n_turns", TEMPLATE.learned_text("text", "loss_spans"))
     assert_rows(read_back, [(len(texts), "".join(texts))])
 
 
 def test_every_row_of_a_chain_is_a_turn(spark):
     rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 0, None, None)]
-    rows += [(1, 5, "user", "a")] * 2
-    chain = as_reply_chains(with_clashes(table(spark, TURNS, rows)))
-    expected = [(1, None, ""), (2, 1, "a"), (3, 2, "a"), (4, 3, "b"), (5, 4, "z")]
-    assert_rows(chain.select("message_id", "parent_id", "text"), expected)
+    rows += [(1, 5, "user", "a")] * 2 + [(None, 0, "user", "in no conversation")]
+    chain = format_reply_chains(with_clashes(table(spark, TURNS, rows)))
+    expected = [(1, 5, ["", "a", "a", "b", "z"])]
+    assert_rows(chain.select("conv_id", "n_turns", TEMPLATE.turns("text").text), expected)
+
+
+def test_texts_are_shuffled_once(as_if_large, spark):
+    tree = format_reply_trees(table(spark, MESSAGES, [(1, 1, None, "user", "Hi", 1.0)]))
+    chain = format_reply_chains(table(spark, TURNS, [(1, 1, "user", "Hi")]))
+    assert [plan_of(formatted).count("Exchange") for formatted in (tree, chain)] == [1, 1]
 
 
 def test_no_messages(spark):
     assert_rows(format_reply_trees(table(spark, MESSAGES, [])), [])
+    assert_rows(format_reply_chains(table(spark, TURNS, [])), [])
 
 
 @pytest.mark.parametrize("begin", ["", "<<s>", "[INST", "[INST]", "<\\s>"])
