@@ -4,6 +4,9 @@ The candidates are hashed into shards of bounded size. A shard sorts its rows on
 and the queries stream past it. A query reads each list from the end that favours it and scores the
 rows that it meets. No row further down can score more than the values at the current depth do, so
 it stops once that bound cannot beat its k-th result. The shards' results are then merged.
+
+Queries go down the lists in blocks, so that one matrix product scores the rows that any of them
+meets. Each keeps its own bound, and leaves the block when it is done.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +23,11 @@ from glossmill.plans.ordering import top_rows
 
 _HIT_SCHEMA = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 _HITS_PER_BATCH = 2**16
+_SCORES_PER_BLOCK = 2**19
 _LONG = np.iinfo(np.int64)
+_NO_SCORE = _LONG.min
+
+Vectors = list[tuple[int | None, np.ndarray]]
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -33,57 +40,83 @@ def quantized(vector: Column | str, scale: int) -> Column:
     return F.when(F.forall(vector, is_finite), whole)
 
 
+def _matrix(rows: Vectors, n_dimensions: int) -> np.ndarray:
+    matrix = np.zeros((len(rows), n_dimensions), np.int64)
+    for padded, (_, vector) in zip(matrix, rows):
+        padded[: len(vector)] = vector[:n_dimensions]
+    return matrix
+
+
+def _as_long(scores: np.ndarray) -> np.ndarray:
+    in_range = scores.clip(-_LONG.max, _LONG.max) if scores.dtype == object else scores
+    return in_range.astype(np.int64)
+
+
+def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each query's line of at least `k` rows and scores, the best in order."""
+    query, at = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    firsts = query.searchsorted(np.arange(len(scores)))
+    rows, scores = rows[query, at], scores[query, at]
+    chosen = np.lexsort((rows, ~scores, query))[firsts[:, None] + np.arange(k)]
+    return rows[chosen], scores[chosen]
+
+
 class SortedLists:
     """Integer vectors with, for each dimension, their rows in ascending order of that component."""
 
-    def __init__(self, rows: list[tuple[int, np.ndarray]]) -> None:
-        self._ids = np.array([vec_id for vec_id, _ in rows], np.int64)
-        n_dimensions = max((len(vector) for _, vector in rows), default=0)
-        self._vectors = np.zeros((len(rows), n_dimensions), np.int64)
-        for padded, (_, vector) in zip(self._vectors, rows):
-            padded[: len(vector)] = vector
+    def __init__(self, rows: Vectors) -> None:
+        rows = sorted(rows, key=itemgetter(0))
+        self._ids = [vec_id for vec_id, _ in rows]
+        self._row_of = {vec_id: row for row, vec_id in enumerate(self._ids)}
+        self._vectors = _matrix(rows, max((len(vector) for _, vector in rows), default=0))
         self._lists = np.argsort(self._vectors.T, axis=1).astype(np.int32)
         self._magnitudes = np.abs(self._vectors.astype(float)).max(axis=0, initial=0)
         self.n_scored = 0
 
-    def search(self, vector: np.ndarray, k: int, own_id: int | None) -> list[tuple[int, int]]:
-        """The best (vec_id, score) but for `own_id`, by descending score and then ascending id."""
-        n_rows, n_dimensions = self._vectors.shape
-        query = np.zeros(n_dimensions, np.int64)
-        query[: len(vector)] = vector[:n_dimensions]
-        used = np.flatnonzero(query)
-        from_top = query[used, None] > 0
-        if np.abs(query.astype(float)) @ self._magnitudes > _LONG.max / 2:
-            query = query.astype(object)
-
-        unseen = self._ids != own_id
-        ids = scores = np.empty(0, np.int64)
-        depth = 0
-        while unseen.any():
-            steps = np.arange(depth, min(2 * depth + k, n_rows))
-            met = self._lists[used[:, None], np.where(from_top, n_rows - 1 - steps, steps)]
-            # Without a list to read, all rows score 0 and are taken at once.
-            is_met = np.full(n_rows, not len(used))
-            is_met[met] = True
+    def __len__(self) -> int:
+        return len(self._ids)
+
+    def _in_exact_type(self, weights: np.ndarray) -> np.ndarray:
+        """The queries in the fastest type in which no sum can round or overflow."""
+        largest = (np.abs(weights.astype(float)) @ self._magnitudes).max(initial=0)
+        return weights.astype(float if largest < 2**52 else np.int64 if largest < 2**62 else object)
+
+    def _read(self, weights: np.ndarray, depths: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows the queries meet at these depths, and per query the most that others score."""
+        bottom, top = self._lists[:, depths], self._lists[:, ::-1][:, depths]
+        # Without a list to read, all rows score 0 and are taken at once.
+        is_met = np.full(len(self), not weights.any())
+        is_met[bottom[(weights < 0).any(axis=0)]] = True
+        is_met[top[(weights > 0).any(axis=0)]] = True
+        deepest = np.where(weights > 0, top[:, -1], bottom[:, -1])
+        values = self._vectors[deepest, np.arange(weights.shape[1])]
+        return is_met, _as_long((weights * values).sum(axis=1))
+
+    def search(self, queries: Vectors, k: int) -> list[list[tuple[int, int]]]:
+        """Per (own id, vector), the best other (vec_id, score), by falling score and rising id."""
+        k = min(k, len(self))
+        weights = self._in_exact_type(_matrix(queries, self._vectors.shape[1]))
+        own_rows = np.array([self._row_of.get(own_id, -1) for own_id, _ in queries])
+        rows, scores = np.full((2, len(queries), k), _NO_SCORE)
+        active, unseen, depth = np.arange(len(queries)), np.ones(len(self), bool), 0
+        while len(active) and unseen.any():
+            is_met, thresholds = self._read(weights[active], slice(depth, 2 * depth + k))
             new = np.flatnonzero(is_met & unseen)
-            unseen[new] = False
-            self.n_scored += len(new)
-            exact = (self._vectors[new] @ query).clip(-_LONG.max, _LONG.max).astype(np.int64)
-            ids, scores = _best(np.append(ids, self._ids[new]), np.append(scores, exact), k)
-            threshold = self._vectors[met[:, -1], used] @ query[used]
+            unseen[new], depth = False, 2 * depth + k
+            found = _as_long(weights[active] @ self._vectors[new].T.astype(weights.dtype))
+            found[own_rows[active, None] == new] = _NO_SCORE
+            self.n_scored += found.size
+            rows[active], scores[active] = _best(
+                np.hstack([rows[active], np.broadcast_to(new, found.shape)]),
+                np.hstack([scores[active], found]),
+                k,
+            )
             # An unseen row that only equals the k-th score could still win by its id.
-            if len(ids) == k and scores[-1] > max(threshold, -_LONG.max):
-                break
-            depth += len(steps)
-        return list(zip(ids.tolist(), scores.tolist()))
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        in_reach = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[in_reach], scores[in_reach]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+            active = active[scores[active, -1] <= thresholds]
+        return [
+            [(self._ids[row], score) for row, score in zip(*best) if score != _NO_SCORE]
+            for best in zip(rows.tolist(), scores.tolist())
+        ]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -126,16 +159,20 @@ def top_inner_products(
     n_shards = tasks.parts_needed(candidates, F.size("vector") + 1, shard_components)
     schema = tasks.arrow_schema(_HIT_SCHEMA)
 
+    def answers(lists: SortedLists, rows: Iterable[tuple]) -> Iterator[tuple]:
+        for block in tasks.bundles(rows, lambda row: len(lists) + len(row[1]), _SCORES_PER_BLOCK):
+            asked = block if exclude_own_id else [(None, vector) for _, vector in block]
+            for (query_id, _), best in zip(block, lists.search(asked, k)):
+                yield from ((query_id, *hit) for hit in best)
+
     def hits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for _, shard in groupby(_rows(batches), itemgetter(0)):
             lists = SortedLists([])
             for is_query, rows in groupby(shard, itemgetter(1)):
                 if not is_query:
                     lists = SortedLists([row[2:] for row in rows])
-                    continue
-                for _, _, query_id, vector in rows:
-                    for hit in lists.search(vector, k, query_id if exclude_own_id else None):
-                        yield query_id, *hit
+                elif len(lists):
+                    yield from answers(lists, (row[2:] for row in rows))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in tasks.bundles(hits(batches), lambda _: 1, _HITS_PER_BATCH):

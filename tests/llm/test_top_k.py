@@ -21,25 +21,39 @@ def lists_of(rows):
     return SortedLists([(key, np.array(vector, np.int64)) for key, vector in rows])
 
 
-@pytest.mark.parametrize("n_dimensions, spread", [(1, 3), (2, 1), (3, 50), (16, 1000)])
+@pytest.mark.parametrize(
+    "n_dimensions, spread", [(0, 1), (1, 3), (2, 1), (3, 50), (16, 1000), (3, 2**30)]
+)
 def test_search_is_exact_with_many_ties_and_any_signs(n_dimensions, spread):
     draw = random.Random(n_dimensions)
     keys = draw.sample(range(1000), 300)
     rows = [(key, draw.choices(range(-spread, spread + 1), k=n_dimensions)) for key in keys]
-    lists = lists_of(rows)
-    for key, query in rows[:60]:
-        assert lists.search(np.array(query), 5, key) == best_by_hand(query, rows, 5, key)
+    lists, queries = lists_of(rows), rows[:60]
+    expected = [best_by_hand(query, rows, 5, key) for key, query in queries]
+    assert [lists.search([query], 5)[0] for query in queries] == expected
+    assert lists.search(queries, 5) == expected
 
 
 def test_search_stops_when_the_bound_cannot_win():
     lists = lists_of(list(enumerate(np.random.default_rng(0).integers(-999, 999, (20_000, 2)))))
-    lists.search(np.array([3, -2]), 10, None)
+    lists.search([(None, [3, -2])], 10)
     assert lists.n_scored < 20_000 / 5
 
 
+def test_a_finished_query_does_not_wait_for_its_block():
+    lists = lists_of(list(enumerate(np.random.default_rng(0).integers(-999, 999, (20_000, 2)))))
+    lists.search([(None, [3, -2]), (None, [0, 0])], 10)
+    assert 20_000 < lists.n_scored < 20_000 + 20_000 / 5
+
+
+def test_scores_too_large_for_floating_point_stay_exact():
+    lists = lists_of([(1, [2**53, 0]), (2, [2**53, 1])])
+    assert lists.search([(None, [1, 1])], 2) == [[(2, 2**53 + 1), (1, 2**53)]]
+
+
 def test_scores_beyond_the_range_do_not_wrap_around():
     lists = lists_of([(1, [2**62, 0]), (2, [-(2**62), 0]), (3, [2**62, -(2**62) + 1])])
-    assert lists.search(np.array([8, 8]), 3, None) == [(1, 2**63 - 1), (3, 8), (2, 1 - 2**63)]
+    assert lists.search([(None, [8, 8])], 3) == [[(1, 2**63 - 1), (3, 8), (2, 1 - 2**63)]]
 
 
 def test_shards_merge_to_the_exact_result_despite_odd_rows(spark):
