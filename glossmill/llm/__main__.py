@@ -1,9 +1,9 @@
-"""Run one training-data operator from a Parquet table into a new folder."""
+"""Run one training-data operator from a table, or a folder of files, into a new folder."""
 
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from glossmill.llm import (
     bpe,
@@ -14,6 +14,7 @@ from glossmill.llm import (
     reply_trees,
     token_counts,
     token_shards,
+    top_k,
     warc,
 )
 from glossmill.session import build_session
@@ -21,6 +22,10 @@ from glossmill.session import build_session
 Options = argparse.Namespace
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def _count_tokens(docs: DataFrame, options: Options) -> None:
     """Count each document's tokens with the pieces of a SentencePiece model."""
     piece_scores = token_counts.read_piece_scores(options.tokenizer)
@@ -32,11 +37,21 @@ def _encode(docs: DataFrame, options: Options) -> None:
     bpe.encode_texts(docs, options.tokenizer).write.parquet(options.output)
 
 
+def _decode(encoded: DataFrame, options: Options) -> None:
+    """Turn the ids that `encode` wrote back into texts."""
+    bpe.decode_ids(encoded, options.tokenizer).drop("ids").write.parquet(options.output)
+
+
 def _shard(docs: DataFrame, options: Options) -> None:
     """Write the documents' ids as binary token shards."""
     token_shards.write_token_shards(docs, options.output, options.tokenizer, options.end_id)
 
 
+def _read_shards(documents: DataFrame, options: Options) -> None:
+    """Write the documents of a folder of token shards as a table."""
+    documents.write.parquet(options.output)
+
+
 def _pack(docs: DataFrame, options: Options) -> None:
     """Pack the documents into training sequences."""
     limits = packing.Limits(*options.limits)
@@ -67,24 +82,49 @@ def _format_chats(messages: DataFrame, options: Options) -> None:
     reply_trees.format_reply_trees(messages, options.branches).write.parquet(options.output)
 
 
+def _format_turns(turns: DataFrame, options: Options) -> None:
+    """Format conversations that are given as numbered turns."""
+    reply_trees.format_reply_chains(turns).write.parquet(options.output)
+
+
+def _search(embeddings: DataFrame, options: Options) -> None:
+    """Find, for each query, the embeddings with the highest inner product."""
+    queries, candidates = (
+        rows.select("vec_id", top_k.quantized("embedding", options.scale).alias("vector"))
+        for rows in (_read_parquet(embeddings.sparkSession, options.queries), embeddings)
+    )
+    hits = top_k.top_inner_products(queries, candidates, options.k, options.exclude_own_id)
+    hits.write.parquet(options.output)
+
+
 def _archive(pages: DataFrame, options: Options) -> None:
     """Write pages as web archives."""
     warc.write_archives(pages, options.output)
 
 
+def _read_archives(records: DataFrame, options: Options) -> None:
+    """Verify the records of a folder of web archives, and write them as a table."""
+    records.write.parquet(options.output)
+
+
 def _argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="glossmill.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[DataFrame, Options], None]) -> argparse.ArgumentParser:
+    def command(
+        name: str,
+        run: Callable[[DataFrame, Options], None],
+        read: Callable[[SparkSession, str], DataFrame] = _read_parquet,
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("input", help="the Parquet table to read")
+        added.add_argument("input", help="the Parquet table or folder of files to read")
         added.add_argument("output", help="the new folder to write")
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, read=read)
         return added
 
     shard, pack = command("shard", _shard), command("pack", _pack)
-    for job in (command("count-tokens", _count_tokens), command("encode", _encode), shard, pack):
+    encode, decode = command("encode", _encode), command("decode", _decode)
+    for job in (command("count-tokens", _count_tokens), encode, decode, shard, pack):
         job.add_argument("--tokenizer", required=True, help="the tokenizer's file")
     for job in (shard, pack):
         job.add_argument("--end-id", type=int, required=True, help="the id that ends a document")
@@ -96,14 +136,22 @@ def _argument_parser() -> argparse.ArgumentParser:
     near.add_argument("--threshold", type=float, default=0.8, help="the least Jaccard similarity")
     chats = command("format-chats", _format_chats)
     chats.add_argument("--branches", type=int, default=1, help="the paths to take from each tree")
+    command("format-turns", _format_turns)
+    search = command("search", _search)
+    search.add_argument("--queries", required=True, help="a table of vec_id and embedding")
+    search.add_argument("--k", type=int, default=10, help="the results per query")
+    search.add_argument("--scale", type=int, default=1024, help="the factor before rounding down")
+    search.add_argument("--exclude-own-id", action="store_true", help="skip a query's own vec_id")
     command("archive", _archive)
+    command("read-archives", _read_archives, warc.read_archives)
+    command("read-shards", _read_shards, token_shards.read_token_shards)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _argument_parser().parse_args(arguments)
-    options.run(build_session().read.parquet(options.input), options)
+    options.run(options.read(build_session(), options.input), options)
 
 
 if __name__ == "__main__":

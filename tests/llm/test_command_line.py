@@ -5,16 +5,33 @@ import pytest
 from glossmill.llm import __main__ as command_line
 from glossmill.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 from glossmill.llm.tokenizer_files import tokenizer_path
-from tests.support import table
+from tests.support import assert_rows, table
 
-# Two made-up rows that serve as documents, as pages and as the messages of one chat.
+# Two made-up rows that serve as documents, pages, embeddings and the messages of one chat.
 SCHEMA = "doc_id BIGINT, parent_id BIGINT, text STRING"
 ROWS = [(1, None, "same words"), (2, 1, "same words")]
 OTHER_COLUMNS = (
-    "doc_id page_id, doc_id message_id, text html, '' url, 'en' lang, 0 conv_id, '' role, 0 score"
+    "doc_id page_id, doc_id message_id, text html, '' url, 'en' lang, 0 conv_id, '' role, "
+    "0 score, doc_id turn, doc_id vec_id, array(doc_id / 2) embedding"
 ).split(", ")
 
 
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
+    """Runs a command between two folders of `tmp_path`, whose folder `in` holds the rows."""
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    rows = table(spark, SCHEMA, ROWS).selectExpr("*", *OTHER_COLUMNS)
+    rows.coalesce(1).write.parquet(str(tmp_path / "in"))
+
+    def between(command, source, target, tokenizer=None):
+        options = ["--tokenizer", str(tokenizer_path(tokenizer))] if tokenizer else []
+        folders = [str(tmp_path / source), str(tmp_path / target)]
+        command_line.main([*command.split(), *folders, *options])
+        return folders[1]
+
+    return between
+
+
 @pytest.mark.parametrize(
     "command, tokenizer, result, n_rows",
     [
@@ -26,13 +43,33 @@ OTHER_COLUMNS = (
         ("drop-copies", None, "", 1),
         ("drop-near-copies", None, "", 1),
         ("format-chats", None, "", 1),
+        ("format-turns", None, "", 1),
         ("archive", None, "_manifest/files", 1),
     ],
 )
-def test_command(spark, tmp_path, monkeypatch, command, tokenizer, result, n_rows):
-    monkeypatch.setattr(command_line, "build_session", lambda: spark)
-    rows = table(spark, SCHEMA, ROWS).selectExpr("*", *OTHER_COLUMNS)
-    rows.coalesce(1).write.parquet(str(tmp_path / "in"))
-    options = ["--tokenizer", str(tokenizer_path(tokenizer))] if tokenizer else []
-    command_line.main([*command.split(), str(tmp_path / "in"), str(tmp_path / "out"), *options])
-    assert spark.read.parquet(str(tmp_path / "out" / result)).count() == n_rows
+def test_command(spark, run, command, tokenizer, result, n_rows):
+    folder = run(command, "in", "out", tokenizer)
+    assert spark.read.parquet(f"{folder}/{result}").count() == n_rows
+
+
+def test_search(spark, run, tmp_path):
+    folder = run(f"search --queries {tmp_path / 'in'} --scale 4 --exclude-own-id", "in", "out")
+    assert_rows(spark.read.parquet(folder), [(1, 1, 2, 8), (2, 1, 1, 8)])
+
+
+def test_ids_are_decoded(spark, run):
+    run("encode", "in", "ids", BYTE_TOKENIZER)
+    decoded = spark.read.parquet(run("decode", "ids", "out", BYTE_TOKENIZER))
+    assert_rows(decoded, [(1, "same words"), (2, "same words")])
+
+
+def test_shards_are_read_back(spark, run):
+    run("shard --end-id 50256", "in", "shards", BYTE_TOKENIZER)
+    documents = spark.read.parquet(run("read-shards", "shards", "out"))
+    assert_rows(documents.select("doc_id", "start", "n_tokens"), [(1, 0, 3), (2, 3, 3)])
+
+
+def test_archives_are_read_back(spark, run):
+    run("archive", "in", "archives")
+    records = spark.read.parquet(run("read-archives", "archives", "out"))
+    assert_rows(records.select("page_id", "payload"), [(1, b"same words"), (2, b"same words")])
