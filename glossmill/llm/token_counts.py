@@ -2,11 +2,11 @@
 
 The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens go
 into a trie in which each node holds its prefix's forward (Viterbi) score and number of pieces. A
-shared prefix is scored once, and a pre-token's count is read off the node at which it ends.
+shared prefix is scored once, and a pre-token's count is read off the node at which it ends. Each
+block of texts has a trie of its own, which bounds the memory of a task.
 """
 
 import math
-from collections import deque
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from glossmill.llm import tasks, words
+from glossmill.llm.scored_trie import ScoredTrie, Vocabulary
 from glossmill.llm.tokenizer_files import read_tokenizer_file
 
 MAX_PIECES = 2**20
 
 _SPACE_MARK = "▁"
-_UNKNOWN_PENALTY = 10.0
-_MAX_TRIE_NODES = 600_000
-_MAX_TRIE_DEPTH = 64
-_CODE_POINT_BITS = 21
 _BEFORE_SPACES = words.cut_rule((words.ANY_BYTE, b" "))
 
 
@@ -47,62 +44,6 @@ def read_piece_scores(model_file: Path | str) -> dict[str, float]:
     return dict(zip(map(model.id_to_piece, ids), scores))
 
 
-class ScoredTrie:
-    """Pre-tokens by character, with the best segmentation's score and length at every node.
-
-    A node is (number, score, count, tail); `tail` is the longest end of its prefix with which a
-    piece begins. Memory is bounded: a full trie starts afresh, and very deep nodes are computed
-    without being kept. Neither changes a result.
-    """
-
-    _ROOT = (0, 0.0, 0, "")
-
-    def __init__(self, piece_scores: Mapping[str, float]) -> None:
-        scores = {piece.replace(_SPACE_MARK, " "): s for piece, s in piece_scores.items() if piece}
-        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._longest_piece = max(map(len, scores), default=1)
-        self._characters = {piece for piece in scores if len(piece) == 1}
-        self._pieces_ending = {"": ()}
-        for tail in {piece[: n + 1] for piece in scores for n in range(len(piece))}:
-            ends = (tail[begin:] for begin in range(len(tail)))
-            self._pieces_ending[tail] = tuple((len(e), scores[e]) for e in ends if e in scores)
-        self._children: dict[int, tuple] = {}
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def _new_node(self, path: deque, character: str) -> tuple:
-        _, parent_score, parent_count, tail = path[-1]
-        tail += character
-        while tail not in self._pieces_ending:
-            tail = tail[1:]
-        best, count = -math.inf, 0
-        for length, piece_score in self._pieces_ending[tail]:
-            _, score_before, count_before, _ = path[-length]
-            if score_before + piece_score > best:
-                best, count = score_before + piece_score, count_before + 1
-        if character not in self._characters and parent_score + self._unknown_score > best:
-            best, count = parent_score + self._unknown_score, parent_count + len(character.encode())
-        return len(self._children) + 1, best, count, tail
-
-    def insert(self, pre_token: str) -> tuple[float, int]:
-        """Add a pre-token; returns the score and the count stored at its last node."""
-        children = self._children
-        if len(children) > _MAX_TRIE_NODES:
-            children.clear()
-        node = self._ROOT
-        path = deque([node], self._longest_piece)
-        for character in pre_token[:_MAX_TRIE_DEPTH]:
-            edge = node[0] << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._new_node(path, character)
-            path.append(node)
-        for character in pre_token[_MAX_TRIE_DEPTH:]:
-            path.append(self._new_node(path, character))
-        return path[-1][1:3]
-
-
 def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_pre_tokens, n_tokens and log_probability.
 
@@ -115,14 +56,15 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     """
     if len(piece_scores) > MAX_PIECES:
         raise ValueError(f"A vocabulary may have at most {MAX_PIECES} pieces.")
-    trie = tasks.once_per_worker(docs.sparkSession, ScoredTrie, dict(piece_scores))
+    spaced = {piece.replace(_SPACE_MARK, " "): s for piece, s in piece_scores.items() if piece}
+    vocabulary = tasks.once_per_worker(docs.sparkSession, Vocabulary, spaced)
 
     def count(block: pa.RecordBatch) -> list:
         found = words.split(pc.replace_substring(block["text"], _SPACE_MARK, " "), _BEFORE_SPACES)
-        pre_tokens = (" " + word.removeprefix(" ") for word in found.distinct_strings())
-        terminals = np.array(list(map(trie().insert, pre_tokens))).reshape(-1, 2)
+        pre_tokens = pc.binary_replace_slice(pc.ascii_ltrim(found.distinct, " "), 0, 0, " ")
+        terminals = ScoredTrie(vocabulary(), pre_tokens).terminals()
         owner = words.owners(found.bounds)
-        scores, counts = (np.bincount(owner, each[found.index], len(block)) for each in terminals.T)
+        scores, counts = (np.bincount(owner, each[found.index], len(block)) for each in terminals)
         return [block["doc_id"], np.diff(found.bounds), counts.astype(np.int64), scores]
 
     return tasks.map_blocks(

@@ -1,13 +1,17 @@
 """Counts from the trie equal those of a unigram tokenizer that segments every text in full."""
 
+import random
+
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from glossmill.llm import token_counts
+from glossmill.llm import scored_trie
 from glossmill.llm.queries import PIECE_TOKENIZER, read_table, unigram_token_counts
-from glossmill.llm.token_counts import ScoredTrie, count_tokens, read_piece_scores
+from glossmill.llm.scored_trie import ScoredTrie, Vocabulary
+from glossmill.llm.token_counts import count_tokens, read_piece_scores
 from glossmill.llm.tokenizer_files import tokenizer_path
-from tests.llm.support import AWKWARD_ROWS, documents, library_ids, odd_texts, prose
+from tests.llm.support import AWKWARD_ROWS, documents, library_ids, odd_texts
 from tests.support import assert_rows, plan_of, rows_of
 
 
@@ -25,24 +29,53 @@ def unigram(piece_scores):
     return tokenizer
 
 
-def test_a_shared_prefix_is_scored_once():
-    trie = ScoredTrie({"a": -1.0, "b": -1.0, "c": -1.0, "ab": -1.5, "bc": -0.5})
-    assert [trie.insert(word) for word in ("ab", "abc", "abb")] == [(-1.5, 1), (-1.5, 2), (-2.5, 2)]
+@pytest.fixture(params=[1, 2**31], ids=["by levels", "node by node"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(scored_trie, "_WIDE_LEVEL", request.param)
+
+
+def trie_of(scores: dict[str, float], pre_tokens: list[str]) -> ScoredTrie:
+    return ScoredTrie(Vocabulary(scores), pa.array(pre_tokens, pa.string()))
+
+
+def best_segmentation(scores: dict[str, float], word: str) -> tuple[float, int]:
+    best = [(0.0, 0)]
+    for end, character in enumerate(word, 1):
+        options = [
+            (score + scores[word[begin:end]], count + 1)
+            for begin, (score, count) in enumerate(best)
+            if word[begin:end] in scores
+        ]
+        if character not in scores:
+            score, count = best[-1]
+            options.append((score + min(scores.values()) - 10, count + len(character.encode())))
+        best.append(max(options, key=lambda option: option[0]))
+    return best[-1]
+
+
+def test_a_shared_prefix_is_scored_once(either_way):
+    trie = trie_of({"a": -1.0, "b": -1.0, "c": -1.0, "ab": -1.5, "bc": -0.5}, ["ab", "abc", "abb"])
+    assert list(zip(*trie.terminals())) == [(-1.5, 1), (-1.5, 2), (-2.5, 2)]
     assert len(trie) == 4
 
 
-def test_a_tie_goes_to_the_longer_piece_and_an_unknown_character_counts_its_bytes():
-    trie = ScoredTrie({"a": -1.0, "aa": -2.0})
-    assert trie.insert("aa") == (-2.0, 1)
-    assert trie.insert("a語") == (-13.0, 4)
+def test_a_tie_goes_to_the_longer_piece_and_an_unknown_character_counts_its_bytes(either_way):
+    trie = trie_of({"a": -1.0, "aa": -2.0}, ["aa", "a語"])
+    assert list(zip(*trie.terminals())) == [(-2.0, 1), (-13.0, 4)]
+
+
+def test_every_word_scores_as_it_does_alone(either_way):
+    draw = random.Random(0)
 
+    def strings(n: int, letters: str, lengths: range) -> list[str]:
+        return ["".join(draw.choices(letters, k=draw.choice(lengths))) for _ in range(n)]
 
-def test_a_full_trie_changes_no_count(piece_scores, monkeypatch):
-    words = prose(2, 500).split()
-    expected = list(map(ScoredTrie(piece_scores).insert, words))
-    monkeypatch.setattr(token_counts, "_MAX_TRIE_NODES", 20)
-    monkeypatch.setattr(token_counts, "_MAX_TRIE_DEPTH", 3)
-    assert list(map(ScoredTrie(piece_scores).insert, words)) == expected
+    for n_words in range(120):
+        scores = {piece: -float(draw.randint(1, 4)) for piece in strings(12, "abé", range(1, 5))}
+        words = strings(n_words, "aaabbbé😀\0", range(12))
+        trie = trie_of(scores, words)
+        assert list(zip(*trie.terminals())) == [best_segmentation(scores, word) for word in words]
+        assert len(trie) == len({word[: n + 1] for word in words for n in range(len(word))})
 
 
 def test_awkward_rows_count_as_in_the_library_without_a_shuffle(spark, piece_scores, unigram):
