@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from glossmill.llm import words
+from glossmill.llm import tasks, words
 
 MAX_FILE_BYTES = 64 * 2**20
 
-_WORDS_PER_CALL = 2048
+_CHARACTERS_PER_CALL = 2048
+_DIVIDER = " \x01 "
 
 # First UTF-8 bytes of characters that cannot be white space.
 _SOLID = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -25,33 +27,31 @@ _WORD_ENDS = words.cut_rule(
 # The split pattern of lower-casing tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORD_PIPELINE = (
+    {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": _WORD_PATTERN},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {**_BYTE_LEVEL, "use_regex": False},
+        ],
+    },
+)
 
 # Normalizers with pre-tokenizers for which nothing reaches across one of `_WORD_ENDS`.
-_LOCAL_PIPELINES = (
-    (None, {**_BYTE_LEVEL, "use_regex": True}),
-    (
-        {
-            "type": "Sequence",
-            "normalizers": [
-                {"type": "NFC"},
-                {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-                {"type": "Lowercase"},
-            ],
-        },
-        {
-            "type": "Sequence",
-            "pretokenizers": [
-                {
-                    "type": "Split",
-                    "pattern": {"Regex": _WORD_PATTERN},
-                    "behavior": "Removed",
-                    "invert": True,
-                },
-                {**_BYTE_LEVEL, "use_regex": False},
-            ],
-        },
-    ),
-)
+_LOCAL_PIPELINES = ((None, {**_BYTE_LEVEL, "use_regex": True}), _WORD_PIPELINE)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -82,10 +82,17 @@ def harmless_cuts(settings: dict) -> np.ndarray:
     return _WORD_ENDS if is_local else words.cut_rule()
 
 
+def _can_join_words(settings: dict) -> bool:
+    """Whether `_DIVIDER` is a pre-token of its own in any text, and changes none beside it."""
+    return (settings["normalizer"], settings["pre_tokenizer"]) == _WORD_PIPELINE and not any(
+        re.search(rf"[\s{_DIVIDER}]", token["content"]) for token in settings["added_tokens"]
+    )
+
+
 class LibraryEncoder:
     """The ids of a `tokenizers` JSON file, without truncation, padding or added special tokens.
 
-    The library is called once per distinct word wherever that gives the same ids as whole texts.
+    The library sees each distinct word once wherever that gives the same ids as whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -94,15 +101,28 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = harmless_cuts(json.loads(definition))
+        settings = json.loads(definition)
+        self._cuts = harmless_cuts(settings)
+        self._divider_ids = self._encode_each([_DIVIDER])[0] if _can_join_words(settings) else []
         self._words = words.EncodedWords()
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_joined(self, some: list[str]) -> list[list[int]]:
+        """`_encode_each` from one text, as a text costs the library about as much as a word."""
+        (ids,), (divider,) = self._encode_each([_DIVIDER.join([*some, ""])]), self._divider_ids
+        if ids.count(divider) != len(some):
+            return self._encode_each(some)
+        remaining = iter(ids)
+        return [list(iter(remaining.__next__, divider)) for _ in some]
+
     def _encode_words(self, new_words: list[str]) -> Iterator[list[int]]:
-        for begin in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[begin : begin + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        encode = self._encode_joined if len(self._divider_ids) == 1 else self._encode_each
+        for some in tasks.bundles(new_words, len, _CHARACTERS_PER_CALL):
+            yield from encode(some)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each non-null text."""
