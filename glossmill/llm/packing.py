@@ -6,18 +6,19 @@ take the one whose demands line up best with the room that is left. So a sequenc
 runs low draws long prompts, and where segments are scarce, short examples are mixed in early.
 
 Examples are hashed into pools of bounded size that are packed independently. The result therefore
-depends on the rows alone, not on how they were partitioned or which tasks had to run again.
+depends on the rows alone, not on how they were partitioned or which tasks had to run again. A row
+whose repeats would flood its pool travels once to each of many pools, with a share of their number.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, repeat
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.llm import tasks
@@ -32,6 +33,9 @@ _SEQUENCE_SCHEMA = (
 # Short examples count as this many bytes or tokens, which bounds how many are compared in a step.
 _LEAST_WEIGHT = 512
 
+# Neither a flood that is left whole nor a share of one holds more than one in so many of all bytes.
+_FLOOD_SPREAD = 10_000
+
 
 class Limits(NamedTuple):
     """What one sequence may hold."""
@@ -126,6 +130,42 @@ def _sequence(pieces: list[Piece], width: int, pad_id: int) -> tuple:
     return ids[: used if used.bit_count() == 1 else width].tobytes(), used, loss_tokens, segments
 
 
+def pooled(rows: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """Rows of (doc_id, prompt, text) with a `pool` and their `repeats` there; how many pools."""
+    key = F.xxhash64(*rows.columns)
+    n_bytes = F.greatest(F.octet_length("prompt") + F.octet_length("text"), F.lit(_LEAST_WEIGHT))
+    is_flood = (F.col("load") > pool_bytes) & (F.col("n_rows") > 1)
+    # One pass finds the largest floods and, under the null key, the size of all rows.
+    floods = dict(
+        rows.select(key.alias("key"), n_bytes.alias("n_bytes"))
+        .rollup("key")
+        .agg(F.sum("n_bytes").alias("load"), F.count("*").alias("n_rows"))
+        .where(F.isnull("key") | is_flood)
+        .select("key", "load")
+        .orderBy(F.desc("load"), "key")
+        .take(_FLOOD_SPREAD + 1)
+    )
+    n_pools = -(-(floods.pop(None, None) or 1) // pool_bytes)
+
+    def placed(some: DataFrame, share: Column, repeats: Column) -> DataFrame:
+        pool = (F.pmod(key, F.lit(n_pools)) + share) % n_pools
+        return some.select(*rows.columns, pool.cast("int").alias("pool"), repeats.alias("repeats"))
+
+    single = placed(rows.where(~key.isin(list(floods))), F.lit(0), F.lit(1))
+    if not floods:
+        return single, n_pools
+    n_shares = F.least(F.ceil(n_bytes / pool_bytes * F.col("count")), "count", F.lit(_FLOOD_SPREAD))
+    shares = (
+        rows.where(key.isin(list(floods)))
+        .groupBy(*rows.columns)
+        .count()
+        .withColumn("n_shares", n_shares)
+        .withColumn("share", F.explode(F.sequence(F.lit(1), "n_shares")))
+    )
+    repeats = F.expr("(count + share - 1) DIV n_shares")
+    return single.union(placed(shares, F.col("share"), repeats)), n_pools
+
+
 def pack_sequences(
     docs: DataFrame,
     tokenizer_file: Path | str,
@@ -156,8 +196,7 @@ def pack_sequences(
         raise ValueError("All limits and min_cut must be at least 1.")
     prompt = tasks.whole_text(prompt_column) if prompt_column else F.lit("")
     rows = docs.select(tasks.doc_id(), prompt.alias("prompt"), tasks.whole_text())
-    n_bytes = F.greatest(F.octet_length("prompt") + F.octet_length("text"), F.lit(_LEAST_WEIGHT))
-    n_pools = tasks.parts_needed(rows, n_bytes, pool_bytes)
+    in_pools, n_pools = pooled(rows, pool_bytes)
     encoder = tasks.once_per_worker(
         docs.sparkSession, LibraryEncoder, read_tokenizer_file(tokenizer_file)
     )
@@ -166,9 +205,10 @@ def pack_sequences(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for block in tasks.blocks(tasks.blocks(batches), "prompt"):
             prompts, texts = encoder().encode(block["prompt"]), encoder().encode(block["text"])
-            keys = tasks.tuples_of([block.select(["pool", "doc_id"])])
-            for key, prompt_ids, text_ids in zip(keys, prompts, texts):
-                yield Example(*key, np.concatenate([prompt_ids, text_ids, ending]), len(prompt_ids))
+            keys = tasks.tuples_of([block.select(["pool", "doc_id", "repeats"])])
+            for (pool, doc_id, repeats), prompt_ids, text_ids in zip(keys, prompts, texts):
+                ids = np.concatenate([prompt_ids, text_ids, ending])
+                yield from repeat(Example(pool, doc_id, ids, len(prompt_ids)), repeats)
 
     def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for pool, examples in groupby(encode(batches), attrgetter("pool")):
@@ -182,9 +222,8 @@ def pack_sequences(
         for some in tasks.bundles(sequences(batches), lambda row: len(row[1]), tasks.BLOCK_SIZE):
             yield tasks.batch_of(some, schema)
 
-    pooled = rows.withColumn("pool", tasks.hashed_part(n_pools, *rows.columns))
     return (
-        tasks.deal(pooled, "pool", n_pools)
+        tasks.deal(in_pools, "pool", n_pools)
         .sortWithinPartitions("pool", *rows.columns)
         .mapInArrow(pack, _SEQUENCE_SCHEMA)
     )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from glossmill.llm.packing import Example, Limits, fill_bins, pack_sequences
+from glossmill.llm.packing import Example, Limits, fill_bins, pack_sequences, pooled
 from glossmill.llm.queries import WORD_TOKENIZER, packed_documents, read_table
 from glossmill.llm.tokenizer_files import tokenizer_path
 from tests.llm.support import AWKWARD_ROWS, documents, library_ids, library_tokenizer, prose
@@ -75,6 +75,25 @@ def test_awkward_rows_are_packed_alike_however_they_are_partitioned(spark, libra
     assert_rows(pack(docs.repartition(3), pool_bytes=100_000), rows_of(packed))
 
 
+def test_rows_repeated_many_times_are_spread_over_the_pools_and_all_packed(spark, library):
+    rows = [(n, "", prose(n, 6)) for n in range(1000)]
+    rows += [(None, "", "")] * 1001 + [(7, "Again?", "And again.")] * 997
+    docs, pool_bytes = table(spark, "doc_id BIGINT, prompt STRING, text STRING", rows), 50_000
+    in_pools, n_pools = pooled(docs, pool_bytes)
+    loads = [load for _, load in rows_of(in_pools.groupBy("pool").sum("repeats"))]
+    assert sum(loads) == len(rows) and max(loads) < 3 * len(rows) / n_pools
+
+    expected = Counter()
+    for doc_id, question, answer in rows:
+        prompt = library_ids(library, question)
+        for at, token in enumerate([*prompt, *library_ids(library, answer), 1]):
+            expected[doc_id, at, token, at >= len(prompt)] += 1
+    settings = {"prompt_column": "prompt", "pool_bytes": pool_bytes}
+    packed = pack(docs, **settings)
+    assert placed_ids(packed.collect(), Limits()) == expected
+    assert_rows(pack(docs.repartition(5), **settings), rows_of(packed))
+
+
 def test_nothing_to_pack_and_no_room_to_pack_it(spark):
     assert_rows(pack(documents(spark, [])), [])
     with pytest.raises(ValueError, match="at least 1"):
