@@ -9,6 +9,7 @@ from glossmill.functions import arrays, brackets, text
 from glossmill.operators import dependencies, entities
 from glossmill.operators import trees as tree_tables
 from glossmill.plans.joins import pair_join
+from glossmill.plans.portions import in_portions
 from glossmill.plans.workspace import materialize
 from glossmill.sources.records import SENTENCE_KEY
 
@@ -31,7 +32,8 @@ def name_pair_paths(
 
     Each name climbs to the root once. A pair's path is what their two ways do not share.
     """
-    tagged = entities.add_entity_tags(sentences.select("sent_id", "words"), SENTENCE_KEY, gazetteer)
+    portioned = in_portions(sentences.select("sent_id", "words"), SENTENCE_KEY)
+    tagged = entities.add_entity_tags(portioned, SENTENCE_KEY, gazetteer)
     parsed = dependencies.edge_lists(
         dependencies.basic_edges(trees, SENTENCE_KEY, grammar_rules), SENTENCE_KEY
     )

@@ -71,3 +71,11 @@ def in_every_tree(*rows):
 def test_english_edges(check, parses):
     lists = english.typed_edge_lists(parses, KEY)
     check(lambda: lists.select(*KEY, dependencies.render_edges("edges")), in_every_tree([DEPS]))
+
+
+def test_paths_between_names(check, spark, sentences, parses, rules):
+    gazetteer = table(spark, "gazetteer", [("Ada", "PERSON"), ("Bo", "PERSON")])
+    check(
+        lambda: patterns.name_pair_paths(sentences, parses, gazetteer, rules),
+        in_every_tree((1, 3, "Ada", "Bo", "<nsubj >dobj", 2)),
+    )
