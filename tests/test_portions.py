@@ -79,3 +79,10 @@ def test_paths_between_names(check, spark, sentences, parses, rules):
         lambda: patterns.name_pair_paths(sentences, parses, gazetteer, rules),
         in_every_tree((1, 3, "Ada", "Bo", "<nsubj >dobj", 2)),
     )
+
+
+def test_collapsed_edges(check, parses, rules):
+    check(
+        lambda: dependencies.edge_rows(dependencies.collapsed_edge_lists(parses, KEY, rules)),
+        in_every_tree((1, 2, "nsubj"), (2, 0, "root"), (3, 2, "dobj")),
+    )
