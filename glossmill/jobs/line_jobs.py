@@ -83,14 +83,15 @@ def convert_dependency_files(
 ) -> JobFolders:
     """Turn parse files into lines of `sent_id, deps`; a line without a parse gets empty deps.
 
-    Edges follow `grammar_rules`, or without them the built-in English grammar.
+    Edges follow `grammar_rules`, or without them the built-in English grammar. A large input is
+    converted by more than `tasks` tasks, so that none holds too many trees.
     """
 
     def convert(trees: DataFrame, key: list[str]) -> DataFrame:
         if grammar_rules is None:
-            lists = english.typed_edge_lists(trees, key)
+            lists = english.typed_edge_lists(trees, key, tasks)
         else:
-            lists = dependencies.collapsed_edge_lists(trees, key, grammar_rules)
+            lists = dependencies.collapsed_edge_lists(trees, key, grammar_rules, tasks)
         return lists.select(*key, dependencies.render_edges("edges").alias("deps"))
 
     folders = JobFolders(output_dir)
@@ -105,7 +106,7 @@ def convert_dependency_files(
     set_aside(failed_records(checked, records.PARSES, F.col("reason")), folders.quarantine, policy)
     trees = checked.where(parse.isNotNull()).select("sent_id", "parse")
     unparsed = checked.where(is_sound & parse.isNull()).select("sent_id", F.lit(""))
-    converted = once_per_distinct_line(trees, convert, tasks).union(unparsed)
+    converted = once_per_distinct_line(trees, convert).union(unparsed)
     write_records(converted, folders.lines, records.DEPENDENCIES)
     release(checked)
     return folders

@@ -86,3 +86,13 @@ def test_collapsed_edges(check, parses, rules):
         lambda: dependencies.edge_rows(dependencies.collapsed_edge_lists(parses, KEY, rules)),
         in_every_tree((1, 2, "nsubj"), (2, 0, "root"), (3, 2, "dobj")),
     )
+
+
+def test_dependency_files_with_too_few_tasks(check, spark, rules, tmp_path):
+    given = write_lines(tmp_path / "in", [f"{n}\t{PARSE}" for n in range(N)] * 2)
+
+    def convert():
+        folders = line_jobs.convert_dependency_files(spark, given, str(tmp_path / "out"), rules, 2)
+        return spark.read.text(folders.lines).coalesce(1)
+
+    check(convert, [(f"{n}\t{DEPS}",) for n in range(N)] * 2)
