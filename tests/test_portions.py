@@ -96,3 +96,8 @@ def test_dependency_files_with_too_few_tasks(check, spark, rules, tmp_path):
         return spark.read.text(folders.lines).coalesce(1)
 
     check(convert, [(f"{n}\t{DEPS}",) for n in range(N)] * 2)
+
+
+def test_subject_verb_object_counts(check, parses, rules):
+    edges = dependencies.basic_edges(parses, KEY, rules)
+    check(lambda: patterns.subject_verb_object_counts(edges), [("ada", "met", "bo", N, N, 0)])
