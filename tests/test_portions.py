@@ -101,3 +101,7 @@ def test_dependency_files_with_too_few_tasks(check, spark, rules, tmp_path):
 def test_subject_verb_object_counts(check, parses, rules):
     edges = dependencies.basic_edges(parses, KEY, rules)
     check(lambda: patterns.subject_verb_object_counts(edges), [("ada", "met", "bo", N, N, 0)])
+
+
+def test_dependency_fields(check, parses, rules):
+    check(lambda: layers.dependency_fields(parses, rules), in_every_tree([DEPS]))
