@@ -105,3 +105,8 @@ def test_subject_verb_object_counts(check, parses, rules):
 
 def test_dependency_fields(check, parses, rules):
     check(lambda: layers.dependency_fields(parses, rules), in_every_tree([DEPS]))
+
+
+def test_basic_edges(check, parses, rules):
+    edges = dependencies.basic_edges(parses, KEY, rules)
+    check(lambda: edges.select(*KEY, "dep_tok", "gov_tok"), in_every_tree((1, 2), (2, 0), (3, 2)))
