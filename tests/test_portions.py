@@ -110,3 +110,10 @@ def test_dependency_fields(check, parses, rules):
 def test_basic_edges(check, parses, rules):
     edges = dependencies.basic_edges(parses, KEY, rules)
     check(lambda: edges.select(*KEY, "dep_tok", "gov_tok"), in_every_tree((1, 2), (2, 0), (3, 2)))
+
+
+def test_frequent_dependencies(check, parses, rules):
+    check(
+        lambda: patterns.frequent_dependencies(dependencies.basic_edges(parses, KEY, rules)),
+        [("met", "nsubj", "ada", N), ("met", "dobj", "bo", N)],
+    )
