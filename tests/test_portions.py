@@ -117,3 +117,11 @@ def test_frequent_dependencies(check, parses, rules):
         lambda: patterns.frequent_dependencies(dependencies.basic_edges(parses, KEY, rules)),
         [("met", "nsubj", "ada", N), ("met", "dobj", "bo", N)],
     )
+
+
+def test_token_ranges(check, parses):
+    nodes = trees.add_last_token(trees.tree_nodes(parses, KEY), KEY)
+    check(
+        lambda: nodes.select(*KEY, "node_no", "last_tok"),
+        in_every_tree(*enumerate([3, 1, 1, 3, 2, 3, 3], start=1)),
+    )
