@@ -125,3 +125,11 @@ def test_token_ranges(check, parses):
         lambda: nodes.select(*KEY, "node_no", "last_tok"),
         in_every_tree(*enumerate([3, 1, 1, 3, 2, 3, 3], start=1)),
     )
+
+
+def test_heads(check, parses, rules):
+    nodes = trees.add_heads(trees.add_rules(trees.tree_nodes(parses, KEY), rules), KEY)
+    check(
+        lambda: nodes.select(*KEY, "node_no", "head_tok"),
+        in_every_tree(*enumerate([2, 1, 1, 2, 2, 3, 3], start=1)),
+    )
