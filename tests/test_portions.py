@@ -133,3 +133,8 @@ def test_heads(check, parses, rules):
         lambda: nodes.select(*KEY, "node_no", "head_tok"),
         in_every_tree(*enumerate([2, 1, 1, 2, 2, 3, 3], start=1)),
     )
+
+
+def test_joined_layers(check, sentences, parses, rules):
+    joined = layers.join_layers(sentences, sentences, parses, rules)
+    check(lambda: joined.select(*KEY, "deps", "tree_fits"), in_every_tree((DEPS, True)))
