@@ -4,20 +4,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glossmill.functions import arrays
-from glossmill.plans.joins import lookup
+from glossmill.plans.joins import can_broadcast, lookup
 from glossmill.plans.regroup import regroup_tokens
+from glossmill.plans.workspace import materialize
 
 MAX_PHRASE_WORDS = 5
 
 # First words are hashed into this many slots, which bounds the broadcast for a list of any size.
 _FIRST_WORD_SLOTS = 2**22
 
+# A list too large to broadcast is summed up in this many 64-bit blocks of a Bloom filter.
+_FILTER_BLOCKS = 2**19
+
 
 def _slot(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(_FIRST_WORD_SLOTS))
 
 
-def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFrame) -> DataFrame:
+def _maybe_listed(runs: DataFrame, phrases: DataFrame, always: Column) -> DataFrame:
+    """All runs whose `phrase` is listed or for which `always` holds, and few others."""
+    code = F.xxhash64("phrase")
+    block = F.pmod(code, F.lit(_FILTER_BLOCKS)).alias("_block")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, by).bitwiseAND(63))
+        for by in (32, 40)
+    )
+    bits = first.bitwiseOR(second)
+    blocks = phrases.groupBy(block).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        runs.select("*", block)
+        .join(F.broadcast(blocks), "_block", "left")
+        .where((F.col("_bits").bitwiseAND(bits) == bits) | always)
+        .select(runs.columns)
+    )
+
+
+def find_phrases(
+    texts: DataFrame, key: list[str], words: Column | str, phrases: DataFrame
+) -> DataFrame:
     """Add `matches`: each run of 1 to 5 `words` that, joined by spaces, is a listed phrase.
 
     `phrases` has one row per `phrase`, with a `label`. A match is (first_tok, last_tok, label);
@@ -31,9 +55,10 @@ def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFram
         .agg(F.max(F.size("words")).alias("_longest"))
     )
     places = [f"word{ahead}" for ahead in range(MAX_PHRASE_WORDS)]
-    with_following = F.arrays_zip(
-        *(arrays.shifted(words, ahead).alias(place) for ahead, place in enumerate(places))
-    )
+    fields = ", ".join(f"{place} STRING" for place in places)
+    with_following = arrays.bind(
+        words, lambda own: F.arrays_zip(*(arrays.shifted(own, n) for n in range(MAX_PHRASE_WORDS)))
+    ).cast(f"ARRAY<STRUCT<{fields}>>")
 
     def match(tokens: DataFrame) -> DataFrame:
         ahead = F.array(*(F.col("token")[place] for place in places))
@@ -49,6 +74,8 @@ def find_phrases(texts: DataFrame, key: list[str], words: str, phrases: DataFram
             .withColumn("phrase", run)
             .drop("token", "_slot", "_longest")
         )
+        if not can_broadcast(phrases):
+            runs = materialize(_maybe_listed(runs, phrases, is_first))
         found = F.struct(
             F.col("tok_idx").alias("first_tok"),
             (F.col("tok_idx") + length - 1).alias("last_tok"),
