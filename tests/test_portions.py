@@ -138,3 +138,11 @@ def test_heads(check, parses, rules):
 def test_joined_layers(check, sentences, parses, rules):
     joined = layers.join_layers(sentences, sentences, parses, rules)
     check(lambda: joined.select(*KEY, "deps", "tree_fits"), in_every_tree((DEPS, True)))
+
+
+def test_appositions(check, parses):
+    parse = F.lit("(NP (NP (NNP Ada)) (, ,) (NP (DT a) (NN pilot)))")
+    check(
+        lambda: patterns.appositions(parses.withColumn("parse", parse)),
+        in_every_tree((2, "Ada", "a pilot")),
+    )
