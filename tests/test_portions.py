@@ -146,3 +146,10 @@ def test_appositions(check, parses):
         lambda: patterns.appositions(parses.withColumn("parse", parse)),
         in_every_tree((2, "Ada", "a pilot")),
     )
+
+
+def test_learned_grammar(check, parses):
+    check(
+        lambda: LearnedParser.train(parses).rules.where("label = 'VP'").select("left", "right"),
+        [("VBD", "(NP VP")],
+    )
