@@ -153,3 +153,10 @@ def test_learned_grammar(check, parses):
         lambda: LearnedParser.train(parses).rules.where("label = 'VP'").select("left", "right"),
         [("VBD", "(NP VP")],
     )
+
+
+def test_production_counts(check, parses):
+    check(
+        lambda: statistics.production_counts(parses).drop("probability"),
+        [("S", "NP VP", N, N), ("VP", "VBD NP", N, N), ("NP", "NNP", 2 * N, N)],
+    )
