@@ -62,8 +62,8 @@ def text_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def match_names(blocks: DataFrame, names: DataFrame) -> DataFrame:
     """Add `matches`: every run of a block's words that is a name_key, labelled with that key."""
     listed = names.select(F.col("name_key").alias("phrase"), F.col("name_key").alias("label"))
-    with_words = blocks.withColumn("words", text.lower_each(text.words("block_text")))
-    return phrases.find_phrases(with_words, _BLOCK_KEY, "words", listed)
+    words = text.lower_each(text.words("block_text"))
+    return phrases.find_phrases(blocks, _BLOCK_KEY, words, listed).withColumn("words", words)
 
 
 @cache

@@ -21,3 +21,9 @@ def test_runs_that_no_name_can_match_are_dropped_before_the_join(as_if_large, sp
     matched, stored = matched_and_stored(spark)
     assert_rows(matched.select(F.inline("matches")), [(201, 202, "ada quill")])
     assert [rows.count() for rows in stored if "phrase" in rows.columns] == [3]
+
+
+def test_blocks_are_stored_without_a_second_copy_of_their_words(as_if_large, spark):
+    matched, stored = matched_and_stored(spark)
+    assert not any("words" in rows.columns for rows in stored)
+    assert matched.first().words[-2:] == ["ada", "quill"]
