@@ -137,9 +137,7 @@ def bracket_scores(parsed: DataFrame) -> DataFrame:
     both = parsed.select(
         "sent_id", F.posexplode(F.array("parse", "predicted_parse")).alias("is_predicted", "parse")
     )
-    nodes = tree_tables.add_last_token(
-        tree_tables.tree_nodes(both.repartition("sent_id"), key), key
-    )
+    nodes = tree_tables.add_last_token(tree_tables.tree_nodes(both, key), key)
     return (
         nodes.where(F.col("word").isNull())
         .groupBy("sent_id", "label", "first_tok", "last_tok")

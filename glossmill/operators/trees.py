@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions import brackets, text
 from glossmill.plans.joins import lookup
-from glossmill.plans.portions import in_portions
+from glossmill.plans.portions import in_text_portions
 
 
 def in_tree(key: list[str], *order: Column | str) -> WindowSpec:
@@ -33,10 +33,11 @@ def tree_nodes(trees: DataFrame, key: list[str], tasks: int | None = None) -> Da
 
     Columns: the key, node_no (by opening bracket, from 1), parent_no and parent_label (null for
     the root), depth, label, word (null unless a leaf) and first_tok. At least `tasks` tasks run.
+    The call stores the packed trees in a scratch folder to measure them.
     """
     piece = F.col("piece")
     opened = (
-        in_portions(trees.select(*key, "parse"), key, tasks)
+        in_text_portions(trees, key, "parse", tasks)
         .select(*key, F.posexplode(brackets.node_pieces("parse")).alias("at", "piece"))
         .withColumn("label", F.regexp_extract(piece, r"^[^\s)]++", 0))
         .select(

@@ -8,19 +8,34 @@ number of tasks has to follow the size of the input, not the number of cores.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from glossmill.plans.workspace import materialize
 from glossmill.sources.filesystem import FileSystem
 
 PORTION_BYTES = "spark.glossmill.portionBytes"
 
 _DEFAULT_PORTION_BYTES = 2**20
 
+# About what ordinary text compresses by, so that it makes as many portions as its files do.
+_TEXT_PER_FILE_BYTE = 4
+
+
+def _portions_of(rows: DataFrame, file_bytes: float) -> int:
+    portion = int(rows.sparkSession.conf.get(PORTION_BYTES, str(_DEFAULT_PORTION_BYTES)))
+    return math.ceil(file_bytes / portion)
+
+
+def _deal(rows: DataFrame, key: list[str], needed: int, tasks: int | None) -> DataFrame:
+    if tasks is None and needed <= 1:
+        return rows.repartition(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(needed, tasks or cores), *key)
+
 
 def count_portions(rows: DataFrame) -> int:
     """How many portions of `PORTION_BYTES` the files make that the rows are read from."""
-    spark = rows.sparkSession
-    portion = int(spark.conf.get(PORTION_BYTES, str(_DEFAULT_PORTION_BYTES)))
-    return math.ceil(FileSystem(spark).total_bytes(rows.inputFiles()) / portion)
+    return _portions_of(rows, FileSystem(rows.sparkSession).total_bytes(rows.inputFiles()))
 
 
 def in_portions(rows: DataFrame, key: list[str], tasks: int | None = None) -> DataFrame:
@@ -29,7 +44,19 @@ def in_portions(rows: DataFrame, key: list[str], tasks: int | None = None) -> Da
     A small input is partitioned as the session sees fit, which costs no shuffle if it is
     partitioned by its key already.
     """
-    needed, cores = count_portions(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if tasks is None and needed <= 1:
-        return rows.repartition(*key)
-    return rows.repartition(max(needed, tasks or cores), *key)
+    return _deal(rows, key, count_portions(rows), tasks)
+
+
+def in_text_portions(
+    rows: DataFrame, key: list[str], text: str, tasks: int | None = None
+) -> DataFrame:
+    """The key and the column `text`, as by `in_portions` but also with bounded text per task.
+
+    Files say little about rows that compress well, and nothing about rows from elsewhere. So the
+    rows are computed once, as a stored table, and their text is measured.
+    """
+    columns = [*key, text]
+    stored = materialize(rows if rows.columns == columns else rows.select(columns))
+    (text_bytes,) = stored.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()
+    needed = max(count_portions(rows), _portions_of(rows, text_bytes / _TEXT_PER_FILE_BYTE))
+    return _deal(stored, key, needed, tasks)
