@@ -62,3 +62,18 @@ def check(spark, corpus):
 
 def test_subject_verb_object_counts(check):
     check(reports.subject_verb_object_counts, [("ada", "met", "bo", N, N, 0)])
+
+
+def in_every_tree(*rows):
+    return [(n, *row) for n in range(N) for row in rows]
+
+
+def only(query, *columns):
+    return lambda spark, folder: query(spark, folder).select("sent_id", *columns)
+
+
+def test_basic_dependencies(check):
+    check(
+        only(operators.basic_dependencies, "dep_tok", "gov_tok"),
+        in_every_tree(*enumerate([5, 1, 1, 3, 0, 5], start=1)),
+    )
