@@ -77,3 +77,9 @@ def test_basic_dependencies(check):
         only(operators.basic_dependencies, "dep_tok", "gov_tok"),
         in_every_tree(*enumerate([5, 1, 1, 3, 0, 5], start=1)),
     )
+
+
+def test_frequent_dependencies(check):
+    of_verb = [("met", "nsubj", "ada", N), ("met", "dobj", "bo", N)]
+    in_subject = [("ada", "dep", ",", N), ("ada", "dep", "a", N), ("a", "dep", "pilot", N)]
+    check(reports.approx_frequent_dependencies, of_verb + in_subject)
