@@ -83,3 +83,10 @@ def test_frequent_dependencies(check):
     of_verb = [("met", "nsubj", "ada", N), ("met", "dobj", "bo", N)]
     in_subject = [("ada", "dep", ",", N), ("ada", "dep", "a", N), ("a", "dep", "pilot", N)]
     check(reports.approx_frequent_dependencies, of_verb + in_subject)
+
+
+def test_constituents(check):
+    check(
+        only(operators.tree_constituents, "node_no", "last_tok"),
+        in_every_tree(*enumerate([6, 4, 1, 1, 2, 4, 3, 4, 6, 5, 6, 6], start=1)),
+    )
