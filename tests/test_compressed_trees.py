@@ -90,3 +90,10 @@ def test_constituents(check):
         only(operators.tree_constituents, "node_no", "last_tok"),
         in_every_tree(*enumerate([6, 4, 1, 1, 2, 4, 3, 4, 6, 5, 6, 6], start=1)),
     )
+
+
+def test_heads(check):
+    check(
+        only(operators.constituent_heads, "node_no", "head_tok"),
+        in_every_tree(*enumerate([5, 1, 1, 1, 2, 3, 3, 4, 5, 5, 6, 6], start=1)),
+    )
