@@ -97,3 +97,11 @@ def test_heads(check):
         only(operators.constituent_heads, "node_no", "head_tok"),
         in_every_tree(*enumerate([5, 1, 1, 1, 2, 3, 3, 4, 5, 5, 6, 6], start=1)),
     )
+
+
+def test_joined_layers(check):
+    deps = "5 nsubj 1|1 dep 2|1 dep 3|3 dep 4|0 root 5|5 dobj 6"
+    check(
+        only(jobs.join_annotation_layers, "pos_tags", "parse", "deps", "tree_fits"),
+        in_every_tree((TAGS, PADDED, deps, True)),
+    )
