@@ -136,7 +136,7 @@ def frequent_dependencies(edges: DataFrame, min_share: float = 0.0002) -> DataFr
 
 def appositions(trees: DataFrame) -> DataFrame:
     """Every `NP , NP` inside an NP that sets a description after a name: `Ada, the pilot`."""
-    with_comma = trees.where(F.col("parse").contains("(,")).select("sent_id", "parse")
+    with_comma = materialize(trees.where(F.col("parse").contains("(,")).select("sent_id", "parse"))
     nodes = tree_tables.add_last_token(
         tree_tables.tree_nodes(with_comma, SENTENCE_KEY), SENTENCE_KEY
     )

@@ -105,3 +105,7 @@ def test_joined_layers(check):
         only(jobs.join_annotation_layers, "pos_tags", "parse", "deps", "tree_fits"),
         in_every_tree((TAGS, PADDED, deps, True)),
     )
+
+
+def test_appositions(check):
+    check(reports.search_tree_appositions, in_every_tree((3, "Ada", "a pilot")))
