@@ -109,3 +109,9 @@ def test_joined_layers(check):
 
 def test_appositions(check):
     check(reports.search_tree_appositions, in_every_tree((3, "Ada", "a pilot")))
+
+
+def test_production_counts(check):
+    once = [("S", "NP VP", N, N, 1.0), ("VP", "VBD NP", N, N, 1.0)]
+    shared = [("NP", "NP , NP", N, N, 0.25), ("NP", "DT NN", N, N, 0.25)]
+    check(reports.grammar_production_counts, [*once, *shared, ("NP", "NNP", 2 * N, N, 0.5)])
