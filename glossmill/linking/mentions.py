@@ -45,25 +45,32 @@ def _blocks_of_text(block_words: int) -> Column:
 
 
 def text_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Cut (doc_name, doc_text) rows into blocks of `block_words` words, spread by block.
+    """Cut (doc_name, doc_text) rows into blocks of `block_words` words.
 
     A `block_text` runs on for the words that a name starting in the block could still need.
     `block_begin` is its offset in the document.
     """
     if block_words < _LOOKAHEAD_WORDS:
         raise ValueError(f"block_words must be at least {_LOOKAHEAD_WORDS}.")
-    return (
-        texts.select("doc_name", F.posexplode(_blocks_of_text(block_words)).alias("block_no", "b"))
-        .select(*_BLOCK_KEY, "b.*")
-        .repartition(*_BLOCK_KEY)
-    )
+    blocks = F.posexplode(_blocks_of_text(block_words)).alias("block_no", "b")
+    return texts.select("doc_name", blocks).select(*_BLOCK_KEY, "b.*")
 
 
 def match_names(blocks: DataFrame, names: DataFrame) -> DataFrame:
-    """Add `matches`: every run of a block's words that is a name_key, labelled with that key."""
-    listed = names.select(F.col("name_key").alias("phrase"), F.col("name_key").alias("label"))
+    """Add `matches`: every run of a block's words that is a name_key, labelled with that key.
+
+    Matches travel as positions; their keys are spelled afterwards from the block's own words.
+    """
+    listed = names.select(F.col("name_key").alias("phrase"), F.lit(True).alias("label"))
     words = text.lower_each(text.words("block_text"))
-    return phrases.find_phrases(blocks, _BLOCK_KEY, words, listed).withColumn("words", words)
+    found = phrases.find_phrases(blocks, _BLOCK_KEY, words, listed, crowded=F.col("block_no") > 0)
+
+    def spell(own: Column, match: Column) -> Column:
+        name_key = text.spaced(arrays.between(own, match.first_tok, match.last_tok))
+        return match.withField("label", name_key)
+
+    spelled = arrays.bind("words", lambda own: F.transform("matches", lambda one: spell(own, one)))
+    return found.withColumn("words", words).withColumn("matches", spelled)
 
 
 @cache

@@ -40,13 +40,17 @@ def _maybe_listed(runs: DataFrame, phrases: DataFrame, always: Column) -> DataFr
 
 
 def find_phrases(
-    texts: DataFrame, key: list[str], words: Column | str, phrases: DataFrame
+    texts: DataFrame,
+    key: list[str],
+    words: Column | str,
+    phrases: DataFrame,
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Add `matches`: each run of 1 to 5 `words` that, joined by spaces, is a listed phrase.
 
     `phrases` has one row per `phrase`, with a `label`. A match is (first_tok, last_tok, label);
     matches may overlap and are sorted. Runs are only built where some phrase could start, so most
-    tokens never take part in the join with the list.
+    tokens never take part in the join with the list. `crowded` is as in `regroup_tokens`.
     """
     longest_by_slot = (
         phrases.select(F.split("phrase", " ").alias("words"))
@@ -88,7 +92,7 @@ def find_phrases(
             .withColumn("matches", F.when(is_listed, found))
         )
 
-    return regroup_tokens(texts, key, with_following, match, "matches", phrases)
+    return regroup_tokens(texts, key, with_following, match, "matches", phrases, crowded)
 
 
 def longest_per_start(matches: Column | str) -> Column:

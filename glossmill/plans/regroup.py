@@ -25,6 +25,7 @@ def regroup_tokens(
     annotate: Callable[[DataFrame], DataFrame],
     name: str,
     looks_up: DataFrame | None = None,
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Add to each text the array `name` of what `annotate` finds at its tokens.
 
@@ -34,12 +35,19 @@ def regroup_tokens(
 
     `looks_up` is a table that `annotate` joins. If it is too large to broadcast, the tokens go
     through that shuffle alone, and what was found is attached to the stored texts afterwards.
+
+    `crowded` marks texts of which one partition may hold very many. They are dealt out before they
+    are unfolded. Any other text is shuffled only once, to be regrouped.
     """
     if looks_up is not None and not can_broadcast(looks_up):
-        stored = materialize(texts)
-        bare = stored.select(*key, F.posexplode_outer(tokens).alias("tok_idx", "token"))
+        dealt = stored = materialize(texts)
+        if crowded is not None:
+            dealt = stored.where(~crowded).union(stored.where(crowded).repartition(*key))
+        bare = dealt.select(*key, F.posexplode_outer(tokens).alias("tok_idx", "token"))
         annotated = annotate(bare.withColumn("tok_idx", F.col("tok_idx") + 1))
         return stored.join(annotated.groupBy(*key).agg(_collected(name)).hint("merge"), key)
+    if crowded is not None:
+        texts = texts.repartition(*key)
     others = [column for column in texts.columns if column not in key]
     exploded = texts.select("*", F.posexplode_outer(tokens).alias("_at", "token")).select(
         *key,

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from glossmill.linking import mentions
 from glossmill.plans.workspace import materialize
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, recording_scratch_tables, table
 
 
 def matched_and_stored(spark):
@@ -27,3 +27,24 @@ def test_blocks_are_stored_without_a_second_copy_of_their_words(as_if_large, spa
     matched, stored = matched_and_stored(spark)
     assert not any("words" in rows.columns for rows in stored)
     assert matched.first().words[-2:] == ["ada", "quill"]
+
+
+def test_only_later_blocks_are_shuffled_before_their_runs_are_found(as_if_large, spark):
+    rows = [("short", "ADA, Quill"), ("long", "a b c Ada Quill d e f g Ada")]
+    texts = table(spark, "doc_name STRING, doc_text STRING", rows)
+    names = materialize(table(spark, "name_key STRING", [("ada quill",), ("ada",)]))
+    with recording_scratch_tables() as stored:
+        matched = mentions.match_names(mentions.text_blocks(texts, 4), names)
+    blocks, runs = map(plan_of, stored)
+    assert "Exchange" not in blocks
+    assert "Union" in runs and "Exchange hashpartitioning(doc_name" in runs
+    assert_rows(
+        matched.select("doc_name", "block_no", F.inline("matches")).where("first_tok <= 4"),
+        [
+            ("short", 0, 1, 1, "ada"),
+            ("short", 0, 1, 2, "ada quill"),
+            ("long", 0, 4, 4, "ada"),
+            ("long", 0, 4, 5, "ada quill"),
+            ("long", 2, 2, 2, "ada"),
+        ],
+    )
