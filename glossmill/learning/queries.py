@@ -173,11 +173,12 @@ def parse_with_learned_grammar(
     `made_by` is `grammar` for a whole derivation, and else `fragments` or `pieces`.
     """
     corpus = Corpus(spark, corpus_dir)
-    model = _saved_parser(corpus.trees(), output_dir or scratch_folder(spark))
+    trees = materialize(corpus.trees().select("sent_id", "parse"))
+    model = _saved_parser(trees, output_dir or scratch_folder(spark))
     unparsed = (
         corpus.chunk_inputs()
         .select("sent_id", "words", "pos")
-        .join(corpus.trees().select("sent_id", "parse").hint("merge"), "sent_id", "left")
+        .join(trees.hint("merge"), "sent_id", "left")
         .where((F.size("words") > 0) & ~brackets.fits("parse", "words").eqNullSafe(True))
         .select(
             "sent_id", *(brackets.as_leaf_words(layer).alias(layer) for layer in ("words", "pos"))

@@ -111,6 +111,10 @@ def test_appositions(check):
     check(reports.search_tree_appositions, in_every_tree((3, "Ada", "a pilot")))
 
 
+def test_learned_grammar(check):
+    check(learning.parse_with_learned_grammar, [(N, TREE, "grammar")])
+
+
 def test_production_counts(check):
     once = [("S", "NP VP", N, N, 1.0), ("VP", "VBD NP", N, N, 1.0)]
     shared = [("NP", "NP , NP", N, N, 0.25), ("NP", "DT NN", N, N, 0.25)]
