@@ -6,10 +6,12 @@ number of tasks has to follow the size of the input, not the number of cores.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glossmill.plans.ordering import newest_row
 from glossmill.plans.workspace import materialize
 from glossmill.sources.filesystem import FileSystem
 
@@ -23,6 +25,9 @@ _TEXT_PER_FILE_BYTE = 4
 # A join sorts its rows once and unfolds nothing, so one task can take this many portions.
 _PORTIONS_PER_JOIN = 16
 
+# Choosing between versions unfolds nothing either; this much text fits one page of Spark's sorter.
+_PORTIONS_PER_CHOICE = 8
+
 
 def _portions_of(rows: DataFrame, file_bytes: float) -> int:
     portion = int(rows.sparkSession.conf.get(PORTION_BYTES, str(_DEFAULT_PORTION_BYTES)))
@@ -65,6 +70,43 @@ def in_text_portions(
     return _deal(stored, key, needed, tasks)
 
 
+def newest_in_portions(
+    rows: DataFrame,
+    key: list[str],
+    version: list[str],
+    text: str,
+    accept: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The `newest_row` of each key among those that `accept` keeps, with bounded `text` per sort.
+
+    On its own, `newest_row` sorts each file split whole, and then a fixed share of all rows. Here
+    one pass, which leaves out the costly `accept`, measures the text, and more than one task's
+    worth is dealt out before any sort. A key with more rows than a task's share is thinned first.
+    """
+    n_rows, text_bytes, rows_of_commonest = (
+        rows.select(text, F.xxhash64(*key).alias("_key"))
+        .agg(
+            F.count("*"),
+            F.zeroifnull(F.sum(F.octet_length(text))),
+            F.zeroifnull(F.array_max(F.expr("approx_top_k(_key, 1).count"))),
+        )
+        .first()
+    )
+    needed = _portions_of(rows, text_bytes / _TEXT_PER_FILE_BYTE / _PORTIONS_PER_CHOICE)
+    kept = accept(rows)
+    if needed <= 1:
+        return newest_row(kept, key, version)
+    tasks = max(needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def newest_by(candidates: DataFrame, group: list[str]) -> DataFrame:
+        return newest_row(candidates.repartition(tasks, *group), group, version)
+
+    if rows_of_commonest > n_rows / needed:
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *version), tasks)
+        kept = newest_by(kept.withColumn("_salt", salt), [*key, "_salt"]).drop("_salt")
+    return newest_by(kept, key)
+
+
 def join_in_portions(rows: DataFrame, layers: list[DataFrame], key: list[str]) -> DataFrame:
     """Left-join each layer by `key`, with more tasks than the session's if the input needs them."""
     needed = sum(map(count_portions, (rows, *layers))) // _PORTIONS_PER_JOIN

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glossmill.functions import brackets, text
 from glossmill.plans.ordering import newest_row
+from glossmill.plans.portions import newest_in_portions
 
 SENTENCE_KEY = ["sent_id"]
 PLACE = ["batch_id", "line_no"]
@@ -171,5 +172,5 @@ def current_chunk_inputs(records: DataFrame) -> DataFrame:
 
 
 def current_trees(records: DataFrame) -> DataFrame:
-    """The newest well-formed parse of every sentence."""
-    return newest_row(well_formed_trees(records), SENTENCE_KEY, VERSION)
+    """The newest well-formed parse of every sentence. The call measures the records' text."""
+    return newest_in_portions(records, SENTENCE_KEY, VERSION, "parse", well_formed_trees)
