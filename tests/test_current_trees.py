@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from glossmill.operators import queries as operators
 from glossmill.plans.portions import PORTION_BYTES
+from glossmill.reports import queries as reports
 from glossmill.session import changed_settings
 from glossmill.sources.corpus import Corpus
 from glossmill.sources.records import current_trees
@@ -81,3 +82,7 @@ def test_no_records_give_no_trees(spark):
 def test_basic_dependencies(corpus):
     edges = in_every_tree((1, 2, "nsubj", "Ada", "ran"), (2, 0, "root", "ran", None))
     check(operators.basic_dependencies, corpus, edges)
+
+
+def test_frequent_dependencies(corpus):
+    check(reports.approx_frequent_dependencies, corpus, [("ran", "nsubj", "ada", N)])
