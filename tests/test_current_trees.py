@@ -86,3 +86,14 @@ def test_basic_dependencies(corpus):
 
 def test_frequent_dependencies(corpus):
     check(reports.approx_frequent_dependencies, corpus, [("ran", "nsubj", "ada", N)])
+
+
+def test_constituents(corpus):
+    nodes = in_every_tree(
+        (1, None, 1, "S", None, 1, 2),
+        (2, 1, 2, "NP", None, 1, 1),
+        (3, 2, 3, "NNP", "Ada", 1, 1),
+        (4, 1, 2, "VP", None, 2, 2),
+        (5, 4, 3, "VBD", "ran", 2, 2),
+    )
+    check(operators.tree_constituents, corpus, nodes)
