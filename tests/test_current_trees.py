@@ -97,3 +97,11 @@ def test_constituents(corpus):
         (5, 4, 3, "VBD", "ran", 2, 2),
     )
     check(operators.tree_constituents, corpus, nodes)
+
+
+def test_heads(corpus):
+    ada, ran = (1, "Ada", "NNP"), (2, "ran", "VBD")
+    nodes = in_every_tree(
+        (1, "S", *ran), (2, "NP", *ada), (3, "NNP", *ada), (4, "VP", *ran), (5, "VBD", *ran)
+    )
+    check(operators.constituent_heads, corpus, nodes)
