@@ -105,3 +105,8 @@ def test_heads(corpus):
         (1, "S", *ran), (2, "NP", *ada), (3, "NNP", *ada), (4, "VP", *ran), (5, "VBD", *ran)
     )
     check(operators.constituent_heads, corpus, nodes)
+
+
+def test_production_counts(corpus):
+    rules = [("S", "NP VP"), ("NP", "NNP"), ("VP", "VBD")]
+    check(reports.grammar_production_counts, corpus, [(*rule, N, N, 1.0) for rule in rules])
